@@ -48,7 +48,7 @@ def is_integer_text(c: Column | str) -> Column:
 def parse_date_text(c: Column | str) -> Column:
     """A real calendar date from 'y-M-d' text, null for anything else."""
     return F.when(col(c).rlike(DATE_PATTERN),
-                  F.try_to_date(col(c), F.lit("y-M-d")))
+                  F.try_to_date(col(c), "y-M-d"))
 
 
 def only_letters(c: Column | str) -> Column:
