@@ -139,7 +139,11 @@ def calendar_runs(prices: DataFrame, companies: DataFrame, first_date: str = "20
 def trend_groups(prices: DataFrame, companies: DataFrame, first_date: str = "2000-01-01",
                  min_size: int = 2) -> DataFrame:
     """Task 3: groups of companies sharing a flat three-calendar-year run."""
-    runs = calendar_runs(prices, companies, first_date)
+    return group_calendar_runs(calendar_runs(prices, companies, first_date), min_size)
+
+
+def group_calendar_runs(runs: DataFrame, min_size: int = 2) -> DataFrame:
+    """Trend groups from calendar runs: one row per (year1, change) with enough runs."""
     grouped = group_runs(runs, ["year1", "pct_change"], min_size=min_size)
     return grouped.select(F.col("year1").cast("int").alias("year1"),
                           (F.col("year1") + 1).cast("int").alias("year2"),
