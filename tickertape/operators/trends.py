@@ -125,7 +125,11 @@ def calendar_runs(prices: DataFrame, companies: DataFrame, first_date: str = "20
     A ticker with two or more distinct cleaned names has no runs; a ticker
     with none runs under 'Unknown'.
     """
-    changes = yearly_changes(since(prices, first_date))
+    return calendar_runs_of_changes(yearly_changes(since(prices, first_date)), companies)
+
+
+def calendar_runs_of_changes(changes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Calendar runs from unrounded yearly changes (ticker, year, change)."""
     names = company_names(companies)
     per_ticker = names.groupBy("ticker").agg(F.count(F.lit(1)).alias("_k"),
                                              F.first("company_name").alias("company_name"))
