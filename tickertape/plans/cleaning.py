@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.operators import cleaning as ops
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize
 from tickertape.sources.tables import read_companies, read_quotes
 
@@ -57,13 +57,13 @@ FROM p WHERE regexp_full_match(ticker, '[A-Z]+') AND length(name) > 0
 def clean_quotes(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw price feed and store it as a table, replacing earlier output."""
     cleaned = ops.clean_quotes(read_quotes(spark, base_dir))
-    return materialize(spark, cleaned, output or work_dir(spark, "clean_quotes"))
+    return materialize(spark, cleaned, output or job_dir(spark, base_dir, "clean_quotes"))
 
 
 def clean_companies(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Clean the company master and store it as a table, replacing earlier output."""
     cleaned = ops.clean_companies(read_companies(spark, base_dir))
-    return materialize(spark, cleaned, output or work_dir(spark, "clean_companies"))
+    return materialize(spark, cleaned, output or job_dir(spark, base_dir, "clean_companies"))
 
 
 def clean_quotes_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickertape.operators.resize import halve_lines
 from tickertape.operators.yearly import last_by
 from tickertape.functions.numeric import pct_change, round_half_even
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import (
     materialize, refuse_overwrite_of_input, write_table, write_tsv_report,
 )
@@ -26,12 +26,12 @@ def parse_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     quarantine are both written from it.
     """
     classified = materialize(spark, ops.classify_lines(read_quote_lines(spark, base_dir)),
-                             work_dir(spark, "parse_quote_lines", "classified"))
+                             job_dir(spark, base_dir, "parse_quote_lines", "classified"))
     rejected = (classified.where(F.col("status") == "rejected")
                 .select("file_name", "line_no", "line", "reason"))
-    write_table(rejected, work_dir(spark, "parse_quote_lines", "quarantine"))
+    write_table(rejected, job_dir(spark, base_dir, "parse_quote_lines", "quarantine"))
     parsed = classified.where(F.col("status") == "accepted").select(*ops.PARSED_COLUMNS)
-    return materialize(spark, parsed, work_dir(spark, "parse_quote_lines", "parsed"))
+    return materialize(spark, parsed, job_dir(spark, base_dir, "parse_quote_lines", "parsed"))
 
 
 def reject_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def reconcile_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def halve_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """First half of the delivered data lines in file order, written after a header line."""
     kept = halve_lines(read_quote_lines(spark, base_dir))
-    out = work_dir(spark, "halve_quote_lines")
+    out = job_dir(spark, base_dir, "halve_quote_lines")
     refuse_overwrite_of_input(out, table_path(base_dir, "quote_lines"))
     stored = materialize(spark, kept, f"{out}/table")
     header = spark.createDataFrame([(ops.HEADER,)], "line string").select(
@@ -90,12 +90,12 @@ def yearly_stats_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("year").cast("int"),
         round_half_even(pct_change("first_close", "last_close")).alias("pct_change"),
         "min_price", "max_price", round_half_even("mean_volume").alias("avg_volume"))
-    table = materialize(spark, result, work_dir(spark, "yearly_stats_from_lines", "table"))
-    write_tsv_report(table, work_dir(spark, "yearly_stats_from_lines", "report"))
+    table = materialize(spark, result, job_dir(spark, base_dir, "yearly_stats_from_lines", "table"))
+    write_tsv_report(table, job_dir(spark, base_dir, "yearly_stats_from_lines", "report"))
     return table
 
 
 def ingest_delivery_files(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load every delivery not loaded yet; return the loaded table."""
     return ingest_deliveries(spark, read_quote_lines(spark, base_dir),
-                             target or work_dir(spark, "ingest_delivery_files"))
+                             target or job_dir(spark, base_dir, "ingest_delivery_files"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertape.operators.cleaning import clean_companies, clean_quotes
 from tickertape.operators.trends import calendar_runs, group_calendar_runs, trend_label
 from tickertape.operators.yearly import yearly_stats
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, refuse_overwrite_of_input, write_csv_report
 from tickertape.sources.tables import read_companies, read_quotes, table_path
 
@@ -51,4 +51,4 @@ def run_analysis(spark: SparkSession, base_dir: str, output: str) -> DataFrame:
 
 def stock_analysis_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """The whole run with outputs under the session's shared working folder."""
-    return run_analysis(spark, base_dir, output or work_dir(spark, "stock_analysis_run"))
+    return run_analysis(spark, base_dir, output or job_dir(spark, base_dir, "stock_analysis_run"))

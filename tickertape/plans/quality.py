@@ -8,7 +8,7 @@ from tickertape.operators import quality as ops
 from tickertape.operators.latest import merge_latest
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.tables import read_quotes
 
 _Q = "ticker, open, close, adj_close, low, high, volume, date, received_at"
@@ -194,4 +194,4 @@ def approx_distinct_tickers_by_year(spark: SparkSession, base_dir: str) -> DataF
 def latest_quotes(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the cleaned feed into the current-bar table and return it."""
     return merge_latest(spark, cleaned_quotes(spark, base_dir),
-                        table or work_dir(spark, "latest_quotes"))
+                        table or job_dir(spark, base_dir, "latest_quotes"))

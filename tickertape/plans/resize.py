@@ -9,7 +9,7 @@ from tickertape.operators.trends import trend_groups as trend_groups_of
 from tickertape.operators.yearly import yearly_stats as yearly_stats_of
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, refuse_overwrite_of_input
 from tickertape.sources.tables import table_path
 
@@ -41,7 +41,7 @@ SELECT ticker, exchange, name, sector, industry FROM cc
 
 
 def _output(spark: SparkSession, base_dir: str, name: str) -> str:
-    out = work_dir(spark, name)
+    out = job_dir(spark, base_dir, name)
     refuse_overwrite_of_input(out, table_path(base_dir, "quotes"), table_path(base_dir, "companies"))
     return out
 

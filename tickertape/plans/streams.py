@@ -1,9 +1,9 @@
 """Streaming jobs over the price feed, each resumable from its checkpoint.
 
-``base_dir`` is the folder the feed's Parquet files land in (the
-``quotes.parquet`` files); every run processes what has arrived since the
-last run and stops. Outputs and checkpoints live under the session's shared
-working folder.
+``base_dir`` is the folder the feed's Parquet files land in (files named
+``quotes*.parquet``); every run processes what has arrived since the last
+run and stops. Outputs and checkpoints live under ``root``, by default the
+session's shared working folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tickertape.operators.latest import merge_latest
 from tickertape.functions.numeric import pct_change
 from tickertape.operators.trends import calendar_runs_of_changes, group_calendar_runs
 from tickertape.operators.yearly import attach_names, finish_yearly
-from tickertape.session import path_exists, work_dir
+from tickertape.session import path_exists, job_dir
 from tickertape.sources.sinks import materialize
 from tickertape.sources.tables import read_companies
 from tickertape.streaming.feed import (
@@ -25,68 +25,80 @@ from tickertape.streaming.feed import (
 )
 
 MICROS_PER_DAY = 86_400_000_000
+FEED_GLOB = "quotes*.parquet"
 
 
-def _clean_table(spark: SparkSession) -> str:
-    return work_dir(spark, "stream_clean_quotes", "table")
+def _root(spark: SparkSession, base_dir: str, root: str | None) -> str:
+    return root or job_dir(spark, base_dir)
 
 
-def stream_clean_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+def _clean_table(root: str) -> str:
+    return f"{root}/stream_clean_quotes/table"
+
+
+def stream_clean_quotes(spark: SparkSession, base_dir: str, root: str | None = None,
+                        file_glob: str = FEED_GLOB) -> DataFrame:
     """Stream the feed through the cleaner into the cleaned table; return the table."""
-    out = work_dir(spark, "stream_clean_quotes")
-    writer = (clean_stream(quote_stream(spark, base_dir)).writeStream
-              .format("parquet").option("path", _clean_table(spark)).outputMode("append"))
-    run_until_caught_up(writer, f"{out}/checkpoint")
-    return spark.read.parquet(_clean_table(spark))
+    root = _root(spark, base_dir, root)
+    writer = (clean_stream(quote_stream(spark, base_dir, file_glob)).writeStream
+              .format("parquet").option("path", _clean_table(root)).outputMode("append"))
+    run_until_caught_up(writer, f"{root}/stream_clean_quotes/checkpoint")
+    return spark.read.parquet(_clean_table(root))
 
 
-def _companies(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def _companies(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     return materialize(spark, clean_companies(read_companies(spark, base_dir)),
-                       work_dir(spark, name, "companies"))
+                       f"{out}/companies")
 
 
-def stream_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, base_dir: str, root: str | None = None,
+                         file_glob: str = FEED_GLOB) -> DataFrame:
     """Keep the current bar per ticker and day as cleaned rows stream in."""
-    stream_clean_quotes(spark, base_dir)
-    out = work_dir(spark, "stream_latest_quotes")
+    root = _root(spark, base_dir, root)
+    stream_clean_quotes(spark, base_dir, root, file_glob)
+    out = f"{root}/stream_latest_quotes"
     table = f"{out}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, batch, table)
 
-    run_until_caught_up(table_stream(spark, _clean_table(spark)).writeStream.foreachBatch(merge),
+    run_until_caught_up(table_stream(spark, _clean_table(root)).writeStream.foreachBatch(merge),
                         f"{out}/checkpoint")
     return spark.read.parquet(table).drop("year")
 
 
-def stream_yearly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_yearly_stats(spark: SparkSession, base_dir: str, root: str | None = None,
+                        file_glob: str = FEED_GLOB) -> DataFrame:
     """Maintain the yearly statistics; only the groups new rows touch are rewritten."""
-    stream_clean_quotes(spark, base_dir)
-    out = work_dir(spark, "stream_yearly_stats")
-    companies = _companies(spark, base_dir, "stream_yearly_stats")
+    root = _root(spark, base_dir, root)
+    stream_clean_quotes(spark, base_dir, root, file_glob)
+    out = f"{root}/stream_yearly_stats"
+    companies = _companies(spark, base_dir, out)
     table = f"{out}/table"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stats = finish_yearly(attach_names(finish_state(batch), companies))
         upsert_by_key(batch.sparkSession, stats, table, ["ticker", "year"])
 
-    state = yearly_state(table_stream(spark, _clean_table(spark)))
+    state = yearly_state(table_stream(spark, _clean_table(root)))
     run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(update),
                         f"{out}/checkpoint")
     return spark.read.parquet(table).select("ticker", "company_name", "year", "pct_change",
                                             "min_price", "max_price", "avg_volume")
 
 
-def stream_trend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_trend_groups(spark: SparkSession, base_dir: str, root: str | None = None,
+                        file_glob: str = FEED_GLOB) -> DataFrame:
     """Maintain the trend groups as yearly changes fill in and late rows restate them.
 
     The yearly state since 2000 is upserted per (ticker, year); after each
     batch the groups are recomputed from that table, which holds one row
     per ticker and year and so stays small next to the feed.
     """
-    stream_clean_quotes(spark, base_dir)
-    out = work_dir(spark, "stream_trend_groups")
-    companies = _companies(spark, base_dir, "stream_trend_groups")
+    root = _root(spark, base_dir, root)
+    stream_clean_quotes(spark, base_dir, root, file_glob)
+    out = f"{root}/stream_trend_groups"
+    companies = _companies(spark, base_dir, out)
     yearly_table = f"{out}/yearly"
     groups_table = f"{out}/groups"
 
@@ -99,7 +111,7 @@ def stream_trend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
         groups = group_calendar_runs(calendar_runs_of_changes(changes, companies))
         groups.write.mode("overwrite").parquet(groups_table)
 
-    since_2000 = table_stream(spark, _clean_table(spark)).where(
+    since_2000 = table_stream(spark, _clean_table(root)).where(
         F.col("date") >= F.lit("2000-01-01").cast("date"))
     run_until_caught_up(yearly_state(since_2000).writeStream.outputMode("update")
                         .foreachBatch(update), f"{out}/checkpoint")
@@ -119,15 +131,17 @@ def late_rows(rows: DataFrame, grace_days: int = 7) -> DataFrame:
                        lateness.alias("days_late"))
 
 
-def stream_late_rows(spark: SparkSession, base_dir: str, grace_days: int = 7) -> DataFrame:
+def stream_late_rows(spark: SparkSession, base_dir: str, root: str | None = None,
+                     file_glob: str = FEED_GLOB, grace_days: int = 7) -> DataFrame:
     """Route cleaned rows arriving after their month closed to a correction table.
 
     On-time rows go to the live table, late rows to the corrections table;
     each micro-batch is written to its own partition with overwrite, so a
     batch replayed after a stop replaces its earlier attempt.
     """
-    stream_clean_quotes(spark, base_dir)
-    out = work_dir(spark, "stream_late_rows")
+    root = _root(spark, base_dir, root)
+    stream_clean_quotes(spark, base_dir, root, file_glob)
+    out = f"{root}/stream_late_rows"
 
     def route(batch: DataFrame, batch_id: int) -> None:
         tagged = late_rows(batch, grace_days).withColumn("batch_id", F.lit(batch_id))
@@ -137,6 +151,6 @@ def stream_late_rows(spark: SparkSession, base_dir: str, grace_days: int = 7) ->
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{out}/{name}"))
 
-    run_until_caught_up(table_stream(spark, _clean_table(spark)).writeStream.foreachBatch(route),
+    run_until_caught_up(table_stream(spark, _clean_table(root)).writeStream.foreachBatch(route),
                         f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/corrections").drop("batch_id")

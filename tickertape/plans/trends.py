@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertape.operators import trends as ops
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, write_csv_report, write_text_report
 
 _ENDS = "ORDER BY date, received_at, close"
@@ -137,20 +137,21 @@ def longest_flat_streak(spark: SparkSession, base_dir: str) -> DataFrame:
                                    cleaned_companies(spark, base_dir))
 
 
-def trend_groups_report(spark: SparkSession, groups: DataFrame, name: str) -> DataFrame:
+def trend_groups_report(spark: SparkSession, base_dir: str, groups: DataFrame,
+                        name: str) -> DataFrame:
     """Store trend groups and write the 'trend, companies' CSV report."""
-    table = materialize(spark, groups, work_dir(spark, name, "table"))
+    table = materialize(spark, groups, job_dir(spark, base_dir, name, "table"))
     report = table.select(ops.trend_label(table).alias("trend"),
                           F.array_join("companies", ", ").alias("companies"),
                           "year1", "pct_change")
-    write_csv_report(report.select("trend", "companies"), work_dir(spark, name, "report"))
+    write_csv_report(report.select("trend", "companies"), job_dir(spark, base_dir, name, "report"))
     return table
 
 
 def trend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 3 over calendar years since 2000; writes the CSV report."""
     groups = ops.trend_groups(cleaned_quotes(spark, base_dir), cleaned_companies(spark, base_dir))
-    return trend_groups_report(spark, groups, "trend_groups")
+    return trend_groups_report(spark, base_dir, groups, "trend_groups")
 
 
 def trend_groups_observed_years(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,10 +159,10 @@ def trend_groups_observed_years(spark: SparkSession, base_dir: str) -> DataFrame
     groups = ops.observed_year_groups(cleaned_quotes(spark, base_dir),
                                       cleaned_companies(spark, base_dir))
     name = "trend_groups_observed_years"
-    table = materialize(spark, groups, work_dir(spark, name, "table"))
+    table = materialize(spark, groups, job_dir(spark, base_dir, name, "table"))
     lines = table.select(ops.observed_report_line().alias("line"), "year1", "year2", "year3",
                          "pct_change")
-    write_text_report(lines, "line", work_dir(spark, name, "report"),
+    write_text_report(lines, "line", job_dir(spark, base_dir, name, "report"),
                       order_by=["year1", "year2", "year3", "pct_change"])
     return table
 
@@ -170,8 +171,8 @@ def trend_groups_run_ends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 3 as run-end years; writes the CSV report in text order."""
     groups = ops.run_end_groups(cleaned_quotes(spark, base_dir), cleaned_companies(spark, base_dir))
     name = "trend_groups_run_ends"
-    table = materialize(spark, groups, work_dir(spark, name, "table"))
-    write_csv_report(table, work_dir(spark, name, "report"), order_by=["year1", "pct_change"])
+    table = materialize(spark, groups, job_dir(spark, base_dir, name, "table"))
+    write_csv_report(table, job_dir(spark, base_dir, name, "report"), order_by=["year1", "pct_change"])
     return table.orderBy("year1", "pct_change")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertape.operators import yearly as ops
 from tickertape.plans.cleaning import CLEAN_COMPANIES_SQL, CLEAN_QUOTES_SQL
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
-from tickertape.session import work_dir
+from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, write_csv_report
 
 # The cleaned tables as common table expressions for the SQL below.
@@ -92,22 +92,22 @@ def _stats(spark: SparkSession, base_dir: str, rounding: str) -> DataFrame:
                             cleaned_companies(spark, base_dir), rounding=rounding)
 
 
-def store_with_report(spark: SparkSession, df: DataFrame, name: str,
+def store_with_report(spark: SparkSession, base_dir: str, df: DataFrame, name: str,
                       order_by: list[str] | None = None) -> DataFrame:
     """Store a result table, write its one-file CSV report, return the table."""
-    table = materialize(spark, df, work_dir(spark, name, "table"))
-    write_csv_report(table, work_dir(spark, name, "report"), order_by=order_by)
+    table = materialize(spark, df, job_dir(spark, base_dir, name, "table"))
+    write_csv_report(table, job_dir(spark, base_dir, name, "report"), order_by=order_by)
     return table
 
 
 def yearly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 1 with ties-to-even rounding; writes the CSV report."""
-    return store_with_report(spark, _stats(spark, base_dir, "half_even"), "yearly_stats")
+    return store_with_report(spark, base_dir, _stats(spark, base_dir, "half_even"), "yearly_stats")
 
 
 def yearly_stats_half_up(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 1 with decimal half-up rounding; writes the CSV report."""
-    return store_with_report(spark, _stats(spark, base_dir, "half_up"), "yearly_stats_half_up")
+    return store_with_report(spark, base_dir, _stats(spark, base_dir, "half_up"), "yearly_stats_half_up")
 
 
 def yearly_stats_profile_diff(spark: SparkSession, base_dir: str) -> DataFrame:

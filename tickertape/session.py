@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tickertape", *parts])
 
 
+def input_key(base_dir: str) -> str:
+    """A short stable key for an input folder, so each input has its own outputs."""
+    norm = base_dir.rstrip("/").replace("file://", "").replace("file:", "")
+    return "in-" + hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Stable output folder of a job run over the input folder ``base_dir``.
+
+    Reruns over the same input replace (or resume) their own outputs; runs
+    over other inputs never mix with them.
+    """
+    return work_dir(spark, input_key(base_dir), *parts)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared root."""
     return work_dir(spark, "scratch", f"{label}-{uuid.uuid4().hex[:12]}")
