@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import pct_change, round_whole_even, round_whole_half_up
 from tickertape.operators.yearly import (
-    attach_names, company_names, first_by, last_by, with_year, yearly_rollup,
+    attach_names, company_names, last_by, one_name_per_ticker, with_year, yearly_rollup,
 )
 
 UNKNOWN = "Unknown"
@@ -173,7 +173,7 @@ def observed_year_groups(prices: DataFrame, companies: DataFrame, min_size: int
     rolled = (with_year(prices).groupBy("ticker", "year").agg(
         F.min_by("close", F.struct(F.col("date"), -micros, -F.col("close"))).alias("first_close"),
         last_by("close", "date", "received_at", "close").alias("last_close")))
-    names = companies.groupBy("ticker").agg(F.min("name").alias("company_name"))
+    names = one_name_per_ticker(companies)
     changes = (rolled.join(names, "ticker", "left")
                .select("ticker", F.coalesce("company_name", F.lit(UNKNOWN)).alias("company_name"),
                        F.col("year").cast("int").alias("year"),

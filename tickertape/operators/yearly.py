@@ -64,7 +64,7 @@ def attach_names(rows: DataFrame, companies: DataFrame, how: str = "left") -> Da
     return rows.join(company_names(companies), on="ticker", how=how)
 
 
-def one_name_per_ticker(companies: DataFrame, default: str = "Unknown") -> DataFrame:
+def one_name_per_ticker(companies: DataFrame) -> DataFrame:
     """(ticker, company_name) with one name per ticker: the least, for determinism."""
     return companies.groupBy("ticker").agg(F.min("name").alias("company_name"))
 

@@ -9,7 +9,7 @@ from tickertape.operators import deliveries as ops
 from tickertape.operators.ingest import ingest_deliveries
 from tickertape.operators.latest import latest_per_day
 from tickertape.operators.resize import halve_lines
-from tickertape.operators.yearly import last_by
+from tickertape.operators.yearly import last_by, one_name_per_ticker
 from tickertape.functions.numeric import pct_change, round_half_even
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.session import job_dir
@@ -82,8 +82,7 @@ def yearly_stats_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("close", "date").alias("first_close"), F.max_by("close", "date").alias("last_close"),
         F.min("low").alias("min_price"), F.max("high").alias("max_price"),
         (F.sum("vol") / F.sum("n")).alias("mean_volume"))
-    names = cleaned_companies(spark, base_dir).groupBy("ticker").agg(
-        F.min("name").alias("company_name"))
+    names = one_name_per_ticker(cleaned_companies(spark, base_dir))
     named = years.join(names, "ticker", "left")
     result = named.select(
         "ticker", F.coalesce("company_name", F.lit("Unknown")).alias("company_name"),

@@ -73,16 +73,3 @@ def write_text_report(df: DataFrame, line: str, path: str,
     out = df.select(F.col(line).alias("value"), *(order_by or []))
     out = out.repartition(1).sortWithinPartitions(*order_by) if order_by else out.coalesce(1)
     out.select("value").write.mode("overwrite").text(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """Read CSV with a header, doubled quotes inside quoted fields.
-
-    With a schema the types are declared; without one every column is read
-    as text, so no inference pass runs over the data.
-    """
-    reader = (spark.read.option("header", header).option("quote", '"')
-              .option("escape", '"').option("mode", "PERMISSIVE"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
