@@ -97,3 +97,53 @@ def test_lenient_reading_checks_only_used_fields(spark):
                        ("f", 3, "AAA,1,2,3,4,5,6.0,2001-01-05"), ("f", 4, HEADER),
                        ("f", 5, "AAA,1,2,3,4,5,6,2001-1-5,ninth")])
     assert sorted(r.line_no for r in lenient_bars(df).collect()) == [1, 5]
+
+
+def lenient_reference(line):
+    text = line[:-1] if line.endswith("\r") else line
+    f = next(csv.reader([text])) if text else []
+    if len(f) < 8 or not all(DEC.fullmatch(f[i]) for i in (2, 4, 5)):
+        return None
+    if not INT.fullmatch(f[6]) or real_date(f[7]) is None:
+        return None
+    return f[0], float(f[2]), float(f[4]), float(f[5]), int(f[6]), real_date(f[7])
+
+
+def test_yearly_stats_from_lines_match_a_direct_computation(spark):
+    from tickertape.plans.deliveries import yearly_stats_from_lines
+    from tickertape.plans.common import cleaned_companies
+    base = os.path.join(data_root(), "odd")
+    names = {}
+    for r in cleaned_companies(spark, base).collect():
+        names[r.ticker] = min(names.get(r.ticker, r.name), r.name)
+    groups = {}
+    for r in read_quote_lines(spark, base).collect():
+        bar = lenient_reference(r.line)
+        if bar:
+            groups.setdefault((bar[0], bar[5].year), []).append(((r.file_name, r.line_no), bar))
+    expected = []
+    for (ticker, year), items in groups.items():
+        first_day = min(b[5] for _, b in items)
+        last_day = max(b[5] for _, b in items)
+        first = max((k, b) for k, b in items if b[5] == first_day)[1][1]
+        last = max((k, b) for k, b in items if b[5] == last_day)[1][1]
+        pct = None if first == 0 else round((last - first) / first * 100, 2) + 0.0
+        vols = [b[4] for _, b in items]
+        expected.append((ticker, names.get(ticker, "Unknown"), year, pct,
+                         min(b[2] for _, b in items), max(b[3] for _, b in items),
+                         round(sum(vols) / len(vols), 2) + 0.0))
+    assert same_rows(yearly_stats_from_lines(spark, base).collect(), expected)
+
+
+def test_reconcile_lists_only_differing_closes(spark):
+    from tickertape.plans.deliveries import reconcile_deliveries
+    from tickertape.plans.quality import latest_quotes
+    base = os.path.join(data_root(), "odd")
+    feed = {(r.ticker, r.date): (r.close, r.received_at) for r in latest_quotes(spark, base).collect()}
+    expected = []
+    for r in parse_lines(read_quote_lines(spark, base)).collect():
+        match = feed.get((r.ticker, r.date))
+        if match and (r.close is None or r.close != match[0]):
+            expected.append((r.file_name, r.line_no, r.ticker, r.date, r.close, *match))
+    got = reconcile_deliveries(spark, base).collect()
+    assert expected and same_rows(got, expected)
