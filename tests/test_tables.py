@@ -10,7 +10,7 @@ from conftest import data_root
 from helpers import bar, quotes, rows_of
 from tickertape.operators.deliveries import parse_lines, reject_lines
 from tickertape.operators.ingest import ingest_deliveries, load_log, read_quarantine
-from tickertape.operators.latest import latest_per_day, merge_latest
+from tickertape.operators.latest import latest_per_day, merge_latest, read_latest
 from tickertape.sources.tables import read_quote_lines
 
 
@@ -35,9 +35,9 @@ def test_upsert_in_any_batch_order_equals_one_pass(spark, scratch):
         table = f"{scratch}/latest-{attempt}"
         for i in range(0, len(shuffled), 6):
             merge_latest(spark, quotes(spark, shuffled[i:i + 6]), table)
-        assert rows_of(spark.read.parquet(table).drop("year")) == one_pass
+        assert rows_of(read_latest(spark, table)) == one_pass
         merge_latest(spark, quotes(spark, rows), table)
-        assert rows_of(spark.read.parquet(table).drop("year")) == one_pass
+        assert rows_of(read_latest(spark, table)) == one_pass
 
 
 def test_later_arrival_wins_then_close(spark):

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertape.session import path_exists, work_dir
-from tickertape.sources.tables import QUOTE_COLUMNS
+from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
 LATEST_ORDER = ["received_at", "close", "volume", "open", "adj_close", "low", "high"]
 
@@ -33,26 +34,50 @@ def _delete(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
+def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
+                 granularity: str = "year") -> DataFrame:
     """Upsert ``updates`` into the keyed table at ``table_path``; return the table.
 
-    The table is partitioned by the year of ``date``. Only the years that
-    the updates touch are read, merged and rewritten (dynamic partition
-    overwrite); other years are left as they are. The merged years are first
+    The table is partitioned by the ``granularity`` ('year' or 'month') of
+    ``date``. Only the periods that the updates touch are read, merged and
+    rewritten (dynamic partition overwrite); other periods are left as they
+    are. Month folders suit a stream of small batches (a batch of recent bars
+    and a few late ones rewrites a few months); year folders suit large batch
+    loads. The merged years are first
     written to a staging folder of this run, since a table cannot be read
     and overwritten by one job; the staging folder is removed afterwards.
     """
-    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS)).withColumn("year", F.year("date"))
+    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS))
     if not path_exists(spark, table_path):
-        fresh.write.mode("overwrite").partitionBy("year").parquet(table_path)
+        _write_by_period(fresh, table_path, granularity)
     else:
-        stored = spark.read.parquet(table_path)
-        touched = fresh.select("year").distinct()
-        current = stored.join(touched, "year", "left_semi").select(*QUOTE_COLUMNS)
-        merged = latest_per_day(current.unionByName(fresh.select(*QUOTE_COLUMNS)))
+        stored = read_latest(spark, table_path)
+        touched = fresh.select(_period(granularity).alias("period")).distinct()
+        current = stored.join(touched, _period(granularity) == touched.period, "left_semi")
+        merged = latest_per_day(current.unionByName(fresh))
         staging = work_dir(spark, "staging", f"merge-{uuid.uuid4().hex[:12]}")
-        merged.withColumn("year", F.year("date")).write.partitionBy("year").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
+        _write_by_period(merged, staging, granularity)
+        _write_by_period(read_latest(spark, staging), table_path, granularity, dynamic=True)
         _delete(spark, staging)
-    return spark.read.parquet(table_path).select(*QUOTE_COLUMNS)
+    return read_latest(spark, table_path)
+
+
+def _period(granularity: str) -> Column:
+    if granularity not in ("year", "month"):
+        raise ValueError(f"unknown granularity: {granularity!r}")
+    return F.trunc("date", granularity)
+
+
+def _write_by_period(df: DataFrame, path: str, granularity: str, dynamic: bool = False) -> None:
+    """One folder per period; the rows of a period are brought together first."""
+    by_period = df.withColumn("period", _period(granularity))
+    writer = by_period.repartition("period").write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("period").parquet(path)
+
+
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored current-bar table, columns in their usual order and types."""
+    schema = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("period", T.DateType())])
+    return spark.read.schema(schema).parquet(table_path).select(*QUOTE_COLUMNS)

@@ -1,11 +1,13 @@
 """Resizing tables for scaling runs: a first-half prefix and a noisy double.
 
-A prefix by position needs a global order, but sorting the whole table (or
-numbering rows with an unpartitioned window) would pull every row into one
-task. Instead rows are cut into ordered blocks whose key is monotone in the
-order (a delivery file, an hour of arrival). Block sizes are counted, their
-running offsets computed over the small block table, and only the one block
-that straddles the cut is ranked row by row.
+A prefix by position needs a global order, but numbering rows with an
+unpartitioned window would pull every row into one task, and sorting the
+whole table is more work than needed. Instead rows are cut into ordered
+blocks whose key is monotone in the order (a delivery file, an hour of
+arrival). Block sizes are counted, their running offsets computed over the
+small block table, and only the one block that straddles the cut is put in
+order: a range-partitioned distributed sort, whose rows are numbered from
+per-partition counts, so even a very large block never lands in one task.
 """
 
 from __future__ import annotations
@@ -36,11 +38,32 @@ def take_prefix(df: DataFrame, block: Column, order: list[str | Column],
     joined = keyed.join(plan, "_block")
     whole = joined.where(F.col("_keep") == F.col("_c"))
     cut = joined.where(F.col("_keep") < F.col("_c"))
-    ranked = cut.withColumn("_rn", F.row_number().over(Window.partitionBy("_block").orderBy(*order)))
-    kept = whole.unionByName(ranked.where(F.col("_rn") <= F.col("_keep")).drop("_rn"))
+    numbered = number_in_order(cut, order)
+    kept = whole.unionByName(numbered.where(F.col("_rn") <= F.col("_keep")).drop("_rn"))
     return kept.drop("_block", "_c", "_keep")
 
 
+def number_in_order(df: DataFrame, order: list[str | Column]) -> DataFrame:
+    """Add ``_rn``, the 1-based position of each row in ``order`` (a total order).
+
+    The rows are sorted with a range-partitioned sort; within a sorted
+    partition, ``monotonically_increasing_id`` carries the partition number
+    in its upper bits and the row's place in the partition in its lower 33
+    bits. The sorted rows are checkpointed so that the numbering and the
+    per-partition counts see the same partitions, then each row's position is
+    its partition's offset plus its place.
+    """
+    placed = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.select("*", F.shiftrightunsigned("_id", 33).alias("_part"),
+                           F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(offsets, "_part")
+    return numbered.withColumn("_rn", F.col("_offset") + F.col("_place") + 1).drop(
+        "_id", "_part", "_place", "_offset")
+
+
 def half_count(df: DataFrame) -> Column:
     """floor(n / 2) for the row count n of ``df``, as a scalar subquery."""
     return F.floor(df.agg(F.count(F.lit(1)).alias("n")).scalar() / 2)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators.cleaning import clean_companies
-from tickertape.operators.latest import merge_latest
+from tickertape.operators.latest import merge_latest, read_latest
 from tickertape.functions.numeric import pct_change
 from tickertape.operators.trends import calendar_runs_of_changes, group_calendar_runs
 from tickertape.operators.yearly import attach_names, finish_yearly
@@ -60,11 +60,11 @@ def stream_latest_quotes(spark: SparkSession, base_dir: str, root: str | None =
     table = f"{out}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, table)
+        merge_latest(batch.sparkSession, batch, table, granularity="month")
 
     run_until_caught_up(table_stream(spark, _clean_table(root)).writeStream.foreachBatch(merge),
                         f"{out}/checkpoint")
-    return spark.read.parquet(table).drop("year")
+    return read_latest(spark, table)
 
 
 def stream_yearly_stats(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -59,9 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout of stored outputs; a change of table layout takes a
+# new version so that outputs written by an older layout are never merged
+# with new ones.
+LAYOUT_VERSION = "v2"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared root for one job's outputs."""
-    return "/".join([checkpoint_root(spark), "tickertape", *parts])
+    return "/".join([checkpoint_root(spark), "tickertape", LAYOUT_VERSION, *parts])
 
 
 def input_key(base_dir: str) -> str:
