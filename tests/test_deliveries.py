@@ -30,13 +30,16 @@ def real_date(text):
         return None
 
 
-def reference(file_name, line_no, line):
+def expected_reading(file_name, line_no, line):
     """Status, reason and typed fields of one line, by the written rules."""
     text = line[:-1] if line.endswith("\r") else line
     if text in (HEADER, ""):
         return ("skipped", None, None)
     f = next(csv.reader([text]))
-    missing = lambda v: v in MISSING_TOKENS
+
+    def missing(v):
+        return v in MISSING_TOKENS
+
     if len(f) < 8:
         return ("rejected", "fields", None)
     if missing(f[0]):
@@ -67,7 +70,7 @@ def made_up_lines(spark):
 
 
 def check(spark, df):
-    ref = [(r.file_name, r.line_no, *reference(r.file_name, r.line_no, r.line)) for r in df.collect()]
+    ref = [(r.file_name, r.line_no, *expected_reading(r.file_name, r.line_no, r.line)) for r in df.collect()]
     parsed = [x[4] for x in ref if x[2] == "accepted"]
     rejected = [(x[0], x[1], x[3]) for x in ref if x[2] == "rejected"]
     assert same_rows(parse_lines(df).collect(), parsed)
@@ -99,7 +102,7 @@ def test_lenient_reading_checks_only_used_fields(spark):
     assert sorted(r.line_no for r in lenient_bars(df).collect()) == [1, 5]
 
 
-def lenient_reference(line):
+def expected_lenient_reading(line):
     text = line[:-1] if line.endswith("\r") else line
     f = next(csv.reader([text])) if text else []
     if len(f) < 8 or not all(DEC.fullmatch(f[i]) for i in (2, 4, 5)):
@@ -118,7 +121,7 @@ def test_yearly_stats_from_lines_match_a_direct_computation(spark):
         names[r.ticker] = min(names.get(r.ticker, r.name), r.name)
     groups = {}
     for r in read_quote_lines(spark, base).collect():
-        bar = lenient_reference(r.line)
+        bar = expected_lenient_reading(r.line)
         if bar:
             groups.setdefault((bar[0], bar[5].year), []).append(((r.file_name, r.line_no), bar))
     expected = []

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as that SQL in DuckDB."""
+"""Every job that is also written as SQL gives the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 

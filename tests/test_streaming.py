@@ -39,7 +39,7 @@ def land_in_batches(spark, scratch, n_batches=3):
         yield feed, raw
 
 
-def stream_clean_reference(raw):
+def expected_stream_clean(raw):
     return raw.where(complete_row() & positive("close") & positive("volume")
                      & in_date_range("date")).select(*QUOTE_COLUMNS).distinct()
 
@@ -50,7 +50,7 @@ def test_streams_after_restarts_equal_batch_results(spark, scratch):
         streams.stream_clean_quotes(spark, feed, root, GLOB)
         streams.stream_latest_quotes(spark, feed, root, GLOB)
     clean = streams.stream_clean_quotes(spark, feed, root, GLOB)
-    expected_clean = stream_clean_reference(raw)
+    expected_clean = expected_stream_clean(raw)
     assert rows_of(clean) == rows_of(expected_clean)
     latest = streams.stream_latest_quotes(spark, feed, root, GLOB)
     assert rows_of(latest) == rows_of(latest_per_day(expected_clean))
@@ -71,5 +71,5 @@ def test_yearly_stream_updates_old_years_across_batches(spark, scratch):
         seen.append(streams.stream_yearly_stats(spark, feed, root, GLOB).count())
     companies = clean_companies(read_companies(spark, feed))
     final = streams.stream_yearly_stats(spark, feed, root, GLOB)
-    assert rows_of(final) == rows_of(yearly_stats(stream_clean_reference(raw), companies))
+    assert rows_of(final) == rows_of(yearly_stats(expected_stream_clean(raw), companies))
     assert seen == sorted(seen)
