@@ -41,7 +41,6 @@ CASES = [
     (quality.quote_lateness_by_year, quality.QUOTE_LATENESS_BY_YEAR_SQL),
     (quality.per_ticker_close_outliers, quality.PER_TICKER_CLOSE_OUTLIERS_SQL),
     (quality.latest_quotes, quality.LATEST_QUOTES_SQL),
-    (quality.approx_heavy_tickers, quality.HEAVY_TICKERS_SQL),
     (resize.halve_clean_quotes, resize.HALVE_CLEAN_QUOTES_SQL),
     (deliveries.halve_quote_lines, resize.HALVE_QUOTE_LINES_SQL),
     (resize.double_companies, resize.DOUBLE_COMPANIES_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import is_valid_number
+from tickertape.operators.sketches import heavy_hitters
 from tickertape.sources.tables import COMPANY_COLUMNS, QUOTE_COLUMNS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -138,14 +139,19 @@ def per_ticker_outliers(clean_quotes: DataFrame, z_limit: float = 3.0) -> DataFr
             .where(F.abs(F.col("z")) >= F.lit(z_limit)))
 
 
-def heavy_tickers(quotes: DataFrame, share: float = 0.01) -> DataFrame:
-    """Tickers holding at least ``share`` of all rows, with their row count.
+def heavy_tickers(quotes: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Tickers holding about ``share`` of all rows or more, in one bounded-memory pass.
 
-    A hash aggregate keyed by ticker: each task keeps one counter per ticker
-    it sees (bounded by the distinct tickers, and spilled if ever needed),
-    and only those counters cross the shuffle. The counts are exact, so the
-    report has no false positives or misses at the threshold.
+    Each task keeps at most ``k`` counters (a Misra-Gries summary), so memory
+    does not grow with the number of tickers; the estimate of a ticker's rows
+    is low by at most N / (k + 1).
     """
+    hitters = heavy_hitters(quotes, "ticker", share=share, k=k)
+    return hitters.select(F.col("value").alias("ticker"), F.col("est").cast("bigint").alias("est_rows"))
+
+
+def heavy_tickers_exact(quotes: DataFrame, share: float = 0.01) -> DataFrame:
+    """Tickers holding at least ``share`` of all rows, with exact counts."""
     counts = quotes.groupBy("ticker").agg(F.count(F.lit(1)).alias("est_rows"))
     total = quotes.agg(F.count(F.lit(1)).alias("n")).scalar()
     return counts.where(F.col("est_rows") >= total * F.lit(share)).select(

@@ -1,0 +1,59 @@
+"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries.
+
+Spark has no frequent-items sketch for DataFrames, so each task summarises
+its share of a column with at most ``k`` counters (``mapInPandas`` over Arrow
+batches: each batch is counted with pandas and merged into the running
+summary), and the per-task summaries are merged by a grouped sum. A Misra-Gries
+summary of n values undercounts any value by at most n / (k + 1); summed
+over the tasks, every estimate lies in [count - N / (k + 1), count].
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summarise(column: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].fillna("\0null").value_counts()
+            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"value": summary.index.astype(str),
+                            "weight": summary.to_numpy(dtype="int64")})
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """(value, est) for the values that survive a k-counter Misra-Gries summary."""
+    partial = df.select(column).mapInPandas(_summarise(column, k), "value string, weight bigint")
+    merged = partial.groupBy("value").agg(F.sum("weight").alias("est"))
+    return merged.select(
+        F.when(F.col("value") == "\0null", None).otherwise(F.col("value")).alias("value"), "est")
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Values holding at least ``share`` of the rows, with estimated counts.
+
+    With k counters the error is at most N / (k + 1) (k = 2000: 0.05% of N).
+    Values whose estimate reaches ``share`` minus that bound are reported, so
+    every value at ``share`` or above is reported and none below ``share``
+    minus the bound.
+    """
+    n = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    slack = 1.0 / (k + 1)
+    items = frequent_items(df, column, k)
+    return items.where(F.col("est") >= n * F.lit(share - slack))

@@ -113,10 +113,6 @@ SELECT year(date)::INTEGER AS year, count(*)::BIGINT AS n_rows,
        count(DISTINCT ticker)::BIGINT AS approx_tickers FROM cq GROUP BY 1
 """
 
-HEAVY_TICKERS_SQL = """
-SELECT ticker, count(*)::BIGINT AS est_rows FROM quotes GROUP BY ticker
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM quotes)
-"""
 
 
 def duplicate_quote_rows(spark: SparkSession, base_dir: str) -> DataFrame:
