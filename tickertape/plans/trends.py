@@ -178,7 +178,9 @@ def trend_groups_run_ends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_group_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names linked through shared trend groups, with their component."""
-    groups = trend_groups(spark, base_dir)
+    groups = materialize(spark, ops.trend_groups(cleaned_quotes(spark, base_dir),
+                                                 cleaned_companies(spark, base_dir)),
+                         job_dir(spark, base_dir, "trend_group_components", "groups"))
     nodes, edges = ops.component_edges(groups)
     return ops.connected_components(nodes, edges)
 
