@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for every job in the package: UTC everywhere (the feed
 # timestamps are UTC), adaptive execution for runtime re-planning, skew-join
-# splitting for the one hot ticker, and no web UI.
+# splitting for the one hot ticker, streaming state kept in RocksDB (off the
+# JVM heap, so large copy-check state does not strain executors), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -62,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the layout of stored outputs; a change of table layout takes a
 # new version so that outputs written by an older layout are never merged
 # with new ones.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
