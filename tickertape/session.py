@@ -68,9 +68,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 LAYOUT_VERSION = "v3"
 
 
+# Session setting that moves every job output under another folder, for
+# example to keep a benchmark's outputs apart from production ones.
+OUTPUT_ROOT_KEY = "spark.tickertape.outputRoot"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared root for one job's outputs."""
-    return "/".join([checkpoint_root(spark), "tickertape", LAYOUT_VERSION, *parts])
+    root = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    base = root.rstrip("/") if root else f"{checkpoint_root(spark)}/tickertape"
+    return "/".join([base, LAYOUT_VERSION, *parts])
 
 
 def input_key(base_dir: str) -> str:
