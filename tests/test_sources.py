@@ -55,12 +55,18 @@ def test_text_files_become_numbered_lines(spark, scratch):
             f.write(HEADER + "\n")
             for i in range(300):
                 f.write(f"T{k},1,{i + 1},1,1,{i + 2},10,2001-01-{i % 28 + 1}\n")
-    lines = read_text_lines(spark, folder)
-    assert lines.count() == 602
-    parsed = parse_lines(lines)
-    for r in parsed.collect():
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_text_lines(spark, folder)
+        assert lines.count() == 602
+        parsed = parse_lines(lines)
+        got = parsed.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 600
+    for r in got:
         assert r.close == r.line_no - 1
-    register_views(spark, delivered=parsed)
+    register_views(spark, delivered=parse_lines(read_text_lines(spark, folder)))
     assert spark.sql("SELECT count(*) AS n FROM delivered").first().n == 600
 
 

@@ -48,15 +48,26 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType,
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as (file_name, line_no, line), line_no 1-based per file.
 
-    Within a file, the splits are read by tasks in order and rows keep their
-    order inside a task, so a monotonically increasing id orders each file's
-    lines; numbering then needs one sort per file, never a global one.
+    A file may be read in several splits by different tasks. Within a task
+    rows keep their order and ``monotonically_increasing_id`` grows by one
+    per row, so a line's place in its split is its id minus the split's
+    least id. Split sizes are counted, their running offsets within the file
+    computed over the small table of splits, and each line numbered from
+    them; no line is sorted.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.min("_pos").alias("_first"))
+    before = (Window.partitionBy("file_name").orderBy("_split")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("file_name", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = raw.join(offsets, ["file_name", "_split"])
+    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def register_views(spark: SparkSession, **tables: DataFrame) -> None:
