@@ -89,3 +89,12 @@ def test_misra_gries_bounds_on_a_skewed_column(spark):
         exact[r] = exact.get(r, 0) + 1
     for key, count in exact.items():
         assert count - n / (k + 1) <= est.get(key, 0) <= count
+
+
+def test_windows_only_over_partitioned_yearly_rows(spark):
+    q, c = cleaned_quotes(spark, base()), cleaned_companies(spark, base())
+    assert "Window " not in plan_text(yearly_stats(q, c))
+    text = plan_text(trend_groups(q, c))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("windowspecdefinition(ticker" in line for line in windows)
+    assert "SortAggregate" not in plan_text(yearly_stats(q, c))
