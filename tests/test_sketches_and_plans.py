@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from tickertape.operators.cleaning import clean_quotes
-from tickertape.operators.quality import close_quantiles_by_year, distinct_tickers_by_year, heavy_tickers
+from tickertape.operators.quality import (
+    close_quantiles_by_year, distinct_tickers_by_year, heavy_tickers, heavy_tickers_exact,
+)
 from tickertape.operators.trends import trend_groups
 from tickertape.operators.yearly import yearly_stats
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
@@ -50,9 +52,10 @@ def test_heavy_tickers_meet_the_share_bounds(spark):
     raw = read_quotes(spark, base("sf0.1"))
     n = raw.count()
     exact = {r.ticker: r["count"] for r in raw.groupBy("ticker").count().collect()}
-    got = {r.ticker: r.est_rows for r in heavy_tickers(raw).collect()}
-    assert {t for t, c in exact.items() if c >= 0.01 * n} <= set(got)
-    assert all(exact[t] >= 0.009 * n and abs(got[t] - exact[t]) <= 0.001 * n for t in got)
+    for job in (heavy_tickers, heavy_tickers_exact):
+        got = {r.ticker: r.est_rows for r in job(raw).collect()}
+        assert {t for t, c in exact.items() if c >= 0.01 * n} <= set(got)
+        assert all(exact[t] >= 0.009 * n and abs(got[t] - exact[t]) <= 0.001 * n for t in got)
 
 
 def plan_text(df):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -95,11 +94,6 @@ def job_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return work_dir(spark, input_key(base_dir), *parts)
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the shared root."""
-    return work_dir(spark, "scratch", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
