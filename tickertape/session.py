@@ -16,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -38,9 +37,7 @@ def get_session(app_name: str = "tickertape", master: str | None = None,
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key in ("spark.sql.session.timeZone",
-                "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, settings[key])
+    spark.conf.set("spark.sql.session.timeZone", settings["spark.sql.session.timeZone"])
     return spark
 
 
