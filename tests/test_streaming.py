@@ -60,8 +60,12 @@ def test_streams_after_restarts_equal_batch_results(spark, scratch):
     groups = streams.stream_trend_groups(spark, feed, root, GLOB)
     assert rows_of(groups) == rows_of(trend_groups(expected_clean, companies))
     late = streams.stream_late_rows(spark, feed, root, GLOB)
-    assert late.where(F.col("days_late") < 0).count() == 0
-    assert late.count() > 0
+    tagged = streams.late_rows(expected_clean)
+    assert rows_of(late) == rows_of(tagged.where(F.col("days_late") >= 0))
+    live = spark.read.parquet(os.path.join(root, "stream_late_rows", "live_monthly"))
+    on_time = expected_clean.where(streams.days_late(7) < 0)
+    assert live.agg(F.sum("n_rows")).first()[0] == on_time.count()
+    assert live.count() == on_time.select("ticker", F.trunc("date", "month")).distinct().count()
 
 
 def test_yearly_stream_updates_old_years_across_batches(spark, scratch):

@@ -8,7 +8,7 @@ session's shared working folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators.cleaning import clean_companies
@@ -18,7 +18,7 @@ from tickertape.operators.trends import calendar_runs_of_changes, group_calendar
 from tickertape.operators.yearly import attach_names, finish_yearly
 from tickertape.session import path_exists, job_dir
 from tickertape.sources.sinks import materialize
-from tickertape.sources.tables import read_companies
+from tickertape.sources.tables import QUOTES_SCHEMA, read_companies
 from tickertape.streaming.feed import (
     clean_stream, finish_state, quote_stream, run_until_caught_up, table_stream, upsert_by_key,
     yearly_state,
@@ -121,36 +121,70 @@ def stream_trend_groups(spark: SparkSession, base_dir: str, root: str | None = N
     return spark.read.parquet(groups_table)
 
 
-def late_rows(rows: DataFrame, grace_days: int = 7) -> DataFrame:
-    """Tag rows that arrive after their month was closed (month end plus grace)."""
+def _period_close(grace_days: int) -> tuple[Column, Column]:
+    """(period_start, close instant in micros): a month closes ``grace_days`` after it ends."""
     period_start = F.trunc("date", "month")
-    closed_at = F.to_timestamp(F.date_add(F.add_months(period_start, 1), grace_days))
-    lateness = (F.unix_micros("received_at") - F.unix_micros(closed_at)) / F.lit(float(MICROS_PER_DAY))
+    close_day = F.date_add(F.add_months(period_start, 1), grace_days)
+    return period_start, F.unix_date(close_day).cast("bigint") * F.lit(MICROS_PER_DAY)
+
+
+def days_late(grace_days: int) -> Column:
+    """Days between a row's month closing and its arrival; negative when on time."""
+    _, closed = _period_close(grace_days)
+    return (F.unix_micros("received_at") - closed) / F.lit(float(MICROS_PER_DAY))
+
+
+def late_rows(rows: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Tag rows with their month, the month's closing instant and their lateness."""
+    period_start, closed = _period_close(grace_days)
     return rows.select("ticker", "date", "received_at", "close",
-                       period_start.alias("period_start"), closed_at.alias("period_closed_at"),
-                       lateness.alias("days_late"))
+                       period_start.alias("period_start"),
+                       F.timestamp_micros(closed).alias("period_closed_at"),
+                       days_late(grace_days).alias("days_late"))
+
+
+def live_monthly_state(stream: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Streaming monthly aggregates per ticker over the rows that arrive on time."""
+    on_time = stream.where(days_late(grace_days) < 0)
+    order = F.struct("date", "received_at", "close")
+    return on_time.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("low").alias("min_price"),
+        F.max("high").alias("max_price"), F.sum("volume").alias("volume"),
+        F.min(order).alias("first_row"), F.max(order).alias("last_row"))
 
 
 def stream_late_rows(spark: SparkSession, base_dir: str, root: str | None = None,
                      file_glob: str = FEED_GLOB, grace_days: int = 7) -> DataFrame:
     """Route cleaned rows arriving after their month closed to a correction table.
 
-    On-time rows go to the live table, late rows to the corrections table;
-    each micro-batch is written to its own partition with overwrite, so a
-    batch replayed after a stop replaces its earlier attempt.
+    Two streams read the cleaned table. One keeps the live monthly
+    aggregates per ticker from the rows that arrive on time (a stateful
+    aggregate whose updated months are upserted). The other sends late rows
+    to the corrections table, each micro-batch into its own partition with
+    overwrite, so a batch replayed after a stop replaces its earlier attempt.
+    Returns the corrections.
     """
     root = _root(spark, base_dir, root)
     stream_clean_quotes(spark, base_dir, root, file_glob)
     out = f"{root}/stream_late_rows"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = late_rows(batch, grace_days).withColumn("batch_id", F.lit(batch_id))
-        for cond, name in ((F.col("days_late") >= 0, "corrections"),
-                           (F.col("days_late") < 0, "live")):
-            (tagged.where(cond).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{out}/{name}"))
-
-    run_until_caught_up(table_stream(spark, _clean_table(root)).writeStream.foreachBatch(route),
-                        f"{out}/checkpoint")
+        tagged = late_rows(batch.where(days_late(grace_days) >= 0), grace_days)
+        (tagged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{out}/corrections"))
+
+    def update_live(batch: DataFrame, batch_id: int) -> None:
+        monthly = batch.select(
+            "ticker", "month", F.year("month").alias("year"), "n_rows", "min_price", "max_price",
+            "volume", F.col("first_row.close").alias("first_close"),
+            F.col("last_row.close").alias("last_close"))
+        upsert_by_key(batch.sparkSession, monthly, f"{out}/live_monthly", ["ticker", "month"])
+
+    clean = table_stream(spark, _clean_table(root))
+    run_until_caught_up(clean.writeStream.foreachBatch(route), f"{out}/checkpoint")
+    run_until_caught_up(live_monthly_state(clean, grace_days).writeStream.outputMode("update")
+                        .foreachBatch(update_live), f"{out}/live_checkpoint")
+    if not path_exists(spark, f"{out}/corrections"):
+        return late_rows(spark.createDataFrame([], QUOTES_SCHEMA), grace_days)
     return spark.read.parquet(f"{out}/corrections").drop("batch_id")
