@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 from tickertape.functions.numeric import pct_change, round_to
 
 
-def last_by(value: str | Column, *order: str | Column) -> Column:
-    """Value of the row that comes last in the given ascending order."""
-    return F.max_by(value, F.struct(*order))
-
-
 def with_year(prices: DataFrame) -> DataFrame:
     return prices.withColumn("year", F.year("date"))
 
