@@ -61,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the layout of stored outputs; a change of table layout takes a
 # new version so that outputs written by an older layout are never merged
 # with new ones.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 # Session setting that moves every job output under another folder, for
