@@ -46,14 +46,22 @@ def _output(spark: SparkSession, base_dir: str, name: str) -> str:
     return out
 
 
-def half_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.halve_quotes(cleaned_quotes(spark, base_dir))
+def half_quotes(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The first half of the cleaned feed, cut from a stored copy of the cleaned feed.
+
+    Halving reads its input three times (count, block sizes, rows); reading
+    a stored table three times is cheaper than repeating the cleaning (two
+    scans and a shuffle) three times.
+    """
+    cleaned = materialize(spark, cleaned_quotes(spark, base_dir),
+                          job_dir(spark, base_dir, name, "cleaned"))
+    return ops.halve_quotes(cleaned)
 
 
 def halve_clean_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """First half of the cleaned feed in arrival order, stored as its own table."""
-    return materialize(spark, half_quotes(spark, base_dir),
-                       _output(spark, base_dir, "halve_clean_quotes"))
+    return materialize(spark, half_quotes(spark, base_dir, "halve_clean_quotes"),
+                       _output(spark, base_dir, "halve_clean_quotes") + "/half")
 
 
 def double_quotes_with_noise(spark: SparkSession, base_dir: str, seed: int = NOISE_SEED) -> DataFrame:
@@ -70,12 +78,14 @@ def double_companies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_stats_on_half(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 1 on the half-size price table."""
-    return yearly_stats_of(half_quotes(spark, base_dir), cleaned_companies(spark, base_dir))
+    return yearly_stats_of(half_quotes(spark, base_dir, "yearly_stats_on_half"),
+                           cleaned_companies(spark, base_dir))
 
 
 def trend_groups_on_half(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 3 on the half-size price table."""
-    return trend_groups_of(half_quotes(spark, base_dir), cleaned_companies(spark, base_dir))
+    return trend_groups_of(half_quotes(spark, base_dir, "trend_groups_on_half"),
+                           cleaned_companies(spark, base_dir))
 
 
 def yearly_stats_on_doubled(spark: SparkSession, base_dir: str, seed: int = NOISE_SEED) -> DataFrame:
