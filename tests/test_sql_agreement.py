@@ -8,11 +8,13 @@ import pytest
 
 from conftest import data_root
 from helpers import duck, same_rows
-from tickertape.plans import cleaning, deliveries, quality, resize, trends, yearly
+from tickertape.plans import cleaning, deliveries, pipeline, quality, resize, trends, yearly
 
 CASES = [
     (cleaning.clean_quotes, cleaning.CLEAN_QUOTES_SQL),
     (cleaning.clean_companies, cleaning.CLEAN_COMPANIES_SQL),
+    (cleaning.clean_quotes_audit, cleaning.CLEAN_QUOTES_AUDIT_SQL),
+    (cleaning.clean_companies_audit, cleaning.CLEAN_COMPANIES_AUDIT_SQL),
     (cleaning.close_moments, cleaning.CLOSE_MOMENTS_SQL),
     (cleaning.close_outliers, cleaning.CLOSE_OUTLIERS_SQL),
     (yearly.yearly_stats, yearly.YEARLY_STATS_SQL),
@@ -44,6 +46,9 @@ CASES = [
     (resize.halve_clean_quotes, resize.HALVE_CLEAN_QUOTES_SQL),
     (deliveries.halve_quote_lines, resize.HALVE_QUOTE_LINES_SQL),
     (resize.double_companies, resize.DOUBLE_COMPANIES_SQL),
+    (resize.yearly_stats_on_half, resize.YEARLY_STATS_ON_HALF_SQL),
+    (resize.trend_groups_on_half, resize.TREND_GROUPS_ON_HALF_SQL),
+    (pipeline.stock_analysis_run, pipeline.STOCK_ANALYSIS_RUN_SQL),
 ]
 
 

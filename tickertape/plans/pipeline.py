@@ -14,10 +14,25 @@ from pyspark.sql import functions as F
 from tickertape.operators.cleaning import clean_companies, clean_quotes
 from tickertape.operators.trends import calendar_runs, group_calendar_runs, trend_label
 from tickertape.operators.yearly import yearly_stats
+from tickertape.plans.trends import CALENDAR_RUNS_CTES
+from tickertape.plans.yearly import YEARLY_CTES
 from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, refuse_overwrite_of_input, write_csv_report
 from tickertape.sources.tables import read_companies, read_quotes, table_path
 
+# Row counts of every stage of the run.
+STOCK_ANALYSIS_RUN_SQL = f"""
+WITH {YEARLY_CTES}, {CALENDAR_RUNS_CTES}
+SELECT 'quotes_raw' AS stage, (SELECT count(*) FROM quotes)::BIGINT AS rows
+UNION ALL SELECT 'quotes_clean', (SELECT count(*) FROM cq)
+UNION ALL SELECT 'companies_raw', (SELECT count(*) FROM companies)
+UNION ALL SELECT 'companies_clean', (SELECT count(*) FROM cc)
+UNION ALL SELECT 'yearly_stats', (SELECT count(*) FROM ys)
+UNION ALL SELECT 'trend_runs', (SELECT count(*) FROM runs)
+UNION ALL SELECT 'trend_groups',
+    (SELECT count(*) FROM (SELECT y, p FROM runs GROUP BY y, p HAVING count(*) >= 2) g)
+"""
+
 STAGES = ["quotes_raw", "quotes_clean", "companies_raw", "companies_clean", "yearly_stats",
           "trend_runs", "trend_groups"]
 

@@ -8,7 +8,8 @@ from tickertape.operators import resize as ops
 from tickertape.operators.trends import trend_groups as trend_groups_of
 from tickertape.operators.yearly import yearly_stats as yearly_stats_of
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
-from tickertape.plans.yearly import CLEANED_CTES
+from tickertape.plans.trends import CALENDAR_RUNS_CTES, GROUPS_OF_RUNS_SELECT
+from tickertape.plans.yearly import CLEANED_CTES, ROLLUP_CTES, YEARLY_STATS_BODY
 from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, refuse_overwrite_of_input
 from tickertape.sources.tables import table_path
@@ -25,6 +26,22 @@ SELECT {_Q} FROM (
 WHERE rn <= (SELECT count(*) // 2 FROM cq)
 """
 
+# The first half of the cleaned feed in arrival order, as a named expression ``hq``.
+_HALF_CTE = """
+hq AS (SELECT ticker, open, close, adj_close, low, high, volume, date, received_at FROM (
+  SELECT *, row_number() OVER (ORDER BY received_at, ticker, date, open, close, adj_close,
+                                        low, high, volume) AS rn FROM cq) t
+  WHERE rn <= (SELECT count(*) // 2 FROM cq))
+"""
+
+YEARLY_STATS_ON_HALF_SQL = (
+    f"WITH {CLEANED_CTES}, {_HALF_CTE}, {ROLLUP_CTES.replace('FROM cq', 'FROM hq')} "
+    f"{YEARLY_STATS_BODY}")
+
+TREND_GROUPS_ON_HALF_SQL = (
+    f"WITH {CLEANED_CTES}, {_HALF_CTE}, "
+    f"{CALENDAR_RUNS_CTES.replace('FROM cq WHERE', 'FROM hq WHERE')} {GROUPS_OF_RUNS_SELECT}")
+
 HALVE_QUOTE_LINES_SQL = """
 WITH d AS (SELECT file_name, line_no, line FROM quote_lines WHERE line_no <> 1)
 SELECT file_name, line_no, line FROM (

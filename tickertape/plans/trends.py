@@ -56,23 +56,29 @@ SELECT ticker, company_name, start_year, end_year, n_years, pct_change
 FROM b WHERE rn = 1 AND n_years >= 2
 """
 
-TREND_GROUPS_SQL = f"""
-WITH {CLEANED_CTES},
-r AS (SELECT ticker, year(date)::INTEGER AS year,
-             (last(close {_ENDS}) - first(close {_ENDS})) / first(close {_ENDS}) * 100 AS ch
-      FROM cq WHERE date >= DATE '2000-01-01' GROUP BY ticker, year(date)),
+# Calendar runs since 2000 (tickers with one cleaned name, or none as 'Unknown').
+CALENDAR_RUNS_CTES = f"""
+tr AS (SELECT ticker, year(date)::INTEGER AS year,
+              (last(close {_ENDS}) - first(close {_ENDS})) / first(close {_ENDS}) * 100 AS ch
+       FROM cq WHERE date >= DATE '2000-01-01' GROUP BY ticker, year(date)),
 k AS (SELECT ticker, count(DISTINCT name) AS k, min(name) AS name FROM cc GROUP BY ticker),
-c AS (SELECT r.ticker, coalesce(k.name, 'Unknown') AS name, r.year,
-             round_even(r.ch, 0)::BIGINT AS p
-      FROM r LEFT JOIN k ON r.ticker = k.ticker WHERE coalesce(k.k, 1) = 1),
+c AS (SELECT tr.ticker, coalesce(k.name, 'Unknown') AS name, tr.year,
+             round_even(tr.ch, 0)::BIGINT AS p
+      FROM tr LEFT JOIN k ON tr.ticker = k.ticker WHERE coalesce(k.k, 1) = 1),
 runs AS (SELECT a.name, a.year AS y, a.p FROM c a
          JOIN c b ON b.ticker = a.ticker AND b.year = a.year + 1 AND b.p = a.p
          JOIN c d ON d.ticker = a.ticker AND d.year = a.year + 2 AND d.p = a.p)
+"""
+
+# Trend groups of at least two runs, from the calendar runs above.
+GROUPS_OF_RUNS_SELECT = """
 SELECT y::INTEGER AS year1, (y + 1)::INTEGER AS year2, (y + 2)::INTEGER AS year3,
        p AS pct_change, list_sort(list(name)) AS companies
 FROM runs GROUP BY y, p HAVING count(*) >= 2
 """
 
+TREND_GROUPS_SQL = f"WITH {CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}"
+
 TREND_GROUPS_OBSERVED_YEARS_SQL = f"""
 WITH {CLEANED_CTES},
 r AS (SELECT ticker, year(date)::INTEGER AS year,

@@ -14,7 +14,7 @@ from tickertape.sources.sinks import materialize, write_csv_report
 CLEANED_CTES = f"cq AS ({CLEAN_QUOTES_SQL}), cc AS ({CLEAN_COMPANIES_SQL})"
 
 # Unrounded yearly rollup of the cleaned feed, endpoints by date, received_at, close.
-_ROLLUP_SQL = """
+ROLLUP_CTES = """
 r AS (SELECT ticker, year(date)::INTEGER AS year,
              min(date) AS first_date, max(date) AS last_date,
              first(close ORDER BY date, received_at, close) AS fc,
@@ -24,7 +24,7 @@ r AS (SELECT ticker, year(date)::INTEGER AS year,
 nm AS (SELECT DISTINCT ticker, name FROM cc)
 """
 
-_YEARLY_STATS_BODY = """
+YEARLY_STATS_BODY = """
 SELECT r.ticker, nm.name AS company_name, r.year,
        printf('%.2f', (lc - fc) / fc * 100)::DOUBLE + 0.0 AS pct_change,
        lo AS min_price, hi AS max_price,
@@ -32,13 +32,13 @@ SELECT r.ticker, nm.name AS company_name, r.year,
 FROM r LEFT JOIN nm ON r.ticker = nm.ticker
 """
 
-YEARLY_STATS_SQL = f"WITH {CLEANED_CTES}, {_ROLLUP_SQL} {_YEARLY_STATS_BODY}"
+YEARLY_STATS_SQL = f"WITH {CLEANED_CTES}, {ROLLUP_CTES} {YEARLY_STATS_BODY}"
 
 # The yearly statistics as a named expression ``ys`` for queries built on them.
-YEARLY_CTES = f"{CLEANED_CTES}, {_ROLLUP_SQL}, ys AS ({_YEARLY_STATS_BODY})"
+YEARLY_CTES = f"{CLEANED_CTES}, {ROLLUP_CTES}, ys AS ({YEARLY_STATS_BODY})"
 
 YEARLY_STATS_HALF_UP_SQL = f"""
-WITH {CLEANED_CTES}, {_ROLLUP_SQL}
+WITH {CLEANED_CTES}, {ROLLUP_CTES}
 SELECT r.ticker, nm.name AS company_name, r.year,
        round(((lc - fc) / fc * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE + 0.0 AS pct_change,
        lo AS min_price, hi AS max_price,
@@ -47,13 +47,13 @@ FROM r LEFT JOIN nm ON r.ticker = nm.ticker
 """
 
 YEARLY_ENDPOINTS_SQL = f"""
-WITH {CLEANED_CTES}, {_ROLLUP_SQL}
+WITH {CLEANED_CTES}, {ROLLUP_CTES}
 SELECT ticker, year, first_date, fc AS first_close, last_date, lc AS last_close, n AS n_rows
 FROM r
 """
 
 YEAR_TO_DATE_CHANGE_SQL = f"""
-WITH {CLEANED_CTES}, {_ROLLUP_SQL}
+WITH {CLEANED_CTES}, {ROLLUP_CTES}
 SELECT q.ticker, q.date, q.received_at, q.close, r.fc AS year_first_close,
        (q.close - r.fc) / r.fc * 100 AS ytd_pct
 FROM cq q JOIN r ON q.ticker = r.ticker AND year(q.date) = r.year
@@ -75,7 +75,7 @@ WHERE rk <= 10
 """
 
 YEARLY_STATS_PROFILE_DIFF_SQL = f"""
-WITH {CLEANED_CTES}, {_ROLLUP_SQL},
+WITH {CLEANED_CTES}, {ROLLUP_CTES},
 b AS (SELECT r.ticker, nm.name AS company_name, r.year,
              printf('%.2f', (lc - fc) / fc * 100)::DOUBLE + 0.0 AS pct_even,
              round(((lc - fc) / fc * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE + 0.0 AS pct_half_up,
