@@ -45,6 +45,11 @@ CASES = [
     (quality.latest_quotes, quality.LATEST_QUOTES_SQL),
     (resize.halve_clean_quotes, resize.HALVE_CLEAN_QUOTES_SQL),
     (deliveries.halve_quote_lines, resize.HALVE_QUOTE_LINES_SQL),
+    (deliveries.parse_quote_lines, deliveries.PARSE_QUOTE_LINES_SQL),
+    (deliveries.reject_quote_lines, deliveries.REJECT_QUOTE_LINES_SQL),
+    (deliveries.delivery_file_summary, deliveries.DELIVERY_FILE_SUMMARY_SQL),
+    (deliveries.reconcile_deliveries, deliveries.RECONCILE_DELIVERIES_SQL),
+    (deliveries.yearly_stats_from_lines, deliveries.YEARLY_STATS_FROM_LINES_SQL),
     (resize.double_companies, resize.DOUBLE_COMPANIES_SQL),
     (resize.yearly_stats_on_half, resize.YEARLY_STATS_ON_HALF_SQL),
     (resize.trend_groups_on_half, resize.TREND_GROUPS_ON_HALF_SQL),

@@ -12,6 +12,7 @@ from tickertape.operators.resize import halve_lines
 from tickertape.operators.yearly import one_name_per_ticker
 from tickertape.functions.numeric import pct_change, round_half_even
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
+from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
 from tickertape.sources.sinks import (
     materialize, refuse_overwrite_of_input, write_table, write_tsv_report,
@@ -19,6 +20,108 @@ from tickertape.sources.sinks import (
 from tickertape.sources.tables import read_quote_lines, table_path
 
 
+_TOKENS = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', "
+           "'None', '<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', "
+           "'1.#QNAN', '-1.#QNAN'")
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_BAD_NUMBER = " OR ".join(f"(NOT miss[{i}] AND NOT regexp_full_match(f[{i}], '{_DEC}'))"
+                          for i in range(2, 7))
+
+# Every delivery line split into fields and classified: 'skipped', 'accepted',
+# or the reason it is rejected.
+CLASSIFIED_LINES_CTES = f"""
+l AS (SELECT file_name, line_no, line,
+             CASE WHEN ends_with(line, chr(13)) THEN line[1:-2] ELSE line END AS t
+      FROM quote_lines),
+sp AS (SELECT *, list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                  lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                            THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+       FROM l),
+ms AS (SELECT *, list_transform(f, lambda x: x IN ({_TOKENS})) AS miss FROM sp),
+cl AS (SELECT file_name, line_no, line, f, miss,
+         CASE WHEN t = '{ops.HEADER}' OR t = '' THEN 'skipped'
+              WHEN len(f) < 8 THEN 'fields'
+              WHEN miss[1] THEN 'ticker'
+              WHEN {_BAD_NUMBER} THEN 'number'
+              WHEN NOT miss[7] AND NOT (regexp_full_match(f[7], '[+-]?[0-9]+')
+                                        AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL) THEN 'volume'
+              WHEN NOT (regexp_full_match(f[8], '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                        AND TRY_CAST(f[8] AS DATE) IS NOT NULL) THEN 'date'
+              ELSE 'accepted' END AS status
+       FROM ms)
+"""
+
+_PARSED_SELECT = """
+SELECT file_name, line_no, f[1] AS ticker,
+       CASE WHEN miss[2] THEN NULL ELSE f[2]::DOUBLE END AS open,
+       CASE WHEN miss[3] THEN NULL ELSE f[3]::DOUBLE END AS close,
+       CASE WHEN miss[4] THEN NULL ELSE f[4]::DOUBLE END AS adj_close,
+       CASE WHEN miss[5] THEN NULL ELSE f[5]::DOUBLE END AS low,
+       CASE WHEN miss[6] THEN NULL ELSE f[6]::DOUBLE END AS high,
+       CASE WHEN miss[7] THEN NULL ELSE f[7]::BIGINT END AS volume,
+       f[8]::DATE AS date
+FROM cl WHERE status = 'accepted'
+"""
+
+PARSE_QUOTE_LINES_SQL = f"WITH {CLASSIFIED_LINES_CTES} {_PARSED_SELECT}"
+
+# Delivered bars whose close is null or differs from the feed's current bar.
+RECONCILE_DELIVERIES_SQL = f"""
+WITH {CLEANED_CTES}, {CLASSIFIED_LINES_CTES},
+p AS ({_PARSED_SELECT}),
+lt AS (SELECT ticker, date, close, received_at FROM (
+         SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC,
+                close DESC, volume DESC, open DESC, adj_close DESC, low DESC, high DESC) AS rn
+         FROM cq) t WHERE rn = 1)
+SELECT p.file_name, p.line_no, p.ticker, p.date, p.close AS line_close, lt.close AS feed_close,
+       lt.received_at AS feed_received_at
+FROM p JOIN lt ON p.ticker = lt.ticker AND p.date = lt.date
+WHERE p.close IS NULL OR p.close <> lt.close
+"""
+
+# Yearly statistics from the lines whose close, low, high, volume and date read.
+YEARLY_STATS_FROM_LINES_SQL = f"""
+WITH {CLEANED_CTES}, {CLASSIFIED_LINES_CTES},
+b AS (SELECT file_name, line_no, f[1] AS ticker, TRY_CAST(f[3] AS DOUBLE) AS close,
+             TRY_CAST(f[5] AS DOUBLE) AS low, TRY_CAST(f[6] AS DOUBLE) AS high,
+             TRY_CAST(f[7] AS BIGINT) AS volume, TRY_CAST(f[8] AS DATE) AS date
+      FROM sp WHERE len(f) >= 8
+        AND regexp_full_match(f[3], '{_DEC}') AND regexp_full_match(f[5], '{_DEC}')
+        AND regexp_full_match(f[6], '{_DEC}')
+        AND regexp_full_match(f[7], '[+-]?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL
+        AND regexp_full_match(f[8], '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+        AND TRY_CAST(f[8] AS DATE) IS NOT NULL),
+y AS (SELECT ticker, year(date)::INTEGER AS year,
+             first(close ORDER BY date, file_name DESC, line_no DESC) AS fc,
+             first(close ORDER BY date DESC, file_name DESC, line_no DESC) AS lc,
+             min(low) AS lo, max(high) AS hi, avg(volume) AS av
+      FROM b GROUP BY ticker, year(date)),
+nm AS (SELECT ticker, min(name) AS name FROM cc GROUP BY ticker)
+SELECT y.ticker, coalesce(nm.name, 'Unknown') AS company_name, y.year,
+       CASE WHEN fc = 0 THEN NULL ELSE printf('%.2f', (lc - fc) / fc * 100)::DOUBLE + 0.0 END
+           AS pct_change,
+       lo AS min_price, hi AS max_price, printf('%.2f', av)::DOUBLE + 0.0 AS avg_volume
+FROM y LEFT JOIN nm ON y.ticker = nm.ticker
+"""
+
+REJECT_QUOTE_LINES_SQL = f"""
+WITH {CLASSIFIED_LINES_CTES}
+SELECT file_name, line_no, line, status AS reason FROM cl
+WHERE status NOT IN ('accepted', 'skipped')
+"""
+
+DELIVERY_FILE_SUMMARY_SQL = f"""
+WITH {CLASSIFIED_LINES_CTES}
+SELECT file_name, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE status = 'accepted')::BIGINT AS n_accepted,
+       count(*) FILTER (WHERE status NOT IN ('accepted', 'skipped'))::BIGINT AS n_rejected,
+       count(*) FILTER (WHERE status = 'skipped')::BIGINT AS n_skipped,
+       min(CASE WHEN status = 'accepted' THEN f[8]::DATE END) AS first_date,
+       max(CASE WHEN status = 'accepted' THEN f[8]::DATE END) AS last_date
+FROM cl GROUP BY file_name
+"""
+
+
 def parse_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed bars from the accepted delivery lines; the rejects go to quarantine.
 
