@@ -8,7 +8,9 @@ import pytest
 
 from conftest import data_root
 from helpers import duck, same_rows
-from tickertape.plans import cleaning, deliveries, pipeline, quality, resize, trends, yearly
+from tickertape.plans import (
+    cleaning, deliveries, pipeline, quality, resize, streams, trends, yearly,
+)
 
 CASES = [
     (cleaning.clean_quotes, cleaning.CLEAN_QUOTES_SQL),
@@ -45,6 +47,11 @@ CASES = [
     (quality.latest_quotes, quality.LATEST_QUOTES_SQL),
     (resize.halve_clean_quotes, resize.HALVE_CLEAN_QUOTES_SQL),
     (deliveries.halve_quote_lines, resize.HALVE_QUOTE_LINES_SQL),
+    (streams.stream_clean_quotes, streams.STREAM_CLEAN_QUOTES_SQL),
+    (streams.stream_latest_quotes, streams.STREAM_LATEST_QUOTES_SQL),
+    (streams.stream_yearly_stats, streams.STREAM_YEARLY_STATS_SQL),
+    (streams.stream_trend_groups, streams.STREAM_TREND_GROUPS_SQL),
+    (deliveries.ingest_delivery_files, deliveries.PARSE_QUOTE_LINES_SQL),
     (deliveries.parse_quote_lines, deliveries.PARSE_QUOTE_LINES_SQL),
     (deliveries.reject_quote_lines, deliveries.REJECT_QUOTE_LINES_SQL),
     (deliveries.delivery_file_summary, deliveries.DELIVERY_FILE_SUMMARY_SQL),

@@ -16,7 +16,10 @@ from tickertape.operators.latest import merge_latest, read_latest
 from tickertape.functions.numeric import pct_change
 from tickertape.operators.trends import calendar_runs_of_changes, group_calendar_runs
 from tickertape.operators.yearly import attach_names, finish_yearly
-from tickertape.session import path_exists, job_dir
+from tickertape.plans.cleaning import CLEAN_COMPANIES_SQL, VALID_QUOTES_SQL
+from tickertape.plans.trends import CALENDAR_RUNS_CTES, GROUPS_OF_RUNS_SELECT
+from tickertape.plans.yearly import ROLLUP_CTES, YEARLY_STATS_BODY
+from tickertape.session import job_dir, path_exists
 from tickertape.sources.sinks import materialize
 from tickertape.sources.tables import QUOTES_SCHEMA, read_companies
 from tickertape.streaming.feed import (
@@ -27,6 +30,29 @@ from tickertape.streaming.feed import (
 MICROS_PER_DAY = 86_400_000_000
 FEED_GLOB = "quotes*.parquet"
 
+# The rows the streaming cleaner keeps (every rule but the global outlier rule),
+# and the cleaned companies, as named expressions ``cq`` and ``cc``.
+_STREAM_CLEANED_CTES = f"""
+cq AS (SELECT DISTINCT * FROM ({VALID_QUOTES_SQL}) v
+       WHERE date BETWEEN DATE '1970-01-01' AND DATE '2018-12-31'),
+cc AS ({CLEAN_COMPANIES_SQL})
+"""
+
+STREAM_CLEAN_QUOTES_SQL = f"WITH {_STREAM_CLEANED_CTES} SELECT * FROM cq"
+
+STREAM_LATEST_QUOTES_SQL = f"""
+WITH {_STREAM_CLEANED_CTES}
+SELECT ticker, open, close, adj_close, low, high, volume, date, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC, close DESC,
+         volume DESC, open DESC, adj_close DESC, low DESC, high DESC) AS rn FROM cq) t
+WHERE rn = 1
+"""
+
+STREAM_YEARLY_STATS_SQL = f"WITH {_STREAM_CLEANED_CTES}, {ROLLUP_CTES} {YEARLY_STATS_BODY}"
+
+STREAM_TREND_GROUPS_SQL = (
+    f"WITH {_STREAM_CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}")
+
 
 def _root(spark: SparkSession, base_dir: str, root: str | None) -> str:
     return root or job_dir(spark, base_dir)
