@@ -52,6 +52,7 @@ CASES = [
     (streams.stream_yearly_stats, streams.STREAM_YEARLY_STATS_SQL),
     (streams.stream_trend_groups, streams.STREAM_TREND_GROUPS_SQL),
     (deliveries.ingest_delivery_files, deliveries.PARSE_QUOTE_LINES_SQL),
+    (streams.stream_late_rows, streams.STREAM_LATE_ROWS_SQL),
     (deliveries.parse_quote_lines, deliveries.PARSE_QUOTE_LINES_SQL),
     (deliveries.reject_quote_lines, deliveries.REJECT_QUOTE_LINES_SQL),
     (deliveries.delivery_file_summary, deliveries.DELIVERY_FILE_SUMMARY_SQL),

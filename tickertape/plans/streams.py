@@ -50,6 +50,19 @@ WHERE rn = 1
 
 STREAM_YEARLY_STATS_SQL = f"WITH {_STREAM_CLEANED_CTES}, {ROLLUP_CTES} {YEARLY_STATS_BODY}"
 
+# Streamed rows that arrived after their month closed (month end plus 7 days).
+STREAM_LATE_ROWS_SQL = f"""
+WITH {_STREAM_CLEANED_CTES},
+t AS (SELECT ticker, date, received_at, close,
+             date_trunc('month', date)::DATE AS period_start,
+             CAST((date_trunc('month', date) + INTERVAL 1 MONTH)::DATE + 7 AS TIMESTAMP)
+                 AS period_closed_at
+      FROM cq)
+SELECT ticker, date, received_at, close, period_start, period_closed_at,
+       (epoch_us(received_at) - epoch_us(period_closed_at)) / 86400000000.0 AS days_late
+FROM t WHERE epoch_us(received_at) >= epoch_us(period_closed_at)
+"""
+
 STREAM_TREND_GROUPS_SQL = (
     f"WITH {_STREAM_CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}")
 
