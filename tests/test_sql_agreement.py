@@ -33,6 +33,7 @@ CASES = [
     (trends.trend_groups_observed_years, trends.TREND_GROUPS_OBSERVED_YEARS_SQL),
     (trends.trend_groups_run_ends, trends.TREND_GROUPS_RUN_ENDS_SQL),
     (trends.ticker_gap_years, trends.TICKER_GAP_YEARS_SQL),
+    (trends.trend_group_components, trends.TREND_GROUP_COMPONENTS_SQL),
     (quality.duplicate_quote_rows, quality.DUPLICATE_QUOTE_ROWS_SQL),
     (quality.restated_quotes, quality.RESTATED_QUOTES_SQL),
     (quality.price_range_violations, quality.PRICE_RANGE_VIOLATIONS_SQL),

@@ -79,6 +79,19 @@ FROM runs GROUP BY y, p HAVING count(*) >= 2
 
 TREND_GROUPS_SQL = f"WITH {CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}"
 
+# Names linked through shared trend groups: reachability over star edges.
+TREND_GROUP_COMPONENTS_SQL = f"""
+WITH RECURSIVE {CLEANED_CTES}, {CALENDAR_RUNS_CTES},
+g AS (SELECT list(name) AS members FROM runs GROUP BY y, p HAVING count(*) >= 2),
+m AS (SELECT list_min(members) AS hub, unnest(members) AS name FROM g),
+e AS (SELECT hub AS a, name AS b FROM m UNION SELECT name AS a, hub AS b FROM m),
+reach(a, b) AS (SELECT DISTINCT name, name FROM m
+                UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a),
+comp AS (SELECT a AS name, min(b) AS component FROM reach GROUP BY a)
+SELECT name, component, (count(*) OVER (PARTITION BY component))::BIGINT AS component_size
+FROM comp
+"""
+
 TREND_GROUPS_OBSERVED_YEARS_SQL = f"""
 WITH {CLEANED_CTES},
 r AS (SELECT ticker, year(date)::INTEGER AS year,
