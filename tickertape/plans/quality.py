@@ -102,19 +102,6 @@ SELECT {_Q} FROM (
 WHERE rn = 1
 """
 
-CLOSE_QUANTILE_COUNTS_SQL = f"""
-WITH {CLEANED_CTES}
-SELECT year(date)::INTEGER AS year, count(*)::BIGINT AS n_rows FROM cq GROUP BY 1
-"""
-
-DISTINCT_TICKERS_SQL = f"""
-WITH {CLEANED_CTES}
-SELECT year(date)::INTEGER AS year, count(*)::BIGINT AS n_rows,
-       count(DISTINCT ticker)::BIGINT AS approx_tickers FROM cq GROUP BY 1
-"""
-
-
-
 def duplicate_quote_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the raw feed that arrive more than once, and how often."""
     return ops.duplicate_rows(read_quotes(spark, base_dir))
