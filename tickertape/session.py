@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings that matter for every job in the package: UTC everywhere (the feed
 # timestamps are UTC), adaptive execution for runtime re-planning, skew-join
 # splitting for the one hot ticker, streaming state kept in RocksDB (off the
-# JVM heap, so large copy-check state does not strain executors), and no web UI.
+# JVM heap, so large copy-check state does not strain executors), checkpoint
+# files removed once nothing refers to them, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
