@@ -118,3 +118,16 @@ def test_late_row_of_an_old_year_moves_its_change(spark):
     c = companies(spark, [("L", "X", "L"), ("M", "X", "M")])
     assert len(trend_groups(quotes(spark, rows), c).collect()) == 1
     assert trend_groups(quotes(spark, restated), c).collect() == []
+
+
+def test_trend_forms_dispatch(spark):
+    from tickertape.operators.trends import find_trend_groups
+    p, c = series_prices(spark), names(spark)
+    assert find_trend_groups(p, c, "calendar").count() == 3
+    assert find_trend_groups(p, c, "observed").count() == 5
+    assert find_trend_groups(p, c, "run_ends").count() == 2
+    try:
+        find_trend_groups(p, c, "weekly")
+    except ValueError:
+        return
+    raise AssertionError("expected an unknown form to be refused")

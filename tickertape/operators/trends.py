@@ -266,3 +266,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("name", "component",
                                                   F.col("component_size").cast("bigint"))
+
+
+TREND_FORMS = ("calendar", "observed", "run_ends")
+
+
+def find_trend_groups(prices: DataFrame, companies: DataFrame, form: str = "calendar") -> DataFrame:
+    """Trend groups in one of three forms.
+
+    ``calendar``: three calendar-consecutive years since 2000, groups of two
+    or more (``trend_groups``). ``observed``: three successive observed years,
+    gaps allowed, all years, one name per ticker (``observed_year_groups``).
+    ``run_ends``: run-end years after 2000 with half-up text labels, every
+    group (``run_end_groups``).
+    """
+    if form == "calendar":
+        return trend_groups(prices, companies)
+    if form == "observed":
+        return observed_year_groups(prices, companies)
+    if form == "run_ends":
+        return run_end_groups(prices, companies)
+    raise ValueError(f"unknown trend form {form!r}; expected one of {TREND_FORMS}")
