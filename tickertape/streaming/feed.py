@@ -23,8 +23,12 @@ def quote_stream(spark: SparkSession, folder: str, file_glob: str = "quotes.parq
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table written by a streaming file sink, read as a stream of its new files."""
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A table written by a streaming file sink, read as a stream of its new files.
+
+    A backlog (a first run over a long history) is cut into micro-batches of
+    at most ``max_files_per_trigger`` files, so no batch grows with the history.
+    """
     reader = spark.readStream.schema(QUOTES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
