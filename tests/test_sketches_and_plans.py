@@ -100,4 +100,5 @@ def test_windows_only_over_partitioned_yearly_rows(spark):
     text = plan_text(trend_groups(q, c))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(ticker" in line for line in windows)
-    assert "SortAggregate" not in plan_text(yearly_stats(q, c))
+    text = plan_text(yearly_stats(q, c))
+    assert "partial_min_by" in text and "partial_max_by" in text

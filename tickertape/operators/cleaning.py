@@ -9,8 +9,8 @@ after the first three rules, so copies and out-of-range dates weigh in.
 The global statistics are one scalar subquery (a one-row aggregate that Spark
 runs as its own small job), so the filter stays a plain row predicate and no
 join with the statistics is needed. Dropping copies is one hash aggregate
-over all nine columns after one shuffle by (ticker, date), which the daily
-and yearly rollups downstream reuse.
+over all nine columns, combined map-side before its shuffle, whose keys
+spread evenly even when one ticker or one set of copies is hot.
 """
 
 from __future__ import annotations
@@ -85,11 +85,10 @@ def clean_quotes(quotes: DataFrame, z_limit: float = Z_LIMIT,
     valid = basic_valid_quotes(quotes.select(*QUOTE_COLUMNS))
     stats = close_stats(valid)
     kept = valid.where(within_z(F.col("close"), stats, z_limit))
-    # One shuffle by (ticker, date) serves the copy check (its keys include
-    # both) and leaves the result clustered for the per-day and per-year
-    # rollups that follow; a hot ticker still spreads over its many dates.
-    return (kept.where(in_date_range("date", start, end))
-            .repartition("ticker", "date").distinct())
+    # The copy check folds copies inside each map task before the shuffle,
+    # so even a set of copies holding a large share of the feed never lands
+    # whole in one task.
+    return kept.where(in_date_range("date", start, end)).distinct()
 
 
 def clean_quotes_audit(quotes: DataFrame, z_limit: float = Z_LIMIT,

@@ -69,9 +69,14 @@ def _period(granularity: str) -> Column:
 
 
 def _write_by_period(df: DataFrame, path: str, granularity: str, dynamic: bool = False) -> None:
-    """One folder per period; the rows of a period are brought together first."""
+    """One folder per period.
+
+    Rows are rebalanced by period before writing, so each task writes few
+    folders; adaptive execution splits a period that is too large for one
+    task (a hot year) instead of letting one task write it all.
+    """
     by_period = df.withColumn("period", _period(granularity))
-    writer = by_period.repartition("period").write.mode("overwrite")
+    writer = by_period.hint("rebalance", "period").write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("period").parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import pct_change, round_whole_even, round_whole_half_up
 from tickertape.operators.yearly import (
-    attach_names, company_names, daily_rollup, one_name_per_ticker, with_year, yearly_rollup,
+    attach_names, company_names, one_name_per_ticker, with_year, yearly_rollup,
 )
 
 UNKNOWN = "Unknown"
@@ -169,10 +169,11 @@ def observed_year_groups(prices: DataFrame, companies: DataFrame, min_size: int
     both the first and the last date of a year, the latest received row gives
     the close, the higher close on a tie.
     """
-    days = daily_rollup(prices)
-    rolled = (with_year(days).groupBy("ticker", "year").agg(
-        F.min_by("day_last", "date").alias("first_close"),
-        F.max_by("day_last", "date").alias("last_close")))
+    # On both ends the latest arrival of the day wins, then the higher close.
+    micros = F.unix_micros("received_at")
+    rolled = (with_year(prices).groupBy("ticker", "year").agg(
+        F.min_by("close", F.struct(F.col("date"), -micros, -F.col("close"))).alias("first_close"),
+        F.max_by("close", F.struct("date", "received_at", "close")).alias("last_close")))
     names = one_name_per_ticker(companies)
     changes = (rolled.join(names, "ticker", "left")
                .select("ticker", F.coalesce("company_name", F.lit(UNKNOWN)).alias("company_name"),

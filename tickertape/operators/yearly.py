@@ -25,55 +25,31 @@ def with_year(prices: DataFrame) -> DataFrame:
     return prices.withColumn("year", F.year("date"))
 
 
-def daily_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
-    """One row per key and trading day, reduced with hash aggregates only.
-
-    Rows that share a day are ordered by received_at, then close. First the
-    rows sharing (day, received_at) are folded to their least and greatest
-    close; received_at is then unique within the day, so ``min_by`` and
-    ``max_by`` on it pick the day's first close (earliest arrival, lower
-    close) and last close (latest arrival, higher close) exactly. Neither
-    level sorts rows; both run after one shuffle by (ticker, date), which
-    Spark drops when the input is already partitioned that way, as the
-    cleaned feed is.
-
-    Columns: keys, date, day_first, day_last, low, high, volume, n.
-    """
-    clustered = prices.repartition(*keys, "date")
-    by_arrival = clustered.groupBy(*keys, "date", "received_at").agg(
-        F.min("close").alias("c0"), F.max("close").alias("c1"),
-        F.min("low").alias("low"), F.max("high").alias("high"),
-        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n"))
-    return by_arrival.groupBy(*keys, "date").agg(
-        F.min_by("c0", "received_at").alias("day_first"),
-        F.max_by("c1", "received_at").alias("day_last"),
-        F.min("low").alias("low"), F.max("high").alias("high"),
-        F.sum("volume").alias("volume"), F.sum("n").alias("n"))
-
-
 def yearly_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """One row per key and calendar year with the unrounded statistics.
 
     Rows are ordered by date, then received_at, then close: the first row's
-    close opens the year and the last row's close ends it. Built on the
-    daily rollup, where dates are unique per key, so the year level is a
-    plain ``min_by``/``max_by`` on date; only one row per key, year and map
-    task crosses the shuffle.
+    close opens the year and the last row's close ends it, picked with
+    ``min_by``/``max_by`` over that order. The aggregate is computed
+    partially in every map task (rows of a hot ticker, or of any hot day,
+    are folded where they are read) and only one partial row per key, year
+    and task crosses the shuffle. Ordering by a struct makes Spark use its
+    sort-based aggregate for this step; it is exact on ties and spills.
 
     Columns: keys, year, first_date, last_date, first_close, last_close,
     min_price, max_price, mean_volume, n_rows.
     """
-    days = daily_rollup(prices, keys)
-    return (with_year(days)
+    order = F.struct("date", "received_at", "close")
+    return (with_year(prices)
             .groupBy(*keys, "year")
             .agg(F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"),
-                 F.min_by("day_first", "date").alias("first_close"),
-                 F.max_by("day_last", "date").alias("last_close"),
+                 F.min_by("close", order).alias("first_close"),
+                 F.max_by("close", order).alias("last_close"),
                  F.min("low").alias("min_price"),
                  F.max("high").alias("max_price"),
-                 (F.sum("volume") / F.sum("n")).alias("mean_volume"),
-                 F.sum("n").alias("n_rows")))
+                 (F.sum("volume") / F.count(F.lit(1))).alias("mean_volume"),
+                 F.count(F.lit(1)).alias("n_rows")))
 
 
 def company_names(companies: DataFrame) -> DataFrame:
