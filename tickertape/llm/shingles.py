@@ -1,7 +1,10 @@
-"""Hashed word shingles and MinHash signatures of texts, vectorised over the bytes of one text."""
+"""Hashed word shingles and MinHash bands of texts, vectorised over the bytes of one text."""
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 import numpy as np
 
 _PRIME = np.uint64(0x100000001B3)
@@ -25,19 +28,19 @@ def word_hashes(text: str) -> np.ndarray:
     starts = np.concatenate(([0], spaces + 1))
     lengths = np.diff(np.concatenate((starts, [len(raw) + 1])))
     place = np.arange(len(raw)) - np.repeat(starts, lengths)[: len(raw)]
-    terms = (raw.astype(np.uint64) + np.uint64(1)) * _POWERS[place & 255] * (
-        np.uint64(1) + (place >> 8).astype(np.uint64) * _MIX
-    )
+    terms = (raw.astype(np.uint64) + np.uint64(1)) * _POWERS[place & 255]
+    if lengths.max() > 256:
+        terms *= np.uint64(1) + (place >> 8).astype(np.uint64) * _MIX
     terms[spaces] = 0
     return _mixed(np.add.reduceat(terms, starts) + lengths.astype(np.uint64))
 
 
-def shingle_set(text: str, words: int = 5) -> np.ndarray:
+def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of `words` words.
 
     A text of fewer words counts as one shingle of all its words; a text without words has none.
     """
-    hashes = word_hashes(text)
+    hashes = word_hashes(text or "")
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
@@ -48,17 +51,33 @@ def shingle_set(text: str, words: int = 5) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def hash_seeds(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Odd multipliers and offsets of `count` hash functions."""
-    draws = np.random.default_rng(seed).integers(0, 2**63, (2, count), dtype=np.int64).astype(np.uint64)
-    return draws[0] | np.uint64(1), draws[1]
+def fingerprint(shingles: np.ndarray) -> bytes:
+    """A 128-bit digest that equal shingle sets share."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
 
+def bands_for(similarity: float, recall: float, max_hashes: int = 144) -> tuple[int, int]:
+    """Bands and rows that make a pair of this Jaccard similarity share a band with this probability.
+
+    The most rows whose hashes stay within `max_hashes`: more rows let fewer unlike pairs through.
+    """
+    for rows in range(max_hashes, 0, -1):
+        bands = max(1, math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows) or -1e-300)))
+        if bands * rows <= max_hashes:
+            return bands, rows
+    raise ValueError("no banding within max_hashes reaches the recall")
 
-def minhashes(shingles: np.ndarray, seeds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The smallest value that each hash function takes on the set."""
-    out = np.full(len(seeds[0]), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 8192):
-        part = shingles[start : start + 8192]
-        for k, (factor, offset) in enumerate(zip(*seeds, strict=True)):
-            out[k] = min(out[k], (part * factor + offset).min())
-    return out
+
+def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """The MinHash bands of a non-empty sorted set as signed 64-bit integers.
+
+    Hash function i ranks a shingle by its distance above the i-th of evenly spaced points on the
+    circle of 64-bit values, so that one search in the sorted set finds all minima.
+    """
+    count = bands * rows
+    points = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
+    least = shingles[np.searchsorted(shingles, points) % len(shingles)].reshape(rows, bands)
+    total = np.arange(bands, dtype=np.uint64)
+    for row in least:  # a band takes points far apart, which small sets answer with more values
+        total = _mixed(total * _PRIME + row)
+    return total.view(np.int64)
