@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.storage import stored
@@ -78,11 +78,16 @@ def search_block(block: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k
     return found[found.groupby("query_id").cumcount() < k]
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether a vector has components and none is null, NaN or infinite."""
+    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce((F.size(vector) > 0) & ~bad, F.lit(False))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """vec_id, vector and width of the rows whose embedding has only finite components."""
-    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~bad)
-            .select("vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width")))
+    return vectors.where(is_finite(F.col("embedding"))).select(
+        "vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
