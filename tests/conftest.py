@@ -19,10 +19,8 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="tickertape-tests-")
     session = get_session(master="local[4]", shuffle_partitions=4,
-                          conf={"spark.default.parallelism": "4"})
+                          conf={"spark.default.parallelism": "4", "spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 

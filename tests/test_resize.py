@@ -43,7 +43,7 @@ def test_prefix_with_hour_blocks_and_ties(spark):
             for i in range(40)]
     df = quotes(spark, rows).repartition(5)
     for k in (0, 1, 13, 39, 40):
-        got = take_prefix(df, F.date_trunc("hour", "received_at"), HALVE_ORDER, F.lit(k))
+        got = take_prefix(df, F.date_trunc("hour", "received_at"), HALVE_ORDER, k)
         want = sorted(rows, key=lambda r: (r[8], r[0], r[7], r[1], r[2]))[:k]
         assert rows_of(got) == rows_of(quotes(spark, want))
 

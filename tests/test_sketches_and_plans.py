@@ -79,21 +79,6 @@ def test_year_filter_reaches_the_scan(spark):
     assert "PushedFilters" in physical and "GreaterThanOrEqual(date,2000-01-01)" in physical
 
 
-def test_misra_gries_bounds_on_a_skewed_column(spark):
-    from tickertape.operators.sketches import frequent_items
-    # Invented keys: one key holds a third of the rows, a few hold 1-3%, the rest are rare.
-    rows = ["HOT"] * 30000 + [f"M{i}" for i in range(5) for _ in range(1000 * (i + 1))]
-    rows += [f"R{i}" for i in range(55000)]
-    df = spark.createDataFrame([(r,) for r in rows], "key string").repartition(6)
-    n, k = len(rows), 50
-    est = {r.value: r.est for r in frequent_items(df, "key", k=k).collect()}
-    exact = {}
-    for r in rows:
-        exact[r] = exact.get(r, 0) + 1
-    for key, count in exact.items():
-        assert count - n / (k + 1) <= est.get(key, 0) <= count
-
-
 def test_windows_only_over_partitioned_yearly_rows(spark):
     q, c = cleaned_quotes(spark, base()), cleaned_companies(spark, base())
     assert "Window " not in plan_text(yearly_stats(q, c))

@@ -43,6 +43,11 @@ def pct_change(first: Column | str, last: Column | str) -> Column:
     return F.try_divide(col(last) - col(first), col(first)) * F.lit(100.0)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of whole numbers as a decimal, which doesn't overflow where a bigint would."""
+    return F.sum(col(c).cast("decimal(38,0)"))
+
+
 def is_valid_number(c: Column | str) -> Column:
     """Not null and not NaN."""
     return col(c).isNotNull() & ~F.isnan(col(c))

@@ -41,6 +41,11 @@ def is_decimal_text(c: Column | str) -> Column:
     return F.coalesce(col(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
+def is_finite_decimal(c: Column | str) -> Column:
+    """A decimal number that a double can hold: '1e999' is out of range."""
+    return is_decimal_text(c) & F.coalesce(F.abs(col(c).try_cast("double")) < float("inf"), F.lit(False))
+
+
 def is_integer_text(c: Column | str) -> Column:
     return F.coalesce(col(c).rlike(INTEGER_PATTERN), F.lit(False))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import (
-    is_decimal_text, is_integer_text, is_missing, missing_to_null, parse_date_text,
+    is_finite_decimal, is_integer_text, is_missing, missing_to_null, parse_date_text,
 )
 
 # The header line of a delivery file.
@@ -22,11 +22,16 @@ HEADER = "ticker,open,close,adj_close,low,high,volume,date"
 FIELD_NAMES = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date"]
 NUMBER_FIELDS = ["open", "close", "adj_close", "low", "high"]
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: a quoted text that ends before a comma or the end
+# of the line, or anything up to the next comma. No part is tried twice, so
+# the time grows with the length of the line only.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 PARSED_COLUMNS = ["file_name", "line_no", *FIELD_NAMES]
+_TYPED = ("ticker string, open double, close double, adj_close double, low double, high double, "
+          "volume bigint, date date")
+PARSED_SCHEMA = f"file_name string, line_no bigint, {_TYPED}"
+CLASSIFIED_SCHEMA = f"file_name string, line_no bigint, line string, status string, reason string, {_TYPED}"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -41,13 +46,18 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The CSV fields of a line as an array of strings."""
-    return F.transform(F.split(line, _SPLIT, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
 def _fields(df: DataFrame) -> DataFrame:
+    """The lines with their text and fields, split once per line.
+
+    The fields come out of ``explode``, which the optimizer never repeats; a
+    plain column would be split again in every filter and field above it.
+    """
     text = strip_carriage_return(F.col("line"))
     return df.select("file_name", "line_no", "line", text.alias("_text")).select(
-        "*", split_fields(F.col("_text")).alias("_f"))
+        "*", F.explode(F.array(split_fields(F.col("_text")))).alias("_f"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     skipped = (F.col("_text") == F.lit(HEADER)) | (F.col("_text") == F.lit(""))
     bad_number = F.lit(False)
     for i in range(1, 6):
-        bad_number = bad_number | (~is_missing(f[i]) & ~is_decimal_text(f[i]))
+        bad_number = bad_number | (~is_missing(f[i]) & ~is_finite_decimal(f[i]))
     volume_ok = is_missing(f[6]) | (is_integer_text(f[6]) & f[6].try_cast("bigint").isNotNull())
     reason = (F.when(skipped, None)
               .when(n < 8, "fields")
@@ -109,8 +119,8 @@ def lenient_bars(lines: DataFrame) -> DataFrame:
     """
     df = _fields(lines)
     f = [F.get(F.col("_f"), i) for i in range(8)]
-    usable = ((F.size("_f") >= 8) & is_decimal_text(f[2]) & is_decimal_text(f[4])
-              & is_decimal_text(f[5]) & is_integer_text(f[6])
+    usable = ((F.size("_f") >= 8) & is_finite_decimal(f[2]) & is_finite_decimal(f[4])
+              & is_finite_decimal(f[5]) & is_integer_text(f[6])
               & f[6].try_cast("bigint").isNotNull() & parse_date_text(f[7]).isNotNull())
     return df.where(usable).select(
         "file_name", "line_no", f[0].alias("ticker"), f[2].try_cast("double").alias("close"),

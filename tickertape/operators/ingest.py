@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.operators.deliveries import PARSED_COLUMNS, classify_lines
-from tickertape.operators.latest import _delete
-from tickertape.session import path_exists, work_dir
+from tickertape.operators.deliveries import CLASSIFIED_SCHEMA, PARSED_COLUMNS, PARSED_SCHEMA, classify_lines
+from tickertape.session import work_dir
+from tickertape.sources.sinks import delete_folder, read_stored
 
 
 def loaded_table(target: str) -> str:
@@ -36,10 +36,8 @@ def load_log(target: str) -> str:
 def pending_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """File names of ``lines`` that the load log does not hold yet."""
     files = lines.select("file_name").distinct()
-    if path_exists(spark, load_log(target)):
-        done = spark.read.parquet(load_log(target)).select("file_name")
-        files = files.join(done, "file_name", "left_anti")
-    return files
+    done = read_stored(spark, load_log(target), "file_name string, loaded_at timestamp")
+    return files.join(done, "file_name", "left_anti")
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
@@ -48,7 +46,7 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, target: str) -> Dat
     batch = lines.join(pending, "file_name", "left_semi")
     staging = work_dir(spark, "staging", f"ingest-{uuid.uuid4().hex[:12]}")
     classify_lines(batch).write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(CLASSIFIED_SCHEMA).parquet(staging)
     if not staged.isEmpty():
         accepted = staged.where(F.col("status") == "accepted").select(*PARSED_COLUMNS)
         rejected = (staged.where(F.col("status") == "rejected")
@@ -58,21 +56,15 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, target: str) -> Dat
              .partitionBy("file_name").parquet(path))
         files = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
         files.write.mode("append").parquet(load_log(target))
-    _delete(spark, staging)
+    delete_folder(spark, staging)
     return read_loaded(spark, target)
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    if not path_exists(spark, loaded_table(target)):
-        return spark.createDataFrame([], _parsed_schema())
-    return spark.read.parquet(loaded_table(target)).select(*PARSED_COLUMNS)
+    return read_stored(spark, loaded_table(target), PARSED_SCHEMA).select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(quarantine_table(target)).select("file_name", "line_no", "line",
-                                                               "reason")
-
-
-def _parsed_schema() -> str:
-    return ("file_name string, line_no bigint, ticker string, open double, close double, "
-            "adj_close double, low double, high double, volume bigint, date date")
+    columns = ["file_name", "line_no", "line", "reason"]
+    return read_stored(spark, quarantine_table(target),
+                       "file_name string, line_no bigint, line string, reason string").select(*columns)

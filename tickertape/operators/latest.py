@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertape.session import path_exists, work_dir
+from tickertape.session import work_dir
+from tickertape.sources.sinks import delete_folder, read_stored
 from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
 LATEST_ORDER = ["received_at", "close", "volume", "open", "adj_close", "low", "high"]
 
+_SCHEMA = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("period", T.DateType())])
+
 
 def latest_per_day(rows: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest received, by the order above."""
@@ -28,37 +32,29 @@ def latest_per_day(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"r.{c}").alias(c) for c in QUOTE_COLUMNS])
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
                  granularity: str = "year") -> DataFrame:
     """Upsert ``updates`` into the keyed table at ``table_path``; return the table.
 
-    The table is partitioned by the ``granularity`` ('year' or 'month') of
-    ``date``. Only the periods that the updates touch are read, merged and
-    rewritten (dynamic partition overwrite); other periods are left as they
-    are. Month folders suit a stream of small batches (a batch of recent bars
-    and a few late ones rewrites a few months); year folders suit large batch
-    loads. The merged years are first
-    written to a staging folder of this run, since a table cannot be read
-    and overwritten by one job; the staging folder is removed afterwards.
+    The table is partitioned by ``period``, the ``granularity`` ('year' or
+    'month') of ``date``. The periods that the updates touch are found first
+    (a few values), so the stored table is read, merged and rewritten in
+    those partitions only. Month folders suit a stream of small batches (a
+    batch of recent bars and a few late ones rewrites a few months); year
+    folders suit large batch loads. The merged periods are first written to a
+    staging folder of this run, since a table cannot be read and overwritten
+    by one job; the staging folder is removed afterwards.
     """
-    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS))
-    if not path_exists(spark, table_path):
-        _write_by_period(fresh, table_path, granularity)
-    else:
-        stored = read_latest(spark, table_path)
-        touched = fresh.select(_period(granularity).alias("period")).distinct()
-        current = stored.join(touched, _period(granularity) == touched.period, "left_semi")
-        merged = latest_per_day(current.unionByName(fresh))
-        staging = work_dir(spark, "staging", f"merge-{uuid.uuid4().hex[:12]}")
-        _write_by_period(merged, staging, granularity)
-        _write_by_period(read_latest(spark, staging), table_path, granularity, dynamic=True)
-        _delete(spark, staging)
+    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS)).withColumn("period", _period(granularity))
+    fresh.persist(StorageLevel.DISK_ONLY)
+    touched = [row.period for row in fresh.select("period").distinct().collect()]
+    current = read_stored(spark, table_path, _SCHEMA).where(F.col("period").isin(touched))
+    merged = latest_per_day(current.select(*QUOTE_COLUMNS).unionByName(fresh.select(*QUOTE_COLUMNS)))
+    staging = work_dir(spark, "staging", f"merge-{uuid.uuid4().hex[:12]}")
+    _write_by_period(merged, staging, granularity)
+    _write_by_period(read_latest(spark, staging), table_path, granularity)
+    delete_folder(spark, staging)
+    fresh.unpersist()
     return read_latest(spark, table_path)
 
 
@@ -68,21 +64,18 @@ def _period(granularity: str) -> Column:
     return F.trunc("date", granularity)
 
 
-def _write_by_period(df: DataFrame, path: str, granularity: str, dynamic: bool = False) -> None:
-    """One folder per period.
+def _write_by_period(df: DataFrame, path: str, granularity: str) -> None:
+    """Replace the folders of the periods in ``df``, one folder per period.
 
     Rows are rebalanced by period before writing, so each task writes few
     folders; adaptive execution splits a period that is too large for one
     task (a hot year) instead of letting one task write it all.
     """
     by_period = df.withColumn("period", _period(granularity))
-    writer = by_period.hint("rebalance", "period").write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("period").parquet(path)
+    (by_period.hint("rebalance", "period").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored current-bar table, columns in their usual order and types."""
-    schema = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("period", T.DateType())])
-    return spark.read.schema(schema).parquet(table_path).select(*QUOTE_COLUMNS)
+    return read_stored(spark, table_path, _SCHEMA).select(*QUOTE_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import is_valid_number
-from tickertape.operators.sketches import heavy_hitters
+from tickertape.operators.skew import join_lookup
 from tickertape.sources.tables import COMPANY_COLUMNS, QUOTE_COLUMNS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -127,27 +127,30 @@ def lateness_by_year(clean_quotes: DataFrame) -> DataFrame:
 def per_ticker_outliers(clean_quotes: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Rows at least ``z_limit`` population deviations from their ticker's mean close.
 
-    The per-ticker moments are a small aggregate joined back on ticker; a
-    window over each ticker would put the hot ticker in a single task.
+    The per-ticker moments are a small aggregate joined back on ticker in a
+    way that no ticker's rows have to meet in one task.
     """
     moments = clean_quotes.groupBy("ticker").agg(F.avg("close").alias("m"),
                                                  F.stddev_pop("close").alias("sd"))
     moments = moments.where(F.col("sd") > 0)
-    joined = clean_quotes.select("ticker", "date", "received_at", "close").join(moments, "ticker")
+    joined = clean_quotes.select("ticker", "date", "received_at", "close")
+    joined = join_lookup(joined, moments, ["ticker"])
     z = (F.col("close") - F.col("m")) / F.col("sd")
     return (joined.select("ticker", "date", "received_at", "close", z.alias("z"))
             .where(F.abs(F.col("z")) >= F.lit(z_limit)))
 
 
-def heavy_tickers(quotes: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_tickers(quotes: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Tickers holding about ``share`` of all rows or more, in one bounded-memory pass.
 
-    Each task keeps at most ``k`` counters (a Misra-Gries summary), so memory
-    does not grow with the number of tickers; the estimate of a ticker's rows
-    is low by at most N / (k + 1).
+    Spark's frequent-items sketch tracks ``tracked`` values per task, however
+    many tickers there are. At most 1 / ``share`` tickers can be reported, so
+    asking for twice as many loses none.
     """
-    hitters = heavy_hitters(quotes, "ticker", share=share, k=k)
-    return hitters.select(F.col("value").alias("ticker"), F.col("est").cast("bigint").alias("est_rows"))
+    found = quotes.agg(F.count(F.lit(1)).alias("n"),
+                       F.call_function("approx_top_k", F.col("ticker"), F.lit(int(2 / share)), F.lit(tracked)).alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * F.lit(share))
+            .select(F.col("t.item").alias("ticker"), F.col("t.count").alias("est_rows")))
 
 
 def heavy_tickers_exact(quotes: DataFrame, share: float = 0.01) -> DataFrame:

@@ -4,10 +4,10 @@ A prefix by position needs a global order, but numbering rows with an
 unpartitioned window would pull every row into one task, and sorting the
 whole table is more work than needed. Instead rows are cut into ordered
 blocks whose key is monotone in the order (a delivery file, an hour of
-arrival). Block sizes are counted, their running offsets computed over the
-small block table, and only the one block that straddles the cut is put in
-order: a range-partitioned distributed sort, whose rows are numbered from
-per-partition counts, so even a very large block never lands in one task.
+arrival). Block sizes are counted, the block that holds the cut is found, and
+only that block is put in order. Both steps use a range-partitioned
+distributed sort and one total per sorted partition, so neither the table of
+blocks nor a very large block lands in one task.
 """
 
 from __future__ import annotations
@@ -20,59 +20,55 @@ from tickertape.sources.tables import PRICE_COLUMNS, QUOTE_COLUMNS
 _MASK53 = (1 << 53) - 1
 
 
-def take_prefix(df: DataFrame, block: Column, order: list[str | Column],
-                n_keep: Column) -> DataFrame:
+def take_prefix(df: DataFrame, block: Column, order: list[str | Column], n_keep: int) -> DataFrame:
     """The first ``n_keep`` rows of ``df`` in ``order``.
 
     ``block`` must be non-decreasing along ``order``: every row of a smaller
-    block comes before every row of a greater one.
+    block comes before every row of a greater one. A plain filter keeps the
+    blocks before the one that holds the cut, and only that block is sorted.
     """
-    keyed = df.withColumn("_block", block)
-    per_block = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    plan = per_block.select("_block", "_c",
-                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))
-    plan = plan.select("_block", "_c",
-                       F.greatest(F.least(n_keep - F.col("_before"), F.col("_c")), F.lit(0))
-                       .alias("_keep")).where(F.col("_keep") > 0)
-    joined = keyed.join(plan, "_block")
-    whole = joined.where(F.col("_keep") == F.col("_c"))
-    cut = joined.where(F.col("_keep") < F.col("_c"))
-    numbered = number_in_order(cut, order)
-    kept = whole.unionByName(numbered.where(F.col("_rn") <= F.col("_keep")).drop("_rn"))
-    return kept.drop("_block", "_c", "_keep")
-
-
-def number_in_order(df: DataFrame, order: list[str | Column]) -> DataFrame:
-    """Add ``_rn``, the 1-based position of each row in ``order`` (a total order).
-
-    The rows are sorted with a range-partitioned sort; within a sorted
-    partition, ``monotonically_increasing_id`` carries the partition number
-    in its upper bits and the row's place in the partition in its lower 33
-    bits. The sorted rows are checkpointed so that the numbering and the
-    per-partition counts see the same partitions, then each row's position is
-    its partition's offset plus its place.
+    sizes = df.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("n"))
+    part, left = _cut(sizes, ["block"], "n", n_keep)
+    if left == 0:
+        return df.limit(0)
+    along = Window.partitionBy("_part").orderBy("block")
+    at = (part.withColumn("_upto", F.sum("n").over(along)).where(F.col("_upto") >= left)
+          .orderBy("block").first())
+    if at is None:
+        return df
+    cut, left = F.lit(at.block), left - (at._upto - at.n)
+    rows, left = _cut(df.where(block == cut), order, None, left)
+    last = rows.where((F.col("_before")) | (F.col("_place") < left)).select(*df.columns)
+    return df.where(block < cut).unionByName(last)
+
+
+def _cut(df: DataFrame, order: list[str | Column], weight: str | None, wanted: int) -> tuple[DataFrame, int]:
+    """Sort ``df`` over all tasks and find the sorted partition in which a running total ends.
+
+    The total adds up ``weight``, or counts rows, until it reaches ``wanted``.
+    Returns that partition's rows and how much of it is still needed. When
+    counting rows, the partitions before it come along, marked ``_before``.
+    The sorted rows are checkpointed, so all that read them see the same
+    partitions; only one total per partition reaches the driver.
     """
+    # The id holds the partition's number above 33 bits that hold the row's place in it.
     placed = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     placed = placed.select("*", F.shiftrightunsigned("_id", 33).alias("_part"),
                            F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = placed.join(offsets, "_part")
-    return numbered.withColumn("_rn", F.col("_offset") + F.col("_place") + 1).drop(
-        "_id", "_part", "_place", "_offset")
-
-
-def half_count(df: DataFrame) -> Column:
-    """floor(n / 2) for the row count n of ``df``, as a scalar subquery."""
-    return F.floor(df.agg(F.count(F.lit(1)).alias("n")).scalar() / 2)
+    totals = placed.groupBy("_part").agg(F.sum(weight or F.lit(1)).alias("total")).collect()
+    part = -1
+    for part, total in sorted(totals):
+        if wanted <= total:
+            break
+        wanted -= total
+    kept = F.col("_part") == part if weight else F.col("_part") <= part
+    return placed.where(kept).withColumn("_before", F.col("_part") < part), wanted
 
 
 def halve_lines(lines: DataFrame) -> DataFrame:
     """The first half of the data lines (all but line 1 of each file) in file order."""
     data = lines.where(F.col("line_no") != 1).select("file_name", "line_no", "line")
-    return take_prefix(data, F.col("file_name"), ["file_name", "line_no"], half_count(data))
+    return take_prefix(data, F.col("file_name"), ["file_name", "line_no"], data.count() // 2)
 
 
 HALVE_ORDER = ["received_at", "ticker", "date", "open", "close", "adj_close", "low", "high", "volume"]
@@ -81,7 +77,7 @@ HALVE_ORDER = ["received_at", "ticker", "date", "open", "close", "adj_close", "l
 def halve_quotes(clean_quotes: DataFrame) -> DataFrame:
     """The first half of cleaned rows in arrival order, ties broken by every column."""
     rows = clean_quotes.select(*QUOTE_COLUMNS)
-    return take_prefix(rows, F.date_trunc("hour", "received_at"), HALVE_ORDER, half_count(rows))
+    return take_prefix(rows, F.date_trunc("hour", "received_at"), HALVE_ORDER, rows.count() // 2)
 
 
 def unit_noise(seed: int, row: list[str], copy: Column, column_no: int) -> Column:

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import pct_change, round_whole_even, round_whole_half_up
 from tickertape.operators.yearly import (
-    attach_names, company_names, one_name_per_ticker, with_year, yearly_rollup,
+    UNKNOWN, attach_names, company_names, one_name_per_ticker, with_year, yearly_rollup,
 )
 
-UNKNOWN = "Unknown"
-
-
 def since(prices: DataFrame, first_date: str) -> DataFrame:
     """Rows dated on or after ``first_date``; compared on the date column so
     the predicate reaches the scan."""
@@ -246,24 +243,26 @@ def component_edges(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Least-label propagation until no label changes.
 
     Each round every node takes the least label among itself and its
-    neighbours; the number of rounds is bounded by the graph's diameter.
-    Labels are checkpointed every round to keep the plan short.
+    neighbours, and then that label's own label, so labels travel ever
+    longer steps along a chain. Labels are checkpointed every round to keep
+    the plan short.
     """
     labels = nodes.select("name", F.col("name").alias("component")).checkpoint()
-    for _ in range(max_iterations):
+    settled = False
+    while not settled:
         offered = (edges.join(labels, edges.src == labels.name)
                    .select(F.col("dst").alias("name"), "component"))
-        updated = (labels.unionByName(offered).groupBy("name")
-                   .agg(F.min("component").alias("component"))).checkpoint()
+        nearer = (labels.unionByName(offered).groupBy("name")
+                  .agg(F.min("component").alias("near")))
+        updated = (nearer.join(labels.toDF("near", "component"), "near")
+                   .select("name", "component")).checkpoint()
         settled = (updated.alias("u").join(labels.alias("l"), "name")
                    .where(F.col("u.component") != F.col("l.component")).isEmpty())
         labels = updated
-        if settled:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("name", "component",
                                                   F.col("component_size").cast("bigint"))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.functions.numeric import pct_change, round_to
+from tickertape.functions.numeric import exact_sum, pct_change, round_to
+from tickertape.operators.skew import join_lookup
 
 
 def with_year(prices: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def yearly_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Dat
                  F.max_by("close", order).alias("last_close"),
                  F.min("low").alias("min_price"),
                  F.max("high").alias("max_price"),
-                 (F.sum("volume") / F.count(F.lit(1))).alias("mean_volume"),
+                 (exact_sum("volume").cast("double") / F.count(F.lit(1))).alias("mean_volume"),
                  F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -67,6 +68,7 @@ def one_name_per_ticker(companies: DataFrame) -> DataFrame:
     return companies.groupBy("ticker").agg(F.min("name").alias("company_name"))
 
 
+UNKNOWN = "Unknown"
 YEARLY_COLUMNS = ["ticker", "company_name", "year", "pct_change", "min_price",
                   "max_price", "avg_volume"]
 
@@ -88,10 +90,16 @@ def yearly_stats(prices: DataFrame, companies: DataFrame, rounding: str = "half_
     ``prices`` and ``companies`` are cleaned tables. ``rounding`` is
     ``half_even`` (Python's rule on the binary value) or ``half_up``
     (decimal rounding of the shortest text). ``join`` is ``left`` (no company
-    gives a null name) or ``inner``.
+    gives a null name), ``inner``, or ``lookup`` (one name per ticker, the
+    least, and 'Unknown' for a ticker without one).
     """
     rolled = yearly_rollup(prices)
-    return finish_yearly(attach_names(rolled, companies, how=join), rounding)
+    if join == "lookup":
+        named = rolled.join(one_name_per_ticker(companies), "ticker", "left").fillna(
+            UNKNOWN, subset=["company_name"])
+    else:
+        named = attach_names(rolled, companies, how=join)
+    return finish_yearly(named, rounding)
 
 
 def yearly_stats_both_roundings(prices: DataFrame, companies: DataFrame) -> DataFrame:
@@ -125,14 +133,13 @@ def yearly_endpoints(prices: DataFrame) -> DataFrame:
 def year_to_date_change(prices: DataFrame) -> DataFrame:
     """Every row's close against the first close of its ticker's year.
 
-    The year openers are a small aggregate joined back on (ticker, year);
-    a key of the hot ticker holds one year of its rows, and adaptive
-    execution splits a skewed join partition if one appears.
+    The year openers are a small aggregate joined back on (ticker, year) in
+    a way that no ticker's rows have to meet in one task.
     """
     openers = yearly_rollup(prices).select("ticker", "year",
                                            F.col("first_close").alias("year_first_close"))
     rows = with_year(prices).select("ticker", "year", "date", "received_at", "close")
-    joined = rows.join(openers, on=["ticker", "year"], how="inner")
+    joined = join_lookup(rows, openers, ["ticker", "year"])
     return joined.select(
         "ticker", "date", "received_at", "close", "year_first_close",
         (F.try_divide(F.col("close") - F.col("year_first_close"), F.col("year_first_close"))

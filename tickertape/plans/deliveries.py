@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators import deliveries as ops
@@ -10,7 +10,7 @@ from tickertape.operators.ingest import ingest_deliveries
 from tickertape.operators.latest import latest_per_day
 from tickertape.operators.resize import halve_lines
 from tickertape.operators.yearly import one_name_per_ticker
-from tickertape.functions.numeric import pct_change, round_half_even
+from tickertape.functions.numeric import exact_sum, pct_change, round_half_even
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
@@ -172,27 +172,18 @@ def yearly_stats_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly statistics read straight from delivery lines, skipping unparsable ones.
 
     On a group's first and last date the line with the greatest
-    (file_name, line_no) gives the close. Files are numbered in name order
-    (a small table of one row per delivery file), so lines reduce with hash
-    aggregates only: per ticker, day and file (the greatest line_no), then
-    per ticker and day (the greatest file number), then per ticker and year.
+    (file_name, line_no) gives the close. Lines are folded per ticker and day
+    where they are read, then per ticker and year.
     """
     bars = ops.lenient_bars(read_quote_lines(spark, base_dir))
-    files = bars.select("file_name").distinct()
-    numbered = files.select("file_name", F.dense_rank().over(Window.orderBy("file_name"))
-                            .alias("file_no"))
-    per_file = bars.join(numbered, "file_name").groupBy("ticker", "date", "file_no").agg(
-        F.max_by("close", "line_no").alias("close"),
+    days = bars.groupBy("ticker", "date").agg(
+        F.max_by("close", F.struct("file_name", "line_no")).alias("close"),
         F.min("low").alias("low"), F.max("high").alias("high"),
-        F.sum("volume").alias("vol"), F.count(F.lit(1)).alias("n"))
-    days = per_file.groupBy("ticker", "date").agg(
-        F.max_by("close", "file_no").alias("close"),
-        F.min("low").alias("low"), F.max("high").alias("high"),
-        F.sum("vol").alias("vol"), F.sum("n").alias("n"))
+        exact_sum("volume").alias("vol"), F.count(F.lit(1)).alias("n"))
     years = days.groupBy("ticker", F.year("date").alias("year")).agg(
         F.min_by("close", "date").alias("first_close"), F.max_by("close", "date").alias("last_close"),
         F.min("low").alias("min_price"), F.max("high").alias("max_price"),
-        (F.sum("vol") / F.sum("n")).alias("mean_volume"))
+        (exact_sum("vol").cast("double") / F.sum("n")).alias("mean_volume"))
     names = one_name_per_ticker(cleaned_companies(spark, base_dir))
     named = years.join(names, "ticker", "left")
     result = named.select(

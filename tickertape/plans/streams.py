@@ -1,7 +1,7 @@
 """Streaming jobs over the price feed, each resumable from its checkpoint.
 
-``base_dir`` is the folder the feed's Parquet files land in (files named
-``quotes*.parquet``); every run processes what has arrived since the last
+``base_dir`` is the folder the feed's Parquet files land in (files, or folders
+of part files, named ``quotes*.parquet``); every run processes what has arrived since the last
 run and stops. Outputs and checkpoints live under ``root``, by default the
 session's shared working folder.
 """
@@ -19,17 +19,26 @@ from tickertape.operators.yearly import attach_names, finish_yearly
 from tickertape.plans.cleaning import CLEAN_COMPANIES_SQL, VALID_QUOTES_SQL
 from tickertape.plans.trends import CALENDAR_RUNS_CTES, GROUPS_OF_RUNS_SELECT
 from tickertape.plans.yearly import ROLLUP_CTES, YEARLY_STATS_BODY
-from tickertape.session import job_dir, path_exists
-from tickertape.sources.sinks import materialize
-from tickertape.sources.tables import QUOTES_SCHEMA, read_companies
+from tickertape.session import job_dir
+from tickertape.sources.sinks import materialize, read_stored
+from tickertape.sources.tables import QUOTE_COLUMNS, read_companies
 from tickertape.streaming.feed import (
-    clean_stream, finish_state, quote_stream, run_until_caught_up, table_stream, upsert_by_key,
+    CLEAN_SCHEMA, append_new_rows, clean_stream, finish_state, quote_stream, run_until_caught_up, table_stream, upsert_by_key,
     yearly_state,
 )
 
 MICROS_PER_DAY = 86_400_000_000
 FEED_GLOB = "quotes*.parquet"
 
+# Columns of the stored results and states.
+STATS_SCHEMA = ("ticker string, company_name string, year int, pct_change double, min_price double, "
+                "max_price double, avg_volume double")
+YEARLY_STATE_SCHEMA = ("ticker string, year int, first_close double, last_close double, "
+                       "min_price double, max_price double, mean_volume double")
+GROUPS_SCHEMA = "year1 int, year2 int, year3 int, pct_change bigint, companies array<string>"
+LATE_SCHEMA = ("ticker string, date date, received_at timestamp, close double, period_start date, "
+               "period_closed_at timestamp, days_late double")
+
 # The rows the streaming cleaner keeps (every rule but the global outlier rule),
 # and the cleaned companies, as named expressions ``cq`` and ``cc``.
 _STREAM_CLEANED_CTES = f"""
@@ -79,10 +88,14 @@ def stream_clean_quotes(spark: SparkSession, base_dir: str, root: str | None = N
                         file_glob: str = FEED_GLOB) -> DataFrame:
     """Stream the feed through the cleaner into the cleaned table; return the table."""
     root = _root(spark, base_dir, root)
-    writer = (clean_stream(quote_stream(spark, base_dir, file_glob)).writeStream
-              .format("parquet").option("path", _clean_table(root)).outputMode("append"))
-    run_until_caught_up(writer, f"{root}/stream_clean_quotes/checkpoint")
-    return spark.read.parquet(_clean_table(root))
+    table = _clean_table(root)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(batch.sparkSession, batch, table)
+
+    rows = clean_stream(quote_stream(spark, base_dir, file_glob))
+    run_until_caught_up(rows.writeStream.foreachBatch(append), f"{root}/stream_clean_quotes/checkpoint")
+    return read_stored(spark, table, CLEAN_SCHEMA).select(*QUOTE_COLUMNS)
 
 
 def _companies(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
@@ -122,8 +135,8 @@ def stream_yearly_stats(spark: SparkSession, base_dir: str, root: str | None = N
     state = yearly_state(table_stream(spark, _clean_table(root)))
     run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(update),
                         f"{out}/checkpoint")
-    return spark.read.parquet(table).select("ticker", "company_name", "year", "pct_change",
-                                            "min_price", "max_price", "avg_volume")
+    return read_stored(spark, table, STATS_SCHEMA).select(
+        "ticker", "company_name", "year", "pct_change", "min_price", "max_price", "avg_volume")
 
 
 def stream_trend_groups(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -144,7 +157,7 @@ def stream_trend_groups(spark: SparkSession, base_dir: str, root: str | None = N
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         upsert_by_key(session, finish_state(batch), yearly_table, ["ticker", "year"])
-        yearly = session.read.parquet(yearly_table)
+        yearly = read_stored(session, yearly_table, YEARLY_STATE_SCHEMA)
         changes = yearly.select("ticker", "year",
                                 pct_change("first_close", "last_close").alias("change"))
         groups = group_calendar_runs(calendar_runs_of_changes(changes, companies))
@@ -154,10 +167,7 @@ def stream_trend_groups(spark: SparkSession, base_dir: str, root: str | None = N
         F.col("date") >= F.lit("2000-01-01").cast("date"))
     run_until_caught_up(yearly_state(since_2000).writeStream.outputMode("update")
                         .foreachBatch(update), f"{out}/checkpoint")
-    if not path_exists(spark, groups_table):
-        return spark.createDataFrame([], "year1 int, year2 int, year3 int, pct_change bigint, "
-                                         "companies array<string>")
-    return spark.read.parquet(groups_table)
+    return read_stored(spark, groups_table, GROUPS_SCHEMA)
 
 
 def _period_close(grace_days: int) -> tuple[Column, Column]:
@@ -224,6 +234,4 @@ def stream_late_rows(spark: SparkSession, base_dir: str, root: str | None = None
     run_until_caught_up(clean.writeStream.foreachBatch(route), f"{out}/checkpoint")
     run_until_caught_up(live_monthly_state(clean, grace_days).writeStream.outputMode("update")
                         .foreachBatch(update_live), f"{out}/live_checkpoint")
-    if not path_exists(spark, f"{out}/corrections"):
-        return late_rows(spark.createDataFrame([], QUOTES_SCHEMA), grace_days)
-    return spark.read.parquet(f"{out}/corrections").drop("batch_id")
+    return read_stored(spark, f"{out}/corrections", f"{LATE_SCHEMA}, batch_id bigint").drop("batch_id")

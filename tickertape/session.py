@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,24 +45,20 @@ def get_session(app_name: str = "tickertape", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at shared storage and is used as is. Only
-    when it is unset (a laptop or a test) is a private folder created and
-    registered, so lineage cuts and job outputs still have a home.
+    Outputs, checkpoints and staging folders must be on storage that every
+    machine sees, so there is no fallback to a local temporary folder.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tickertape-")
-        sc.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share, "
+                           f"or {OUTPUT_ROOT_KEY} to one for job outputs")
     return root.rstrip("/")
 
 
 # Version of the layout of stored outputs; a change of table layout takes a
 # new version so that outputs written by an older layout are never merged
 # with new ones.
-LAYOUT_VERSION = "v4"
+LAYOUT_VERSION = "v5"
 
 
 # Session setting that moves every job output under another folder, for

@@ -15,16 +15,15 @@ from tickertape.functions.text import MISSING_TOKENS
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
+             header: bool = True, infer_types: bool = False) -> DataFrame:
     """Read CSV with a header; a doubled quote inside a quoted field is one quote.
 
-    With a schema the types are declared; without one every column is text,
-    so no inference pass runs over the data.
+    With a schema the types are declared. Without one every column is text,
+    unless ``infer_types`` lets Spark read the data once more to find them.
     """
     reader = (spark.read.option("header", header).option("quote", '"').option("escape", '"')
               .option("mode", "PERMISSIVE"))
-    if schema is not None:
-        reader = reader.schema(schema)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer_types)
     return reader.csv(path)
 
 

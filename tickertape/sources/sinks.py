@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickertape.session import path_exists
 
 
 def _norm(path: str) -> str:
@@ -44,6 +47,24 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with its declared schema; no rows if nothing was written yet.
+
+    A job that stopped during its first write may leave a folder without a
+    single file, from which no schema could be inferred.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made, such as its staging folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_csv_report(df: DataFrame, path: str, header: bool = True, sep: str = ",",
                      order_by: list[str] | None = None) -> None:
     """One CSV file with a header; quotes doubled inside quoted fields."""

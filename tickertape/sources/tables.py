@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickertape.session import path_exists
+from tickertape.sources.csv import read_raw_csv
+
 QUOTES_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("open", T.DoubleType()),
@@ -55,8 +58,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables, typed when known."""
+    """Read one table of a folder, typed when known.
+
+    The table is ``name.parquet``. Where the folder has none but a
+    ``name.csv`` with a header, that is read with the same types.
+    """
     reader = spark.read
+    csv_path = f"{base_dir.rstrip('/')}/{name}.csv"
+    if name in _SCHEMAS and not path_exists(spark, table_path(base_dir, name)) and path_exists(spark, csv_path):
+        return read_raw_csv(spark, csv_path, _SCHEMAS[name])
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))

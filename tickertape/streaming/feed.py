@@ -4,49 +4,69 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickertape.functions.numeric import exact_sum
 from tickertape.operators.cleaning import complete_row, in_date_range, positive
-from tickertape.operators.latest import _delete
-from tickertape.session import path_exists, work_dir
+from tickertape.session import work_dir
+from tickertape.sources.sinks import delete_folder, read_stored
 from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
+# The cleaned table has one folder per year of arrival.
+CLEAN_SCHEMA = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("received_year", T.IntegerType())])
 
-def quote_stream(spark: SparkSession, folder: str, file_glob: str = "quotes.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The price feed as a stream of Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(QUOTES_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
 
+def quote_stream(spark: SparkSession, base_dir: str, pattern: str = "quotes*.parquet",
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """The price feed as a stream of the Parquet files that match ``pattern`` in ``base_dir``.
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """A table written by a streaming file sink, read as a stream of its new files.
-
-    A backlog (a first run over a long history) is cut into micro-batches of
-    at most ``max_files_per_trigger`` files, so no batch grows with the history.
+    A match may be a file or a folder of part files. A backlog is cut into
+    micro-batches of at most ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(QUOTES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return (spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{base_dir.rstrip('/')}/{pattern}"))
+
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The cleaned table as a stream of its new files, in bounded micro-batches."""
+    return (spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(path).select(*QUOTE_COLUMNS))
 
-def clean_stream(stream: DataFrame, watermark_delay: str = "1 day") -> DataFrame:
-    """Every cleaning rule that needs no global statistics, applied to a stream.
+
+def clean_stream(stream: DataFrame) -> DataFrame:
+    """Every cleaning rule that needs neither global statistics nor other rows.
 
     Rows with a null or NaN, a non-positive close or volume, or a date
-    outside 1970-2018 are dropped, and so is a row equal in all nine columns
-    to one already kept. The copy check keeps state per distinct row; since
-    copies share their received_at, a watermark on received_at lets the state
-    of old rows expire once the feed has moved ``watermark_delay`` past them.
+    outside 1970-2018 are dropped.
     """
-    kept = stream.select(*QUOTE_COLUMNS).where(
+    return stream.select(*QUOTE_COLUMNS).where(
         complete_row() & positive("close") & positive("volume") & in_date_range("date"))
-    return kept.withWatermark("received_at", watermark_delay).dropDuplicates(QUOTE_COLUMNS)
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Append the rows that the cleaned table doesn't hold yet, each once.
+
+    Copies share their received_at, so only the stored rows of the batch's
+    span of arrival are compared: the folders of its years, and in them the
+    row groups that overlap it. A row is kept however late it comes, and a
+    batch that is replayed after a stop adds nothing twice.
+    """
+    fresh = rows.distinct().withColumn("received_year", F.year("received_at"))
+    fresh.persist(StorageLevel.DISK_ONLY)
+    first, last, first_year, last_year = fresh.agg(
+        F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at")),
+        F.min("received_year"), F.max("received_year")).first()
+    if first is not None:
+        known = read_stored(spark, table_path, CLEAN_SCHEMA).where(
+            F.col("received_year").between(first_year, last_year)
+            & F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        (fresh.join(known.select(*QUOTE_COLUMNS), QUOTE_COLUMNS, "left_anti")
+         .hint("rebalance", "received_year").write.mode("append").partitionBy("received_year").parquet(table_path))
+    fresh.unpersist()
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -61,24 +81,22 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, table_path: str, keys: l
                   partition_col: str = "year") -> None:
     """Replace the stored rows of every key in ``rows`` by the rows given.
 
-    The table is partitioned by ``partition_col`` (a function of the key);
-    only touched partitions are read and rewritten, through a staging folder
-    of this call that is removed afterwards. Re-applying the same rows leaves
-    the table unchanged.
+    The table is partitioned by ``partition_col`` (a function of the key).
+    The partitions that the rows touch are found first (a few values), so
+    only those are read and rewritten, through a staging folder of this call
+    that is removed afterwards. Re-applying the same rows leaves the table
+    unchanged.
     """
-    if not path_exists(spark, table_path):
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
-        return
-    stored = spark.read.parquet(table_path)
-    touched = rows.select(partition_col).distinct()
-    current = stored.join(touched, partition_col, "left_semi")
-    kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
-    merged = kept.unionByName(rows.select(*stored.columns))
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    touched = [row[0] for row in rows.select(partition_col).distinct().collect()]
+    stored = read_stored(spark, table_path, rows.schema).where(F.col(partition_col).isin(touched))
+    merged = stored.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
     staging = work_dir(spark, "staging", f"upsert-{uuid.uuid4().hex[:12]}")
     merged.write.partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    _delete(spark, staging)
+    delete_folder(spark, staging)
+    rows.unpersist()
 
 
 def yearly_state(stream: DataFrame) -> DataFrame:
@@ -91,7 +109,7 @@ def yearly_state(stream: DataFrame) -> DataFrame:
     return stream.groupBy("ticker", F.year("date").alias("year")).agg(
         F.min(order).alias("first_row"), F.max(order).alias("last_row"),
         F.min("low").alias("min_price"), F.max("high").alias("max_price"),
-        F.sum("volume").alias("sum_volume"), F.count(F.lit(1)).alias("n_rows"))
+        exact_sum("volume").alias("sum_volume"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def finish_state(state: DataFrame) -> DataFrame:
@@ -100,4 +118,4 @@ def finish_state(state: DataFrame) -> DataFrame:
         "ticker", F.col("year").cast("int").alias("year"),
         F.col("first_row.close").alias("first_close"), F.col("last_row.close").alias("last_close"),
         "min_price", "max_price",
-        (F.col("sum_volume") / F.col("n_rows")).alias("mean_volume"))
+        (F.col("sum_volume").cast("double") / F.col("n_rows")).alias("mean_volume"))
