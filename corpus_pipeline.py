@@ -19,10 +19,13 @@ from tickertape.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language explains with a chance of a half."""
+    """Drop documents without letters and those in which no language stands out from the others.
+
+    Documents that mix languages stay.
+    """
     model = fit_language_model(docs.where(~held_out()))
     found = identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.3)).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
