@@ -42,6 +42,13 @@ def encode_text(text: str, ranks_file: str, pattern: str = SPLIT_PATTERN) -> byt
     return np.array(rank_encoding(ranks_file, pattern).encode_ordinary(text), dtype="<u4").tobytes()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows`, so that few texts and ids are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def chunk_boundaries(chunk: str, step: int, last: bool, pattern: str) -> tuple[list[int], list[int]]:
     """Piece boundaries in the overlaps with the chunk before and the chunk after it.
 
@@ -120,7 +127,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATT
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encode_text(text.as_py() or "", ranks_file, pattern) for text in batch.column(1)]
             yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
 
@@ -141,7 +148,7 @@ def round_trip_digests(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT
     """doc_id, n_tokens, and the SHA-256 of the ids and of the bytes that they decode to."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [value.as_py() for value in batch.column(1)]
             yield pa.record_batch({
                 "doc_id": batch.column(0),
