@@ -13,11 +13,11 @@ import argparse
 import inspect
 
 from tickertape.plans import (
-    cleaning, deliveries, learning, pipeline, quality, resize, streams, trends, yearly,
+    cleaning, deliveries, learning, market, pipeline, quality, resize, streams, trends, yearly,
 )
 from tickertape.session import get_session
 
-MODULES = [cleaning, yearly, trends, quality, deliveries, resize, pipeline, learning, streams]
+MODULES = [cleaning, yearly, trends, quality, deliveries, resize, pipeline, learning, market, streams]
 
 
 def jobs() -> dict:

@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import (
-    is_finite_decimal, is_integer_text, is_missing, missing_to_null, parse_date_text,
+    is_decimal_text, is_finite_decimal, is_integer_text, is_missing, missing_to_null, parse_date_text,
+)
+from tickertape.operators.cleaning import (
+    CloseStats, close_stats, complete_row, in_date_range, positive, within_z,
 )
 
 # The header line of a delivery file.
@@ -128,6 +131,46 @@ def lenient_bars(lines: DataFrame) -> DataFrame:
         f[6].try_cast("bigint").alias("volume"), parse_date_text(f[7]).alias("date"))
 
 
+def usable_bars(parsed: DataFrame, stats: CloseStats | None = None) -> DataFrame:
+    """Parsed bars that pass the row rules of the price cleaning.
+
+    The outlier rule takes the moments given, or those of the bars themselves.
+    """
+    valid = parsed.where(complete_row(FIELD_NAMES) & positive("close") & positive("volume"))
+    return valid.where(within_z(F.col("close"), stats or close_stats(valid)) & in_date_range("date"))
+
+
+def missing_days(parsed: DataFrame, latest: DataFrame, stats: CloseStats) -> DataFrame:
+    """One usable delivered bar per ticker and day that the feed lacks: the last one delivered."""
+    spare = usable_bars(parsed, stats).join(latest.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    columns = ["open", "close", "adj_close", "low", "high", "volume", "file_name", "line_no"]
+    last = F.max_by(F.struct(*columns), F.struct("file_name", "line_no"))
+    return spare.groupBy("ticker", "date").agg(last.alias("r")).select("ticker", "date", *[f"r.{c}" for c in columns])
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """Per delivery file and column: how many values are of each kind, and the type that fits all."""
+    df = _fields(lines)
+    counted = (F.col("_text") != HEADER) & (F.col("_text") != "")
+    values = df.select("file_name", counted.alias("counted"), F.posexplode(F.array(*[
+        F.get(F.col("_f"), i) for i in range(len(FIELD_NAMES))])).alias("column_no", "value"))
+    value = F.col("value")
+    kind = (F.when(is_missing(value), "missing")
+            .when(is_integer_text(value) & value.try_cast("bigint").isNotNull(), "integer")
+            .when(is_decimal_text(value), "decimal")
+            .when(parse_date_text(value).isNotNull(), "date").otherwise("text"))
+    kinds = ["missing", "integer", "decimal", "date", "text"]
+    found = values.select("file_name", "column_no", F.when(F.col("counted"), kind).alias("kind")).groupBy(
+        "file_name", "column_no").agg(*[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds])
+    n = {k: F.col(f"n_{k}") for k in kinds}
+    numbers, others = n["integer"] + n["decimal"], n["date"] + n["text"]
+    fits = (F.when((numbers > 0) & (others == 0), F.when(n["decimal"] == 0, "bigint").otherwise("double"))
+            .when((n["date"] > 0) & (numbers + n["text"] == 0), "date").otherwise("string"))
+    names = F.array(*[F.lit(name) for name in FIELD_NAMES])
+    return found.select("file_name", "column_no", F.get(names, F.col("column_no")).alias("column_name"),
+                        *[f"n_{k}" for k in kinds], fits.alias("inferred_type"))
+
+
 def reconcile(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     """Delivered bars whose close is null or differs from the feed's current bar."""
     feed = latest.select("ticker", "date", F.col("close").alias("feed_close"),

@@ -152,6 +152,13 @@ def group_calendar_runs(runs: DataFrame, min_size: int = 2) -> DataFrame:
                           F.col("pct_change").cast("bigint").alias("pct_change"), "companies")
 
 
+def sector_groups(runs: DataFrame, sectors: DataFrame, min_size: int = 2) -> DataFrame:
+    """Trend groups within each sector, from calendar runs and (ticker, sector) pairs."""
+    grouped = group_runs(runs.join(sectors, "ticker"), ["sector", "year1", "pct_change"], min_size=min_size)
+    return grouped.select("sector", "year1", (F.col("year1") + 1).alias("year2"), (F.col("year1") + 2).alias("year3"),
+                          "pct_change", "companies")
+
+
 def trend_label(df: DataFrame) -> Column:
     """'2001:5, 2002:5, 2003:5' from year1..year3 and pct_change."""
     parts = [F.concat(F.col(f"year{i}").cast("string"), F.lit(":"),

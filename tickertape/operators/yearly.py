@@ -26,7 +26,8 @@ def with_year(prices: DataFrame) -> DataFrame:
     return prices.withColumn("year", F.year("date"))
 
 
-def yearly_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+def yearly_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",),
+                  latest_opens: bool = False) -> DataFrame:
     """One row per key and calendar year with the unrounded statistics.
 
     Rows are ordered by date, then received_at, then close: the first row's
@@ -37,15 +38,19 @@ def yearly_rollup(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Dat
     and task crosses the shuffle. Ordering by a struct makes Spark use its
     sort-based aggregate for this step; it is exact on ties and spills.
 
+    With ``latest_opens``, the row of the first date that was received last
+    opens the year, as on the last date.
+
     Columns: keys, year, first_date, last_date, first_close, last_close,
     min_price, max_price, mean_volume, n_rows.
     """
     order = F.struct("date", "received_at", "close")
+    opening = F.struct(F.col("date"), -F.unix_micros("received_at"), -F.col("close")) if latest_opens else order
     return (with_year(prices)
             .groupBy(*keys, "year")
             .agg(F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"),
-                 F.min_by("close", order).alias("first_close"),
+                 F.min_by("close", opening).alias("first_close"),
                  F.max_by("close", order).alias("last_close"),
                  F.min("low").alias("min_price"),
                  F.max("high").alias("max_price"),
@@ -84,16 +89,17 @@ def finish_yearly(rolled: DataFrame, rounding: str = "half_even") -> DataFrame:
 
 
 def yearly_stats(prices: DataFrame, companies: DataFrame, rounding: str = "half_even",
-                 join: str = "left") -> DataFrame:
+                 join: str = "left", latest_opens: bool = False) -> DataFrame:
     """Task 1: per ticker, company name and year, the yearly statistics.
 
     ``prices`` and ``companies`` are cleaned tables. ``rounding`` is
     ``half_even`` (Python's rule on the binary value) or ``half_up``
     (decimal rounding of the shortest text). ``join`` is ``left`` (no company
     gives a null name), ``inner``, or ``lookup`` (one name per ticker, the
-    least, and 'Unknown' for a ticker without one).
+    least, and 'Unknown' for a ticker without one). ``latest_opens`` is that
+    of ``yearly_rollup``.
     """
-    rolled = yearly_rollup(prices)
+    rolled = yearly_rollup(prices, latest_opens=latest_opens)
     if join == "lookup":
         named = rolled.join(one_name_per_ticker(companies), "ticker", "left").fillna(
             UNKNOWN, subset=["company_name"])
@@ -102,6 +108,30 @@ def yearly_stats(prices: DataFrame, companies: DataFrame, rounding: str = "half_
     return finish_yearly(named, rounding)
 
 
+def monthly_stats(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """The yearly statistics per calendar month, named by the month's first day."""
+    rolled = yearly_rollup(prices.withColumn("month", F.trunc("date", "month")), keys=("ticker", "month"))
+    named = attach_names(rolled, companies)
+    return named.select("ticker", "company_name", "month",
+                        round_to(pct_change("first_close", "last_close"), "half_even").alias("pct_change"),
+                        "min_price", "max_price", round_to("mean_volume", "half_even").alias("avg_volume"))
+
+
+def change_as_known(prices: DataFrame) -> DataFrame:
+    """Each yearly change now, and as the rows received before February of the next year gave it."""
+    deadline = F.unix_date(F.make_date(F.year("date") + 1, F.lit(2), F.lit(1))).cast("bigint") * 86_400_000_000
+    late = F.unix_micros("received_at") >= deadline
+    opening = F.struct(F.col("date"), -F.unix_micros("received_at"), -F.col("close"))
+    closing = F.struct("date", "received_at", "close")
+
+    def change(kept: Column) -> Column:
+        return round_to(pct_change(F.min_by("close", F.when(kept, opening)),
+                                   F.max_by("close", F.when(kept, closing))), "half_even")
+
+    return prices.groupBy("ticker", F.year("date").alias("year")).agg(
+        change(~late).alias("pct_then"), change(F.lit(True)).alias("pct_now"), F.count_if(late).alias("n_late"))
+
+
 def yearly_stats_both_roundings(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Yearly statistics carrying both rounding rules from one rollup."""
     named = attach_names(yearly_rollup(prices), companies)

@@ -11,13 +11,16 @@ from tickertape.operators.latest import latest_per_day
 from tickertape.operators.resize import halve_lines
 from tickertape.operators.yearly import one_name_per_ticker
 from tickertape.functions.numeric import exact_sum, pct_change, round_half_even
+from tickertape.operators.cleaning import basic_valid_quotes, close_stats
+from tickertape.operators.yearly import yearly_stats
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
+from tickertape.sources.csv import read_text_lines
 from tickertape.sources.sinks import (
-    materialize, refuse_overwrite_of_input, write_table, write_tsv_report,
+    materialize, refuse_overwrite_of_input, write_csv_report, write_table, write_tsv_report,
 )
-from tickertape.sources.tables import read_quote_lines, table_path
+from tickertape.sources.tables import read_quote_lines, read_quotes, table_path
 
 
 _TOKENS = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', "
@@ -200,3 +203,40 @@ def ingest_delivery_files(spark: SparkSession, base_dir: str, target: str | None
     """Load every delivery not loaded yet; return the loaded table."""
     return ingest_deliveries(spark, read_quote_lines(spark, base_dir),
                              target or job_dir(spark, base_dir, "ingest_delivery_files"))
+
+
+def csv_analysis_run(spark: SparkSession, base_dir: str, delivery_files: str | None = None) -> DataFrame:
+    """The run from raw delivery lines to the yearly statistics, with every stage stored.
+
+    ``delivery_files`` names CSV files on disk to read instead of the table of
+    lines. Bars carry no time of arrival: on a year's first date the lowest
+    close counts, on its last the highest.
+    """
+    lines = read_text_lines(spark, delivery_files) if delivery_files else read_quote_lines(spark, base_dir)
+    out = job_dir(spark, base_dir, "csv_analysis_run")
+    classified = materialize(spark, ops.classify_lines(lines), f"{out}/classified")
+    write_table(classified.where("status = 'rejected'").select("file_name", "line_no", "line", "reason"),
+                f"{out}/quarantine")
+    parsed = classified.where("status = 'accepted'").select(*ops.FIELD_NAMES)
+    bars = materialize(spark, ops.usable_bars(parsed).distinct(), f"{out}/bars")
+    stats = yearly_stats(bars.withColumn("received_at", F.lit(None).cast("timestamp")),
+                         cleaned_companies(spark, base_dir))
+    table = materialize(spark, stats, f"{out}/yearly_stats/table")
+    write_csv_report(table, f"{out}/yearly_stats/report")
+    return table
+
+
+def backfill_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered bars for days that the feed lacks; the price history stores both together."""
+    out = job_dir(spark, base_dir, "backfill_quotes")
+    latest = materialize(spark, latest_per_day(cleaned_quotes(spark, base_dir)), f"{out}/latest")
+    stats = close_stats(basic_valid_quotes(read_quotes(spark, base_dir)))
+    added = materialize(spark, ops.missing_days(ops.parse_lines(read_quote_lines(spark, base_dir)), latest, stats),
+                        f"{out}/added")
+    write_table(latest.unionByName(added, allowMissingColumns=True), f"{out}/history")
+    return added
+
+
+def profile_delivery_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column types of each delivery file, and the values that spoil them."""
+    return ops.column_types(read_quote_lines(spark, base_dir))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators import trends as ops
-from tickertape.plans.common import cleaned_companies, cleaned_quotes
+from tickertape.operators.cleaning import clean_companies
+from tickertape.operators.master import ticker_sectors
+from tickertape.plans.common import cleaned_companies, cleaned_quotes, full_master
 from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, write_csv_report, write_text_report
@@ -173,6 +175,12 @@ def trend_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return trend_groups_report(spark, base_dir, groups, "trend_groups")
 
 
+def trend_groups_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend groups whose companies share a sector, over the master and its additions."""
+    master = clean_companies(full_master(spark, base_dir))
+    return ops.sector_groups(ops.calendar_runs(cleaned_quotes(spark, base_dir), master), ticker_sectors(master))
+
+
 def trend_groups_observed_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task 3 over observed years, gaps allowed; writes one text line per group."""
     groups = ops.observed_year_groups(cleaned_quotes(spark, base_dir),

@@ -8,7 +8,7 @@ from tickertape.operators import yearly as ops
 from tickertape.plans.cleaning import CLEAN_COMPANIES_SQL, CLEAN_QUOTES_SQL
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.session import job_dir
-from tickertape.sources.sinks import materialize, write_csv_report
+from tickertape.sources.sinks import materialize, write_csv_report, write_tsv_report
 
 # The cleaned tables as common table expressions for the SQL below.
 CLEANED_CTES = f"cq AS ({CLEAN_QUOTES_SQL}), cc AS ({CLEAN_COMPANIES_SQL})"
@@ -110,6 +110,25 @@ def yearly_stats_half_up(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_with_report(spark, base_dir, _stats(spark, base_dir, "half_up"), "yearly_stats_half_up")
 
 
+def yearly_stats_one_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Task 1 with one company name per ticker; writes tab-separated rows."""
+    stats = ops.yearly_stats(cleaned_quotes(spark, base_dir), cleaned_companies(spark, base_dir),
+                             join="lookup", latest_opens=True)
+    table = materialize(spark, stats, job_dir(spark, base_dir, "yearly_stats_one_name", "table"))
+    write_tsv_report(table, job_dir(spark, base_dir, "yearly_stats_one_name", "report"))
+    return table
+
+
+def monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly statistics per calendar month."""
+    return ops.monthly_stats(cleaned_quotes(spark, base_dir), cleaned_companies(spark, base_dir))
+
+
+def yearly_change_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each yearly change as known a month after year end, beside today's value."""
+    return ops.change_as_known(cleaned_quotes(spark, base_dir))
+
+
 def yearly_stats_profile_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys where the two rounding rules disagree."""
     return ops.yearly_stats_profile_diff(cleaned_quotes(spark, base_dir),

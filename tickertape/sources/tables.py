@@ -48,6 +48,7 @@ QUOTE_LINES_SCHEMA = T.StructType([
 _SCHEMAS = {
     "quotes": QUOTES_SCHEMA,
     "companies": COMPANIES_SCHEMA,
+    "company_updates": COMPANIES_SCHEMA,
     "quote_lines": QUOTE_LINES_SCHEMA,
 }
 
