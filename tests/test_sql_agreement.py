@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 from helpers import duck, same_rows
 from tickertape.plans import (
-    cleaning, deliveries, pipeline, quality, resize, streams, trends, yearly,
+    cleaning, deliveries, market, pipeline, quality, resize, streams, trends, yearly,
 )
 
 CASES = [
@@ -62,6 +62,14 @@ CASES = [
     (resize.double_companies, resize.DOUBLE_COMPANIES_SQL),
     (resize.yearly_stats_on_half, resize.YEARLY_STATS_ON_HALF_SQL),
     (resize.trend_groups_on_half, resize.TREND_GROUPS_ON_HALF_SQL),
+    (yearly.yearly_stats_one_name, yearly.YEARLY_STATS_ONE_NAME_SQL),
+    (yearly.monthly_stats, yearly.MONTHLY_STATS_SQL),
+    (yearly.yearly_change_as_known, yearly.YEARLY_CHANGE_AS_KNOWN_SQL),
+    (trends.trend_groups_by_sector, trends.TREND_GROUPS_BY_SECTOR_SQL),
+    (market.merge_companies, market.MERGE_COMPANIES_SQL),
+    (market.sector_year_report, market.SECTOR_YEAR_REPORT_SQL),
+    (deliveries.csv_analysis_run, deliveries.CSV_ANALYSIS_RUN_SQL),
+    (deliveries.backfill_quotes, deliveries.BACKFILL_QUOTES_SQL),
     (pipeline.stock_analysis_run, pipeline.STOCK_ANALYSIS_RUN_SQL),
 ]
 
@@ -76,6 +84,17 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert same_rows(got.collect(), result.fetchall())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_index_matches_sql(spark, folder):
+    """The level multiplies thousands of daily means, so it is compared in proportion to its size."""
+    base = os.path.join(data_root(), folder)
+    got = {r.date: tuple(r)[1:] for r in market.market_daily_index(spark, base).collect()}
+    want = {r[0]: r[1:] for r in duck(base).sql(market.MARKET_DAILY_INDEX_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for day, (*counts, level) in got.items():
+        assert tuple(counts) == want[day][:3] and level == pytest.approx(want[day][3], rel=1e-10)
+
+
 def test_every_filter_of_the_cleaning_removes_rows(spark):
     base = os.path.join(data_root(), "sf0.01")
     steps = cleaning.clean_quotes_audit(spark, base).orderBy("step_no").collect()

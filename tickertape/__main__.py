@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m tickertape JOB BASE_DIR [--show N]
+    python -m tickertape JOB BASE_DIR --work-dir DIR [--show N]
 
 JOB is a job name such as ``yearly_stats`` or ``stock_analysis_run`` (see
 ``python -m tickertape --list``); BASE_DIR is the folder of input tables.
-The job writes its outputs as usual and the first N result rows are shown.
+The job writes its outputs under DIR, storage that all machines share (needed
+unless spark.checkpoint.dir is set), and the first N result rows are shown.
 """
 
 from __future__ import annotations
@@ -38,13 +39,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="tickertape", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("base_dir", nargs="?")
+    parser.add_argument("--work-dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     if args.list or not args.job:
         print("\n".join(sorted(jobs())))
         return
-    spark = get_session()
+    spark = get_session(conf={"spark.checkpoint.dir": args.work_dir} if args.work_dir else None)
     jobs()[args.job](spark, args.base_dir).show(args.show, truncate=False)
 
 

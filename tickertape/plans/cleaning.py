@@ -40,19 +40,23 @@ z AS (SELECT v.*, CASE WHEN s.sd > 0 THEN (v.close - s.m) / s.sd END AS z FROM v
 SELECT * FROM z WHERE z IS NULL OR abs(z) >= 3
 """
 
-_MISSING = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', "
+MISSING_SQL = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', "
             "'None', '<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', "
             "'1.#QNAN', '-1.#QNAN'")
 
 CLEAN_COMPANIES_SQL = f"""
 WITH p AS (
   SELECT DISTINCT ticker, exchange, name, sector, industry FROM companies
-  WHERE ticker IS NOT NULL AND ticker NOT IN ({_MISSING})
-    AND name IS NOT NULL AND name NOT IN ({_MISSING}))
+  WHERE ticker IS NOT NULL AND ticker NOT IN ({MISSING_SQL})
+    AND name IS NOT NULL AND name NOT IN ({MISSING_SQL}))
 SELECT upper(ticker) AS ticker, exchange, upper(name) AS name, sector, industry
 FROM p WHERE regexp_full_match(ticker, '[A-Z]+') AND length(name) > 0
 """
 
+# The same for the master and its additions together.
+CLEAN_FULL_MASTER_SQL = CLEAN_COMPANIES_SQL.replace(
+    "FROM companies", "FROM (SELECT * FROM companies UNION ALL SELECT * FROM company_updates)")
+
 
 # Rows in and out of every price cleaning step.
 CLEAN_QUOTES_AUDIT_SQL = """
@@ -83,8 +87,8 @@ UNION ALL SELECT 6, 'dates', n5, n6 FROM n
 # Rows in and out of every company cleaning step.
 CLEAN_COMPANIES_AUDIT_SQL = f"""
 WITH s1 AS (SELECT * FROM companies
-            WHERE ticker IS NOT NULL AND ticker NOT IN ({_MISSING})
-              AND name IS NOT NULL AND name NOT IN ({_MISSING})),
+            WHERE ticker IS NOT NULL AND ticker NOT IN ({MISSING_SQL})
+              AND name IS NOT NULL AND name NOT IN ({MISSING_SQL})),
 s2 AS (SELECT DISTINCT * FROM s1),
 s3 AS (SELECT * FROM s2 WHERE regexp_full_match(ticker, '[A-Z]+')),
 s4 AS (SELECT * FROM s3 WHERE length(name) > 0),

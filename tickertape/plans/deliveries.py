@@ -14,7 +14,8 @@ from tickertape.functions.numeric import exact_sum, pct_change, round_half_even
 from tickertape.operators.cleaning import basic_valid_quotes, close_stats
 from tickertape.operators.yearly import yearly_stats
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
-from tickertape.plans.yearly import CLEANED_CTES
+from tickertape.plans.cleaning import CLOSE_MOMENTS_SQL
+from tickertape.plans.yearly import CLEANED_CTES, YEARLY_STATS_BODY
 from tickertape.session import job_dir
 from tickertape.sources.csv import read_text_lines
 from tickertape.sources.sinks import (
@@ -107,6 +108,32 @@ SELECT y.ticker, coalesce(nm.name, 'Unknown') AS company_name, y.year,
 FROM y LEFT JOIN nm ON y.ticker = nm.ticker
 """
 
+# Parsed bars with the row rules of the price cleaning but the outlier rule.
+_USABLE = """open IS NOT NULL AND close > 0 AND adj_close IS NOT NULL AND low IS NOT NULL
+  AND high IS NOT NULL AND volume > 0"""
+_IN_RANGE = "date BETWEEN DATE '1970-01-01' AND DATE '2018-12-31'"
+
+CSV_ANALYSIS_RUN_SQL = f"""
+WITH {CLEANED_CTES}, {CLASSIFIED_LINES_CTES},
+v AS (SELECT * EXCLUDE (file_name, line_no) FROM ({_PARSED_SELECT}) p WHERE {_USABLE}),
+s AS (SELECT avg(close) AS m, stddev_pop(close) AS sd FROM v),
+b AS (SELECT DISTINCT v.* FROM v, s WHERE sd > 0 AND abs((close - m) / sd) < 3 AND {_IN_RANGE}),
+r AS (SELECT ticker, year(date)::INTEGER AS year, first(close ORDER BY date, close) AS fc,
+             last(close ORDER BY date, close) AS lc, min(low) AS lo, max(high) AS hi, avg(volume) AS av
+      FROM b GROUP BY ticker, year(date)),
+nm AS (SELECT DISTINCT ticker, name FROM cc)
+{YEARLY_STATS_BODY}
+"""
+
+BACKFILL_QUOTES_SQL = f"""
+WITH {CLEANED_CTES}, {CLASSIFIED_LINES_CTES}, s AS ({CLOSE_MOMENTS_SQL}),
+v AS (SELECT p.* FROM ({_PARSED_SELECT}) p, s
+      WHERE {_USABLE} AND sd_close > 0 AND abs((close - mean_close) / sd_close) < 3 AND {_IN_RANGE}
+        AND NOT EXISTS (SELECT 1 FROM cq WHERE cq.ticker = p.ticker AND cq.date = p.date))
+SELECT ticker, date, open, close, adj_close, low, high, volume, file_name, line_no FROM v
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
 REJECT_QUOTE_LINES_SQL = f"""
 WITH {CLASSIFIED_LINES_CTES}
 SELECT file_name, line_no, line, status AS reason FROM cl

@@ -9,11 +9,56 @@ from tickertape.operators.cleaning import clean_companies
 from tickertape.operators.latest import latest_per_day
 from tickertape.operators.master import merge_companies as merge_companies_of
 from tickertape.operators.master import ticker_sectors
+from tickertape.plans.cleaning import CLEAN_FULL_MASTER_SQL, CLEAN_QUOTES_SQL, MISSING_SQL
 from tickertape.plans.common import cleaned_quotes, full_master
+from tickertape.plans.quality import LATEST_QUOTES_SQL
 from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize
 
 
+_COLUMNS = ("ticker", "exchange", "name", "sector", "industry")
+_SPACED = ", ".join(f"trim(regexp_replace({c}, '[ \\t\\r\\n]+', ' ', 'g')) AS {c}" for c in _COLUMNS)
+_PRESENT = ", ".join(f"CASE WHEN {c} NOT IN ({MISSING_SQL}) THEN {c} END AS {c}" for c in _COLUMNS)
+_MOST_FREQUENT = ", ".join(
+    f"(SELECT {c} FROM u x WHERE x.ticker = t.ticker AND {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+    for c in _COLUMNS if c != "ticker")
+
+MERGE_COMPANIES_SQL = f"""
+WITH d AS (SELECT * FROM companies UNION SELECT * FROM company_updates),
+n AS (SELECT {_PRESENT} FROM (SELECT {_SPACED} FROM d)),
+u AS (SELECT upper(ticker) AS ticker, exchange, upper(name) AS name, sector, industry FROM n
+      WHERE regexp_full_match(upper(ticker), '[A-Z]+')),
+t AS (SELECT ticker, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names, count(*) AS n_rows
+      FROM u GROUP BY ticker),
+m AS (SELECT ticker, {_MOST_FREQUENT},
+             names, n_rows FROM t)
+SELECT ticker, name, coalesce(list_filter(names, lambda x: x <> name), []) AS other_names, exchange, sector, industry, n_rows
+FROM m
+"""
+
+_LATEST_CTES = f"cq AS ({CLEAN_QUOTES_SQL}), lq AS ({LATEST_QUOTES_SQL})"
+
+MARKET_DAILY_INDEX_SQL = f"""
+WITH {_LATEST_CTES},
+c AS (SELECT date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS p FROM lq),
+d AS (SELECT date, count(p) AS n_tickers, count(*) FILTER (WHERE close > p) AS n_up,
+             count(*) FILTER (WHERE close < p) AS n_down, coalesce(avg(ln(close / p)), 0) AS s FROM c GROUP BY date)
+SELECT date, n_tickers, n_up, n_down, 100 * exp(sum(s) OVER (ORDER BY date)) AS index_level FROM d
+"""
+
+SECTOR_YEAR_REPORT_SQL = f"""
+WITH {_LATEST_CTES}, cc AS ({CLEAN_FULL_MASTER_SQL}),
+s AS (SELECT DISTINCT ticker, sector FROM cc WHERE sector NOT IN ({MISSING_SQL})),
+y AS (SELECT ticker, year(date)::INTEGER AS year, first(close ORDER BY date) AS f, last(close ORDER BY date) AS l,
+             sum(volume)::DECIMAL(38, 0) AS v FROM lq GROUP BY ticker, year(date)),
+c AS (SELECT *, printf('%.2f', (l - f) / f * 100)::DOUBLE + 0.0 AS p FROM y JOIN s USING (ticker))
+SELECT sector, year, count(*) AS n_tickers, printf('%.2f', (sum(l) - sum(f)) / sum(f) * 100)::DOUBLE + 0.0 AS pct_change,
+       first(ticker ORDER BY p DESC, ticker) AS top_gainer, max(p) AS top_gainer_pct,
+       first(ticker ORDER BY v DESC, ticker) AS top_volume_ticker, max(v) AS top_volume
+FROM c GROUP BY sector, year
+"""
+
+
 def merge_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One record per ticker from the master and its additions, stored as a table."""
     return materialize(spark, merge_companies_of(full_master(spark, base_dir)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertape.operators import trends as ops
 from tickertape.operators.cleaning import clean_companies
 from tickertape.operators.master import ticker_sectors
+from tickertape.plans.cleaning import CLEAN_FULL_MASTER_SQL, CLEAN_QUOTES_SQL, MISSING_SQL
 from tickertape.plans.common import cleaned_companies, cleaned_quotes, full_master
 from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
@@ -67,7 +68,7 @@ k AS (SELECT ticker, count(DISTINCT name) AS k, min(name) AS name FROM cc GROUP
 c AS (SELECT tr.ticker, coalesce(k.name, 'Unknown') AS name, tr.year,
              round_even(tr.ch, 0)::BIGINT AS p
       FROM tr LEFT JOIN k ON tr.ticker = k.ticker WHERE coalesce(k.k, 1) = 1),
-runs AS (SELECT a.name, a.year AS y, a.p FROM c a
+runs AS (SELECT a.ticker, a.name, a.year AS y, a.p FROM c a
          JOIN c b ON b.ticker = a.ticker AND b.year = a.year + 1 AND b.p = a.p
          JOIN c d ON d.ticker = a.ticker AND d.year = a.year + 2 AND d.p = a.p)
 """
@@ -81,6 +82,14 @@ FROM runs GROUP BY y, p HAVING count(*) >= 2
 
 TREND_GROUPS_SQL = f"WITH {CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}"
 
+TREND_GROUPS_BY_SECTOR_SQL = f"""
+WITH cq AS ({CLEAN_QUOTES_SQL}), cc AS ({CLEAN_FULL_MASTER_SQL}), {CALENDAR_RUNS_CTES},
+s AS (SELECT DISTINCT ticker, sector FROM cc WHERE sector NOT IN ({MISSING_SQL}))
+SELECT sector, y::INTEGER AS year1, (y + 1)::INTEGER AS year2, (y + 2)::INTEGER AS year3,
+       p AS pct_change, list_sort(list(name)) AS companies
+FROM runs JOIN s USING (ticker) GROUP BY sector, y, p HAVING count(*) >= 2
+"""
+
 # Names linked through shared trend groups: reachability over star edges.
 TREND_GROUP_COMPONENTS_SQL = f"""
 WITH RECURSIVE {CLEANED_CTES}, {CALENDAR_RUNS_CTES},

@@ -46,6 +46,49 @@ SELECT r.ticker, nm.name AS company_name, r.year,
 FROM r LEFT JOIN nm ON r.ticker = nm.ticker
 """
 
+YEARLY_STATS_ONE_NAME_SQL = f"""
+WITH {CLEANED_CTES},
+r AS (SELECT ticker, year(date)::INTEGER AS year,
+             first(close ORDER BY date, received_at DESC, close DESC) AS fc,
+             last(close ORDER BY date, received_at, close) AS lc,
+             min(low) AS lo, max(high) AS hi, avg(volume) AS av FROM cq GROUP BY ticker, year(date)),
+nm AS (SELECT ticker, min(name) AS name FROM cc GROUP BY ticker)
+SELECT ticker, coalesce(name, 'Unknown') AS company_name, year,
+       printf('%.2f', (lc - fc) / fc * 100)::DOUBLE + 0.0 AS pct_change, lo AS min_price, hi AS max_price,
+       printf('%.2f', av)::DOUBLE + 0.0 AS avg_volume
+FROM r LEFT JOIN nm USING (ticker)
+"""
+
+MONTHLY_STATS_SQL = f"""
+WITH {CLEANED_CTES},
+r AS (SELECT ticker, date_trunc('month', date)::DATE AS month,
+             first(close ORDER BY date, received_at, close) AS fc,
+             last(close ORDER BY date, received_at, close) AS lc,
+             min(low) AS lo, max(high) AS hi, avg(volume) AS av FROM cq GROUP BY ticker, month),
+nm AS (SELECT DISTINCT ticker, name FROM cc)
+SELECT ticker, name AS company_name, month,
+       printf('%.2f', (lc - fc) / fc * 100)::DOUBLE + 0.0 AS pct_change, lo AS min_price, hi AS max_price,
+       printf('%.2f', av)::DOUBLE + 0.0 AS avg_volume
+FROM r LEFT JOIN nm USING (ticker)
+"""
+
+# Rows received from February of the next year on are late.
+YEARLY_CHANGE_AS_KNOWN_SQL = f"""
+WITH {CLEANED_CTES},
+l AS (SELECT *, year(date)::INTEGER AS year,
+             epoch_us(received_at) >= epoch_us(make_date(year(date)::BIGINT + 1, 2, 1)::TIMESTAMP) AS late FROM cq),
+d AS (SELECT ticker, year, date, last(close ORDER BY received_at, close) AS now,
+             last(close ORDER BY received_at, close) FILTER (WHERE NOT late) AS then_,
+             count(*) FILTER (WHERE late) AS n FROM l GROUP BY ticker, year, date),
+y AS (SELECT ticker, year, first(now ORDER BY date) AS n0, last(now ORDER BY date) AS n1,
+             first(then_ ORDER BY date) FILTER (WHERE then_ IS NOT NULL) AS t0,
+             last(then_ ORDER BY date) FILTER (WHERE then_ IS NOT NULL) AS t1, sum(n)::BIGINT AS n_late
+      FROM d GROUP BY ticker, year)
+SELECT ticker, year, CASE WHEN t0 IS NOT NULL THEN printf('%.2f', (t1 - t0) / t0 * 100)::DOUBLE + 0.0 END AS pct_then,
+       printf('%.2f', (n1 - n0) / n0 * 100)::DOUBLE + 0.0 AS pct_now, n_late
+FROM y
+"""
+
 YEARLY_ENDPOINTS_SQL = f"""
 WITH {CLEANED_CTES}, {ROLLUP_CTES}
 SELECT ticker, year, first_date, fc AS first_close, last_date, lc AS last_close, n AS n_rows
