@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertape.session import work_dir
+from tickertape.session import path_exists, work_dir
 from tickertape.sources.sinks import delete_folder, read_stored
 from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
@@ -45,7 +45,11 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     staging folder of this run, since a table cannot be read and overwritten
     by one job; the staging folder is removed afterwards.
     """
-    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS)).withColumn("period", _period(granularity))
+    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS))
+    if not path_exists(spark, table_path):
+        _write_by_period(fresh, table_path, granularity)
+        return read_latest(spark, table_path)
+    fresh = fresh.withColumn("period", _period(granularity))
     fresh.persist(StorageLevel.DISK_ONLY)
     touched = [row.period for row in fresh.select("period").distinct().collect()]
     current = read_stored(spark, table_path, _SCHEMA).where(F.col("period").isin(touched))
