@@ -34,15 +34,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
-def test_bands_find_pairs_at_the_threshold():
+@pytest.mark.parametrize("size", [10, 20, 50, 200, 2_000])
+def test_bands_find_pairs_at_the_threshold(size):
     bands, rows = bands_for(0.8, 0.999)
     draws = np.random.default_rng(1)
     hits = 0
-    for _ in range(300):
-        values = draws.integers(0, 2**63, 200, dtype=np.int64).astype(np.uint64) * np.uint64(2)
-        one, other = np.unique(values[:180]), np.unique(values[20:])  # 160 of 200 in common
+    for _ in range(1_000):
+        values = draws.integers(0, 2**64, size, dtype=np.uint64)
+        one, other = np.sort(values[: size * 9 // 10]), np.sort(values[size // 10 :])  # four fifths in common
         hits += (band_hashes(one, bands, rows) == band_hashes(other, bands, rows)).any()
-    assert hits >= 297
+    assert hits >= 994
 
 
 @pytest.fixture(scope="module")

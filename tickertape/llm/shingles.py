@@ -69,15 +69,16 @@ def bands_for(similarity: float, recall: float, max_hashes: int = 144) -> tuple[
 
 
 def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """The MinHash bands of a non-empty sorted set as signed 64-bit integers.
+    """The MinHash bands of a non-empty set of shingles as signed 64-bit integers.
 
-    Hash function i ranks a shingle by its distance above the i-th of evenly spaced points on the
-    circle of 64-bit values, so that one search in the sorted set finds all minima.
+    Each hash function multiplies the shingles, which are well mixed already, by an odd factor of its own, so
+    that the bands of small sets are as independent as those of large ones.
     """
-    count = bands * rows
-    points = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
-    least = shingles[np.searchsorted(shingles, points) % len(shingles)].reshape(rows, bands)
+    factors = _mixed(np.arange(1, bands * rows + 1, dtype=np.uint64) * _MIX) | np.uint64(1)
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 512):  # one slice of products fits the processor's cache
+        np.minimum(least, np.multiply.outer(factors, shingles[at : at + 512]).min(axis=1), out=least)
     total = np.arange(bands, dtype=np.uint64)
-    for row in least:  # a band takes points far apart, which small sets answer with more values
+    for row in least.reshape(rows, bands):
         total = _mixed(total * _PRIME + row)
     return total.view(np.int64)
