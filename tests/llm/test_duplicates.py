@@ -120,6 +120,28 @@ def test_vector_links_equal_brute_force(spark, vectors, monkeypatch, shard_rows)
         assert row.component_id == group[row.vec_id] and row.kept == (row.vec_id == row.component_id)
 
 
+def test_a_group_larger_than_a_shard_keeps_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 40)
+    draws = np.random.default_rng(7)
+    centre = draws.normal(size=16)
+    rows = [(i, (centre + draws.normal(size=16) * 0.08).tolist(), 1) for i in range(150)]
+    rows += [(i, draws.normal(size=16).tolist(), 1) for i in range(150, 200)]
+    unit = np.array([np.float32(v) for _, v, _ in rows], dtype=float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    actual = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r for r in vector_dedup.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i].n_links for i in range(200)] == actual.tolist()
+    assert {found[i].component_id for i in range(150)} == {0}
+
+
+def test_many_vectors_of_one_direction_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 40)
+    direction = np.random.default_rng(9).normal(size=16)
+    rows = [(i, (direction * (1 + i / 7)).tolist(), 1) for i in range(130)]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(129, 0)}
+
+
 @pytest.mark.parametrize("block_rows", [8_192, 40])
 def test_top_k_equals_brute_force(spark, vectors, monkeypatch, block_rows):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", block_rows)

@@ -3,7 +3,8 @@
 Each label's vectors are split around sampled centres until a shard fits one task; a vector also joins the
 shards of its next-nearest centres. Every shard builds a robust-pruned neighbour graph, and the adjacency lists
 of all shards are united. Each vector then searches its home shard: greedily from the medoids to its
-surroundings, and from there over all neighbours in range. Pairs are verified in double precision. An audit
+surroundings, and from there over all neighbours in range. Pairs are verified in double precision. A group that
+is too large to lie in one shard is counted again, block by block, so that none of its links is lost. An audit
 compares a sample with a full scan; if too many links were missed, the search is repeated with more overlap.
 """
 
@@ -172,8 +173,16 @@ def overlapping_shards(classes: DataFrame, overlap: int) -> DataFrame:
         sizes = shards.groupBy("shard").agg(F.count("*").alias("rows")).where(F.col("rows") > SHARD_ROWS)
         sizes = stored(sizes, "shard-sizes")
         most = sizes.agg(F.max("rows")).first()[0]
-        if not most or most > 0.9 * largest:  # a knot that no centre divides stays together
+        if not most:
             return shards
+        if most > 0.9 * largest:  # vectors of one direction, which no centre divides, are dealt in a ring
+            parts = F.ceil(3 * F.col("rows") / SHARD_ROWS)
+            place = F.pmod(F.xxhash64("id", "shard"), parts)
+            dealt = (shards.join(sizes, "shard").withColumn("place", place)
+                     .withColumn("part", F.explode(F.array("place", (F.col("place") + 1) % parts)))
+                     .select("id", "copies", "vector", F.xxhash64("shard", "part").alias("shard"),
+                             (F.col("home") & (F.col("part") == F.col("place"))).alias("home")))
+            return stored(shards.join(sizes, "shard", "left_anti").unionByName(dealt), "shards")
         largest = most
 
         def centres(sample: pd.DataFrame) -> pd.DataFrame:
@@ -215,8 +224,42 @@ def graph_links(shards: DataFrame, least: float, beam: int) -> DataFrame:
     return stored(found, "vector-links")
 
 
-def audited_recall(classes: DataFrame, links: DataFrame, least: float) -> float:
-    """The share of a sample's links, counted against all rows, that the search has found."""
+def _count_pair(blocks: pd.DataFrame, least: float) -> pd.DataFrame:
+    """For each vector of two blocks, or of one with itself, the copies of those linked to it in the other."""
+    ids, copies, first = blocks["id"].to_numpy(), blocks["copies"].to_numpy(), blocks["first"].to_numpy()
+    rows, links = unit_rows(blocks["vector"]), np.zeros(len(blocks), dtype=np.int64)
+    one = np.flatnonzero(first)
+    other = one if first.all() and blocks["low"].iloc[0] == blocks["high"].iloc[0] else np.flatnonzero(~first)
+    near = (rows[one] @ rows[other].T >= least) & (ids[one][:, None] != ids[other])
+    links[one] = near @ copies[other]
+    if other is not one:
+        links[other] = copies[one] @ near
+    return pd.DataFrame({"id": ids, "links": links})
+
+
+def link_counts(classes: DataFrame, links: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """id and links, the copies of all vectors linked to it, for every linked vector.
+
+    What the search found holds for small groups (id, component_id). A group of more than a quarter of a
+    shard may have been divided among shards: each pair of its blocks is compared in a task of its own.
+    """
+    large = (groups.groupBy("component_id").agg(F.count("*").alias("rows"))
+             .where(F.col("rows") > SHARD_ROWS // 4)
+             .select("component_id", F.ceil(F.col("rows") / SHARD_ROWS).alias("blocks")))
+    members = stored(groups.join(large, "component_id"), "large-groups")
+    dealt = (classes.select("id", "copies", "vector").join(members, "id")
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("id", "copies", "vector", "component_id", F.least("block", "partner").alias("low"),
+                     F.greatest("block", "partner").alias("high"), (F.col("block") <= F.col("partner")).alias("first")))
+    exact = dealt.groupBy("component_id", "low", "high").applyInPandas(
+        lambda blocks: _count_pair(blocks, least), "id long, links long")
+    found = links.select("id", "links").join(members, "id", "left_anti")
+    return stored(found.union(exact).groupBy("id").agg(F.sum("links").alias("links")), "link-counts")
+
+
+def audited_recall(classes: DataFrame, counts: DataFrame, least: float) -> float:
+    """The share of a sample's links, counted against all rows, that `counts` (id, links) holds."""
     total = classes.count()
     draw = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_003)) / 1_000_003
     sample = classes.where(draw < AUDIT_ROWS / max(total, 1)).toPandas()
@@ -231,8 +274,7 @@ def audited_recall(classes: DataFrame, links: DataFrame, least: float) -> float:
                     yield pd.DataFrame({"id": ids, "actual": near @ part["copies"].to_numpy()})
 
     actual = classes.mapInPandas(count, "id long, actual long").groupBy("id").agg(F.sum("actual").alias("actual"))
-    found = links.groupBy("id").agg(F.sum("links").alias("links"))
-    row = actual.join(found, "id", "left").agg(
+    row = actual.join(counts, "id", "left").agg(
         F.sum("actual"), F.sum(F.least("actual", F.coalesce("links", F.lit(0))))).first()
     return (row[1] or 0) / row[0] if row[0] else 1.0
 
@@ -259,12 +301,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98)
     overlap, beam = 2, 16
     while True:
         links = graph_links(overlapping_shards(classes, overlap), least, beam)
-        if audited_recall(classes, links, least) >= recall or overlap >= CENTRES // 4:
+        groups = stored(connected_components(links.select("id", "root")).toDF("id", "component_id"), "vector-groups")
+        counts = link_counts(classes, links, groups, least)
+        if audited_recall(classes, counts, least) >= recall or overlap >= CENTRES // 4:
             break
         overlap, beam = 2 * overlap, 2 * beam
 
-    groups = connected_components(links.select("id", "root")).toDF("id", "component_id")
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (classes.select("same", "id", "copies").join(counts, "id", "left").join(groups, "id", "left")
              .select("same", F.coalesce("component_id", "id").alias("component_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
