@@ -36,9 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, once."""
+    """Keep the document with the smallest doc_id of each group of near duplicates, once.
+
+    Documents without a doc_id stay, but for exact copies of each other.
+    """
     kept = ngram_jaccard_join(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return (docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

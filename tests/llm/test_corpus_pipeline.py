@@ -19,3 +19,12 @@ def test_stages(spark):
         docs = kept
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_duplicates_go_and_documents_without_id_stay(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, "no id"), (None, "no id"), (None, "other"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (2, text + " end"), (None, "no id"), (None, "other"), (5, None)]))
