@@ -142,6 +142,22 @@ def test_many_vectors_of_one_direction_link(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in found} == {(129, 0)}
 
 
+def test_small_groups_keep_their_links_beside_many_vectors_of_one_direction(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 60)
+    monkeypatch.setattr(vector_dedup, "CENTRES", 8)  # so that shards are split more than once
+    draws = np.random.default_rng(11)
+    direction = draws.normal(size=16)
+    rows = [(direction * (1 + i / 7), 0) for i in range(600)]
+    for pair in range(200):  # a quarter of them share the label of the one direction
+        centre = draws.normal(size=16)
+        rows += [(centre + draws.normal(size=16) * 0.02, int(pair % 4 > 0)) for _ in range(2)]
+    table = spark.createDataFrame([(i, v.tolist(), label) for i, (v, label) in enumerate(rows)], SCHEMA)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_vectors(table).collect()}
+    assert {found[i] for i in range(600)} == {(599, 0)}
+    whole = sum(found[i] == found[i + 1] == (1, i) for i in range(600, 1_000, 2))
+    assert whole >= 190
+
+
 @pytest.mark.parametrize("block_rows", [8_192, 40])
 def test_top_k_equals_brute_force(spark, vectors, monkeypatch, block_rows):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", block_rows)

@@ -160,58 +160,83 @@ def _search(shard: pd.DataFrame, least: float, beam: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[linked], "root": ids[root[linked]], "links": links[linked]})
 
 
-def overlapping_shards(classes: DataFrame, overlap: int) -> DataFrame:
+def overlapping_shards(classes: DataFrame, overlap: int, least: float) -> DataFrame:
     """`classes` (id, space, copies, vector) with shard and home, one row per shard that a vector joins.
 
     Shards start as whole spaces. One of more than SHARD_ROWS rows is split among up to CENTRES vectors of
-    a sample. A vector's home is with the nearest centre, and it joins the next `overlap`.
+    a sample. A vector's home is with the nearest centre, and it joins the next `overlap`. A shard that this
+    hardly made smaller is divided in one of two other ways:
+
+    - If many of its vectors share one direction, which no centre divides, these are dealt in a ring. All of
+      them link with each other, so the ring holds them together. The others go on without them, but for a few
+      through which they find their links to that direction.
+    - Else it is cut in two across a random direction, and the middle joins both halves.
     """
     shards = stored(classes.select("id", "copies", "vector", F.xxhash64("space").alias("shard"),
-                                   F.lit(True).alias("home")), "shards")
-    largest = float("inf")
-    while True:
-        sizes = shards.groupBy("shard").agg(F.count("*").alias("rows")).where(F.col("rows") > SHARD_ROWS)
-        sizes = stored(sizes, "shard-sizes")
-        most = sizes.agg(F.max("rows")).first()[0]
-        if not most:
-            return shards
-        if most > 0.9 * largest:  # vectors of one direction, which no centre divides, are dealt in a ring
-            parts = F.ceil(3 * F.col("rows") / SHARD_ROWS)
-            place = F.pmod(F.xxhash64("id", "shard"), parts)
-            dealt = (shards.join(sizes, "shard").withColumn("place", place)
-                     .withColumn("part", F.explode(F.array("place", (F.col("place") + 1) % parts)))
-                     .select("id", "copies", "vector", F.xxhash64("shard", "part").alias("shard"),
-                             (F.col("home") & (F.col("part") == F.col("place"))).alias("home")))
-            return stored(shards.join(sizes, "shard", "left_anti").unionByName(dealt), "shards")
-        largest = most
-
-        def centres(sample: pd.DataFrame) -> pd.DataFrame:
-            rows = unit_rows(sample.sort_values("id")["vector"])
-            count = min(CENTRES, 2 * (overlap + 1) * int(sample["rows"].iloc[0]) // SHARD_ROWS)
+                                   F.lit(True).alias("home"), F.lit(None).cast("long").alias("parent")), "shards")
+    # Vectors so near to one are all linked with each other.
+    tight = min(np.cos(np.arccos(min(least, 1.0)) / 10), 1 - 1e-9)
+    margin = min(0.1 * overlap, 0.3)
+
+    def divide(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values(["draw", "id"])
+        rows, size, shard = unit_rows(sample["vector"]), int(sample["rows"].iloc[0]), sample["shard"].iloc[0]
+        way, bounds = "centres", [0.0]
+        if not sample["stuck"].iloc[0]:
+            count = min(CENTRES, 2 * (overlap + 1) * size // SHARD_ROWS)
             # Half of them lie far apart; the others lie where the vectors do, and so divide dense places.
             middle = np.unique(np.concatenate((far_apart(rows, -(-count // 2)), rows[: count // 2])), axis=0)
-            return pd.DataFrame({"shard": [sample["shard"].iloc[0]], "centres": [middle.tobytes()]})
-
-        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for _, part in batch.groupby("shard"):
-                    rows = unit_rows(part["vector"])
-                    middle = np.frombuffer(part["centres"].iloc[0]).reshape(-1, rows.shape[1])
+        else:
+            around = (rows[:100] @ rows.T >= tight).sum(axis=1)
+            if around.max() >= 0.3 * len(rows):
+                way, middle = "ring", rows[[around.argmax()]]
+            else:
+                way, middle = "halves", np.random.default_rng(abs(int(shard))).normal(size=(1, rows.shape[1]))
+                bounds = np.quantile(rows @ middle[0], [0.5 - margin, 0.5, 0.5 + margin]).tolist()
+        return pd.DataFrame({"shard": [shard], "way": [way], "centres": [middle.tobytes()], "bounds": [bounds]})
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby("shard"):
+                rows, way, size = unit_rows(part["vector"]), part["way"].iloc[0], int(part["parent"].iloc[0])
+                middle = np.frombuffer(part["centres"].iloc[0]).reshape(-1, rows.shape[1])
+                bounds, draw = part["bounds"].iloc[0], part["draw"].to_numpy()
+                part = part.drop(columns=["way", "centres", "bounds", "draw"])
+                if way == "centres":
                     order = np.argsort(-(rows @ middle.T), axis=1, kind="stable")[:, : overlap + 1]
                     for place in range(order.shape[1]):
-                        yield part.drop(columns="centres").assign(
-                            centre=order[:, place], home=part["home"] & (place == 0))
-
-        draw = F.pmod(F.xxhash64("id", "shard"), F.lit(1_000_003)) / 1_000_003
-        middles = (shards.join(sizes, "shard").where(draw < 2_000 / F.col("rows"))
-                   .groupBy("shard").applyInPandas(centres, "shard long, centres binary"))
-        columns = "id long, copies long, vector array<float>, shard long, home boolean"
-        split = (shards.join(middles, "shard").select("id", "copies", "vector", "shard", "home", "centres")
+                        yield part.assign(centre=order[:, place], home=part["home"] & (place == 0))
+                elif way == "halves":
+                    at = rows @ middle[0]
+                    for half, joins, home in ((0, at <= bounds[2], at <= bounds[1]), (1, at >= bounds[0], at > bounds[1])):
+                        yield part.assign(centre=half, home=part["home"] & home)[joins]
+                else:
+                    near, parts = rows @ middle[0] >= tight, -(-3 * size // SHARD_ROWS)
+                    place = (draw * parts).astype(int)
+                    for step in (0, 1):
+                        yield part.assign(centre=1 + (place + step) % parts, home=part["home"] & (step == 0),
+                                          parent=None)[near]
+                    some = draw * parts % 1 < SHARD_ROWS / 10 / size
+                    yield part.assign(centre=0, home=part["home"] & ~near)[~near | some]
+
+    draw = F.pmod(F.xxhash64("id", "shard"), F.lit(1_000_000_007)) / 1_000_000_007
+    columns = "id long, copies long, vector array<float>, shard long, home boolean, parent long"
+    while True:
+        sizes = stored(shards.groupBy("shard").agg(F.count("*").alias("rows"), F.max("parent").alias("parent"))
+                       .where(F.col("rows") > SHARD_ROWS)
+                       .select("shard", "rows", F.expr("coalesce(rows > 0.9 * parent, false)").alias("stuck")),
+                       "shard-sizes")
+        if sizes.isEmpty():
+            return shards.drop("parent")
+        large = shards.drop("parent").join(sizes, "shard").withColumn("draw", draw)
+        ways = large.where(F.col("draw") < 2_000 / F.col("rows")).groupBy("shard").applyInPandas(
+            divide, "shard long, way string, centres binary, bounds array<double>")
+        split = (large.join(ways, "shard")
+                 .select("id", "copies", "vector", "shard", "home", F.col("rows").alias("parent"), "draw", "way",
+                         "centres", "bounds")
                  .mapInPandas(assign, columns + ", centre long")
-                 .withColumn("shard", F.xxhash64("shard", "centre")).drop("centre")
-                 .groupBy("shard", "id").agg(F.first("copies").alias("copies"), F.first("vector").alias("vector"),
-                                             F.max("home").alias("home")))
-        small = shards.join(sizes, "shard", "left_anti")
+                 .withColumn("shard", F.xxhash64("shard", "centre")).drop("centre"))
+        small = shards.join(sizes, "shard", "left_anti").select(split.columns)
         shards = stored(small.unionByName(split), "shards")
 
 
@@ -238,10 +263,11 @@ def _count_pair(blocks: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 def link_counts(classes: DataFrame, links: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """id and links, the copies of all vectors linked to it, for every linked vector.
+    """id, links (the copies of all vectors linked to it) and exact, for every linked vector.
 
     What the search found holds for small groups (id, component_id). A group of more than a quarter of a
-    shard may have been divided among shards: each pair of its blocks is compared in a task of its own.
+    shard may have been divided among shards: each pair of its blocks is compared in a task of its own, and
+    the count is exact.
     """
     large = (groups.groupBy("component_id").agg(F.count("*").alias("rows"))
              .where(F.col("rows") > SHARD_ROWS // 4)
@@ -254,15 +280,25 @@ def link_counts(classes: DataFrame, links: DataFrame, groups: DataFrame, least:
                      F.greatest("block", "partner").alias("high"), (F.col("block") <= F.col("partner")).alias("first")))
     exact = dealt.groupBy("component_id", "low", "high").applyInPandas(
         lambda blocks: _count_pair(blocks, least), "id long, links long")
-    found = links.select("id", "links").join(members, "id", "left_anti")
-    return stored(found.union(exact).groupBy("id").agg(F.sum("links").alias("links")), "link-counts")
+    found = links.select("id", "links").join(members, "id", "left_anti").withColumn("exact", F.lit(False))
+    return stored(found.union(exact.withColumn("exact", F.lit(True))).groupBy("id").agg(
+        F.sum("links").alias("links"), F.max("exact").alias("exact")), "link-counts")
 
 
 def audited_recall(classes: DataFrame, counts: DataFrame, least: float) -> float:
-    """The share of a sample's links, counted against all rows, that `counts` (id, links) holds."""
-    total = classes.count()
+    """The share of its links that `counts` (id, links, exact) holds for a vector, on average over a sample.
+
+    The links are counted against all rows. Vectors that were counted exactly and others are sampled and
+    averaged apart, so that a large group can't hide what small ones lose; the lower average counts.
+    """
+    known = classes.join(counts, "id", "left").select(
+        "id", "space", "vector", F.coalesce("links", F.lit(0)).alias("links"),
+        F.coalesce("exact", F.lit(False)).alias("exact"))
+    sizes = {row["exact"]: row["count"] for row in counts.groupBy("exact").count().collect()}
+    sizes[False] = classes.count() - sizes.get(True, 0)
     draw = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_003)) / 1_000_003
-    sample = classes.where(draw < AUDIT_ROWS / max(total, 1)).toPandas()
+    share = F.when(F.col("exact"), AUDIT_ROWS / max(sizes.get(True, 0), 1)).otherwise(AUDIT_ROWS / max(sizes[False], 1))
+    sample = known.where(draw < share).toPandas()
     spaces = {space: (part["id"].to_numpy(), unit_rows(part["vector"])) for space, part in sample.groupby("space")}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -274,9 +310,9 @@ def audited_recall(classes: DataFrame, counts: DataFrame, least: float) -> float
                     yield pd.DataFrame({"id": ids, "actual": near @ part["copies"].to_numpy()})
 
     actual = classes.mapInPandas(count, "id long, actual long").groupBy("id").agg(F.sum("actual").alias("actual"))
-    row = actual.join(counts, "id", "left").agg(
-        F.sum("actual"), F.sum(F.least("actual", F.coalesce("links", F.lit(0))))).first()
-    return (row[1] or 0) / row[0] if row[0] else 1.0
+    found = actual.where("actual > 0").toPandas().merge(sample[["id", "links", "exact"]], on="id")
+    shares = np.minimum(found["links"] / found["actual"], 1.0).groupby(found["exact"]).mean()
+    return float(shares.min()) if len(shares) else 1.0
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
@@ -300,7 +336,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98)
         F.first("vector").alias("vector")), "vector-classes")
     overlap, beam = 2, 16
     while True:
-        links = graph_links(overlapping_shards(classes, overlap), least, beam)
+        links = graph_links(overlapping_shards(classes, overlap, least), least, beam)
         groups = stored(connected_components(links.select("id", "root")).toDF("id", "component_id"), "vector-groups")
         counts = link_counts(classes, links, groups, least)
         if audited_recall(classes, counts, least) >= recall or overlap >= CENTRES // 4:
