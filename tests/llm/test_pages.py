@@ -17,6 +17,10 @@ LONG = "This paragraph is long enough to stand out from the short lines of menus
      "<div class='cookie-notice'>We use cookies</div>", f"A & B {LONG} {LONG} Ok."),
     (f"<main><p>{LONG}</p><form>Your name<input></form><section class=comments><p>{LONG}</p></section></main>", LONG),
     (f"<body><script>var t='<p>no</p>';</script><style>p{{}}</style><p>{LONG} <b>bold<br>next\n\t line", f"{LONG} bold next line"),
+    ("<div>" + f"<p>{LONG * 3}</p>" * 5 + f"<p>{LONG * 50}</p>" + f"<p>{LONG * 3}</p>" * 5 + "</div>",
+     " ".join([LONG * 3] * 5 + [LONG * 50] + [LONG * 3] * 5)),
+    (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Title</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div>",
+     f"Title Lead. {LONG} {LONG}"),
     ("just text", "just text"), ("", ""), (None, ""), ("<script>only", ""), ("<div><p></p></div>", ""),
 ])
 def test_main_text(html, text):

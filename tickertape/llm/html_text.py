@@ -4,7 +4,8 @@ The standard library's parser streams a page's events into lines: runs of text b
 Elements that by name, class, id or role are menus, notices, adverts, comments and the like are left
 out. Of each remaining line, the ratio of text to tags is smoothed along the page with a Gaussian, and two
 clusters of ratios give the threshold above which lines are content. The main text is everything in the
-innermost element that holds nearly all of that content, so short lines of an article stay with it.
+article or main element that holds nearly all of that content, so short lines of an article stay with it. On
+pages without one, it is everything but the blocks beside the content that consist of links.
 """
 
 from __future__ import annotations
@@ -51,10 +52,11 @@ class Element:
 
 @dataclass
 class Line:
-    """The text of one block, the tags inside it, and the element around it."""
+    """The text of one block, the tags and characters of links inside it, and the element around it."""
 
     text: str
     tags: int
+    linked: int
     element: Element
 
 
@@ -64,13 +66,14 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self._open = Element("", None, False)
         self._parts: list[str] = []
-        self._tags = 0
+        self._tags = self._linked = 0
+        self._in_link = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text and not self._open.apart:
-            self.lines.append(Line(text, self._tags, self._open))
-        self._parts, self._tags = [], 0
+            self.lines.append(Line(text, self._tags, self._linked, self._open))
+        self._parts, self._tags, self._linked, self._in_link = [], 0, 0, False
 
     def _apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if self._open.apart or tag in APART:
@@ -97,6 +100,7 @@ class _Lines(HTMLParser):
         apart = self._apart(tag, attrs)
         if tag in INLINE and apart == self._open.apart:
             self._tags += 1
+            self._in_link |= tag == "a"
             return
         self.end_line()
         if self._open.tag in _IMPLIED.get(tag, ()) or self._open.tag == "p":
@@ -108,6 +112,7 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)  # as browsers do: the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
+        self._in_link &= tag != "a"
         element = self._open
         while element and element.tag != tag:
             element = element.parent
@@ -119,6 +124,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
+        if self._in_link:
+            self._linked += len("".join(data.split()))
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -139,8 +146,9 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None, share: float = 0.8) -> str:
     """The page's main text: blocks in page order, with single spaces inside and between them.
 
-    It is the text of the innermost element that holds at least `share` of the content lines' text, or of
-    the article or main element around that. A page that is null or has no text gives an empty text.
+    It is the text of the article or main element that holds at least `share` of the content lines' text. Without
+    one, it is the text of the innermost element around all content lines and of the blocks beside it and its
+    parents, but for those that are mostly links. A page that is null or has no text gives an empty text.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -156,24 +164,29 @@ def main_text(html: str | None, share: float = 0.8) -> str:
         while element:
             held[id(element)] = held.get(id(element), 0) + len(line.text)
             element = element.parent
-    least = share * max(held.values())
-    holders = [_holder(line.element, held, least) for line, chosen in zip(lines, content, strict=True) if chosen]
-    region = article = min(holders, key=lambda element: held[id(element)])
+    chosen = [line.element for line, is_content in zip(lines, content, strict=True) if is_content]
+    most = max(held.values())
+    article = min((_holder(element, held, share * most) for element in chosen), key=lambda element: held[id(element)])
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    region = article or region
-    inside: dict[int, bool] = {id(region): True}
-
-    def within(element: Element | None) -> bool:
-        passed = []
-        while element and id(element) not in inside:
-            passed.append(id(element))
-            element = element.parent
-        found = bool(element) and inside[id(element)]
-        inside.update(dict.fromkeys(passed, found))
-        return found
-
-    return " ".join(line.text for line in lines if within(line.element))
+    region = article or _holder(chosen[0], held, most)
+    around, element = set(), region.parent
+    while element:
+        around.add(id(element))
+        element = element.parent
+    blocks: dict[int, list[Line]] = {}
+    for line in lines:
+        block = line.element
+        if id(block) in around:  # text right beside the region's parents is a block of its own
+            blocks[id(line)] = [line]
+            continue
+        while block is not region and block.parent and id(block.parent) not in around:
+            block = block.parent
+        blocks.setdefault(id(block), []).append(line)
+    kept = {id(line) for block, inside in blocks.items() for line in inside
+            if block == id(region) or not article
+            and 2 * sum(line.linked for line in inside) <= sum(len(line.text) for line in inside)}
+    return " ".join(line.text for line in lines if id(line) in kept)
 
 
 def _holder(element: Element, held: dict[int, int], least: float) -> Element:
