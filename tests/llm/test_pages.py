@@ -21,6 +21,11 @@ LONG = "This paragraph is long enough to stand out from the short lines of menus
      " ".join([LONG * 3] * 5 + [LONG * 50] + [LONG * 3] * 5)),
     (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Title</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div>",
      f"Title Lead. {LONG} {LONG}"),
+    (f"<div class='content has-sidebar'><article><p>{LONG}</p></article><div class=sidebar>{LONG}</div></div>", LONG),
+    (f"<div class='site no-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=share>Share this</div></div>", f"{LONG} {LONG}"),
+    (f"<form action=/><div id=search>Search</div><h1>Title</h1><p>{LONG}</p></form>", f"Title {LONG}"),
+    (f"<div><p>{LONG}</p></div><div id=comments><article><p>{LONG * 3}</p></article></div>", LONG),
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><article>{LONG}</article></div>", f"{LONG} {LONG}"),
     ("just text", "just text"), ("", ""), (None, ""), ("<script>only", ""), ("<div><p></p></div>", ""),
 ])
 def test_main_text(html, text):

@@ -2,7 +2,7 @@
 
 The standard library's parser streams a page's events into lines: runs of text between block elements.
 Elements that by name, class, id or role are menus, notices, adverts, comments and the like are left
-out. Of each remaining line, the ratio of text to tags is smoothed along the page with a Gaussian, and two
+out, unless they turn out to be wrapped around the page's content. Of each remaining line, the ratio of text to tags is smoothed along the page with a Gaussian, and two
 clusters of ratios give the threshold above which lines are content. The main text is everything in the
 article or main element that holds nearly all of that content, so short lines of an article stay with it. On
 pages without one, it is everything but the blocks beside the content that consist of links.
@@ -28,7 +28,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 APART = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select "
+    "aside audio button canvas dialog footer head iframe math menu nav noscript object script select "
     "style svg template textarea title video".split())
 # Words in a class, id or role that mark such parts.
 APART_WORDS = frozenset(
@@ -36,6 +36,8 @@ APART_WORDS = frozenset(
     "complementary consent contentinfo cookie cookies dialog disqus footer form gdpr login masthead menu modal "
     "nav navbar navigation newsletter notice notification pagination popup promo promotion related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Those among them that hold readers' words or other pages' teasers, at times in article elements.
+TEASER_WORDS = frozenset("comment comments disqus related replies".split())
 # An opening tag of the key closes an open element of the value, where the page omits the end tag.
 _IMPLIED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -43,11 +45,15 @@ _IMPLIED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 @dataclass
 class Element:
-    """An open or closed element of a page."""
+    """An open or closed element of a page; `apart` if it never holds main text, or is inside such a one.
+
+    `words` are those that set it apart unless it is wrapped around the content.
+    """
 
     tag: str
     parent: Element | None
     apart: bool
+    words: frozenset[str] = frozenset()
 
 
 @dataclass
@@ -75,19 +81,20 @@ class _Lines(HTMLParser):
             self.lines.append(Line(text, self._tags, self._linked, self._open))
         self._parts, self._tags, self._linked, self._in_link = [], 0, 0, False
 
-    def _apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         if self._open.apart or tag in APART:
-            return True
+            return Element(tag, self._open, True)
         if tag in ("html", "body", "main", "article"):
-            return any(k == "class" and "comment" in (v or "").lower().split() for k, v in attrs)
+            comment = any(k == "class" and "comment" in (v or "").lower().split() for k, v in attrs)
+            return Element(tag, self._open, False, frozenset(["comment"] if comment else []))
         element, inside = self._open, False
         while element and not inside:
             inside, element = element.tag in ("main", "article"), element.parent
         if tag == "header" and not inside:
-            return True
+            return Element(tag, self._open, True)
         words = {word for key, value in attrs if key in ("class", "id", "role")
-                 for word in re.split(r"[^a-z0-9]+", (value or "").lower())}
-        return bool(words & APART_WORDS) or "header" in words and not inside
+                 for word in re.split(r"[^a-z0-9]+", (value or "").lower())} | ({tag} & {"form"})
+        return Element(tag, self._open, False, frozenset(words & (APART_WORDS if inside else APART_WORDS | {"header"})))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -97,16 +104,16 @@ class _Lines(HTMLParser):
             if tag not in INLINE:
                 self.end_line()
             return
-        apart = self._apart(tag, attrs)
-        if tag in INLINE and apart == self._open.apart:
+        element = self._element(tag, attrs)
+        if tag in INLINE and element.apart == self._open.apart and not element.words:
             self._tags += 1
             self._in_link |= tag == "a"
             return
         self.end_line()
         if self._open.tag in _IMPLIED.get(tag, ()) or self._open.tag == "p":
             self._open = self._open.parent
-            apart = self._apart(tag, attrs)
-        self._open = Element(tag, self._open, apart)
+            element = self._element(tag, attrs)
+        self._open = element
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as browsers do: the slash means nothing in HTML
@@ -128,6 +135,50 @@ class _Lines(HTMLParser):
             self._linked += len("".join(data.split()))
 
 
+def lines_not_apart(lines: list[Line]) -> list[Line]:
+    """The lines outside of elements that their words set apart.
+
+    Such an element counts as a wrapper, and only what is set apart inside it is left out, if no article or main
+    element with text stands outside of it and it holds a main element, an article and more text than stands
+    outside, or most of the page's text. One of readers' words or teasers must hold nearly all of the text.
+    """
+    total, wrappers = sum(len(line.text) for line in lines), set()
+    while True:
+        free, outer, held = [], {}, {}
+        tags: dict[int | None, set[str]] = {None: set()}  # by outermost element set apart
+        for line in lines:
+            element, top, around = line.element, None, set()
+            while element:
+                around.add(element.tag)
+                if element.words and id(element) not in wrappers:
+                    top, inside = element, set(around)
+                element = element.parent
+            if top is None:
+                free.append(line)
+                tags[None] |= around
+                continue
+            outer[id(top)] = top
+            held[id(top)] = held.get(id(top), 0) + len(line.text)
+            tags.setdefault(id(top), set()).update(inside)
+        if not outer or tags[None] & {"article", "main"}:
+            return free
+        outside = sum(len(line.text) for line in free)
+        found = set()
+        for key, top in outer.items():
+            least = total / 2
+            if top.words & TEASER_WORDS:
+                least = 0.9 * total
+            elif "main" in tags[key]:
+                least = 0
+            elif "article" in tags[key]:
+                least = min(least, outside)
+            if held[key] > least:
+                found.add(key)
+        if not found:
+            return free
+        wrappers |= found
+
+
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines are content: those in the upper of two clusters of smoothed text-to-tag ratios."""
     reach = np.arange(-3, 4)
@@ -154,7 +205,7 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = lines_not_apart(parser.lines)
     if not lines:
         return ""
     content = content_lines(np.array([len(line.text) / (line.tags + 1) for line in lines]))
