@@ -44,10 +44,10 @@ def test_held_out_toxicity(spark, tables):
     assert counts.get((0, 1), 0) <= 0.02 * counts[0, 0]
 
 
-def test_one_edit_is_found_after_the_first_letter():
+def test_one_edit_is_found_anywhere():
     trie = toxicity.FuzzyTrie(["idiot", "stupid", "trash"])
-    words = ["idiot", "idiott", "idot", "idiat", "xdiot", "sttupid", "trahs", "tras", "id", ""]
-    assert [trie.find(w) for w in words] == ["idiot"] * 4 + [None, "stupid", None, "trash", None, None]
+    words = ["idiot", "idiott", "idot", "idiat", "xdiot", "sttupid", "trahs", "tras", "id", "", "idoit", "id1ot", "diiot", "diot", "xidiot", "diito"]
+    assert [trie.find(w) for w in words] == ["idiot"] * 5 + ["stupid", "trash", "trash", None, None] + ["idiot"] * 5 + [None]
 
 
 def test_misspelled_and_quoted_terms(spark):
@@ -58,6 +58,7 @@ def test_misspelled_and_quoted_terms(spark):
     model = toxicity.fit_toxicity_model(docs, labels)
     plain, quoted = model.score("what a blorgen he is"), model.score('they wrote "what a blorgen" in a letter')
     assert plain >= 0.7 > quoted and model.findings("a bloxgen")[-1] > 0
+    assert all(model.findings(f"a {word}")[-1] > 0 for word in ("bl0rgen", "vlorgen", "lborgen"))
     odd = spark.createDataFrame([(None, 1), ("", 2), ("calm " * 100_000, 3), ("BLORGEN!", 4)], "text string, score int")
     found = toxicity.score_toxicity(odd, model).collect()
     assert [r.predicted for r in found] == [0, 0, 0, 1] and all(0 <= r.score <= 1 for r in found)

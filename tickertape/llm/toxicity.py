@@ -22,16 +22,17 @@ from tickertape.llm.language_id import held_out
 from tickertape.llm.storage import stored
 from tickertape.sources.tables import read_table
 
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W_]+")
 _STEMS = range(4, 9)
 # Quotation marks by what closes them.
 _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
 
 
 class FuzzyTrie:
-    """A trie of words walked with a Levenshtein automaton that allows one edit after the first letter.
+    """A trie of words walked with a Levenshtein automaton that allows one edit.
 
-    The states of both together are worked out once, when a text first reaches them.
+    An edit is a letter more, less or changed, or two neighbours swapped. The states of both together are worked out once, when a text first reaches them.
     """
 
     def __init__(self, words: list[str]):
@@ -48,30 +49,40 @@ class FuzzyTrie:
         self._states: dict[frozenset, dict] = {}
         self._start = self._state({(0, 0)})
 
-    def _state(self, places: set[tuple[int, int]]) -> dict:
-        """The transitions of a set of (trie node, edits); `None` leads to the word that it accepts."""
-        places |= {(child, 1) for node, edits in places if not edits and node
+    def _state(self, places: set[tuple[int, int | str]]) -> dict:
+        """The transitions of a set of (trie node, edits); `None` leads to the word that it accepts.
+
+        Amid a swap, a letter stands for the edits: the one that must follow to reach the node.
+        """
+        places |= {(child, 1) for node, edits in places if edits == 0
                    for child in self._children[node].values()}
         key = frozenset(places)
         if key not in self._states:
-            ends = sorted((edits, self._word[node]) for node, edits in key if node in self._word)
+            ends = sorted((edits, self._word[node]) for node, edits in key if node in self._word and edits in (0, 1))
             self._states[key] = {None: ends[0][1] if ends else None, "places": key}
         return self._states[key]
 
     def _step(self, state: dict, letter: str) -> dict | None:
         after = set()
         for node, edits in state["places"]:
+            if isinstance(edits, str):
+                if edits == letter:
+                    after.add((node, 1))
+                continue
             child = self._children[node].get(letter)
             if child is not None:
                 after.add((child, edits))
-            if node and not edits:
+            if not edits:
                 after.add((node, 1))
-                after.update((other, 1) for other in self._children[node].values())
+                for first, other in self._children[node].items():
+                    after.add((other, 1))
+                    if letter in self._children[other]:
+                        after.add((self._children[other][letter], first))
         state[letter] = self._state(after) if after else None
         return state[letter]
 
     def find(self, word: str) -> str | None:
-        """A word of the trie within one edit, the closest first; the first letter must agree."""
+        """A word of the trie within one edit, the closest first."""
         state = self._start
         for letter in word:
             state = state[letter] if letter in state else self._step(state, letter)
@@ -143,7 +154,10 @@ class ToxicityModel:
         text = (text or "").lower()
         own = {} if label is None else {"toxic": int(label), "clean": 1 - int(label)}
         exact, fuzzy = [0.0, 0.0, 0.0], 0.0
-        for word in set(_WORD.findall(text)):
+        words = set(_WORD.findall(text))
+        for word in [word for word in words if not word.isalpha()]:  # digits may stand for letters or beside a word
+            words.update(_LETTERS.findall(word))
+        for word in words:
             found = self._terms(word)
             if not found:
                 continue
