@@ -22,7 +22,7 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 _SETTLED = "ɏ"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves; the other bytes follow from U+0100 on.
@@ -66,7 +66,7 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._marks = {mark: self._piece_ids(mark) for mark in ".,"}
         self._words = _Remembered(self._word_ids, cache_words)
 
