@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tickertape.llm import chunked_bpe, packing, token_files
+from tickertape.llm import chunked_bpe, greedy_bpe, packing, token_files
 from tickertape.llm.storage import new_folder, tokenizer_path
 from tickertape.llm.tokens import TokenEncoder
 
@@ -98,10 +99,44 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(docs, chunk_chars, overl
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_guessed_tokens_give_the_ids_of_the_library():
+    """Runs of few characters, where most guesses fail, and joined tokens, where most hold."""
+    file, draw = tokenizer_path("byte_bpe_50k.json"), random.Random(5)
+    tokenizer, encoder = Tokenizer.from_file(file), greedy_bpe.GreedyEncoder(file, cache_spans=10)
+    vocabulary = [token.replace("Ġ", " ") for token in tokenizer.get_vocab() if token.replace("Ġ", "").isascii()]
+    texts = ["".join(draw.choices(kind, k=draw.randrange(60))) for kind in ("aA ", "=-*", "thein é", vocabulary)
+             for _ in range(500)] + ["a" * n + "=" * n for n in range(100)]
+    texts = [text for text in texts if "<|endoftext|>" not in text]
+    for at in range(0, len(texts), 700):
+        part = texts[at : at + 700]
+        ids = encoder.encode(part)
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [
+            e.ids for e in tokenizer.encode_batch(part, add_special_tokens=False)]
+        assert [encoder.decode(i) for i in ids] == part
+    assert encoder.guessed > 500 and encoder.merged > 500
+
+
+def test_documents_are_encoded_and_decoded(docs, expected):
+    file = tokenizer_path("byte_bpe_50k.json")
+    docs = docs.union(docs.where("doc_id = 10"))  # a repeated row
+    rows = greedy_bpe.text_digests(greedy_bpe.decode_documents(greedy_bpe.encode_documents(docs, file), file)).collect()
+    assert len(rows) == len(TEXTS) + 1
+    for row in rows:
+        assert row.n_tokens == len(expected[row.doc_id])
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, expected[row.doc_id])).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((TEXTS[10 - row.doc_id] or "").encode()).hexdigest()
+
+
+def test_merges_must_follow_their_parts():
+    with pytest.raises(ValueError):
+        greedy_bpe.MergeHistory({"a": 0, "ab": 1, "b": 2, "abb": 3}, [("ab", "b"), ("a", "b")])
+
+
 def test_empty_tables(spark, docs):
     none, file = docs.limit(0), tokenizer_path("byte_bpe_50k.json")
     path = new_folder(spark, "test-tokens")
     token_files.write_token_files(none, path, file)
     assert token_files.document_checksums(token_files.read_token_files(spark, path)).count() == 0
     assert packing.pack_documents(none, file).count() == 0
+    assert greedy_bpe.encode_documents(none, file).count() == 0
     assert chunked_bpe.encode_documents(none, tokenizer_path("byte_bpe_multi_50k.tiktoken")).count() == 0
