@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertape.session import work_dir
+from tickertape.sources.sinks import materialize
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_rows: int = 500_000,
                 salts: int = 64) -> DataFrame:
     """Inner join of ``rows`` with ``lookup``, which holds one row per key.
 
-    The lookup rows are computed and counted first. Up to ``broadcast_rows``
+    The lookup rows are stored and counted first. Up to ``broadcast_rows``
     of them are sent to every task, and ``rows`` stay where they are. Beyond
     that, each lookup row is repeated ``salts`` times, and the rows of a key
     are dealt over as many tasks.
     """
-    lookup = lookup.checkpoint()
+    spark = rows.sparkSession
+    lookup = materialize(spark, lookup, work_dir(spark, "staging", f"lookup-{uuid.uuid4().hex[:12]}"))
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), keys)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
