@@ -47,7 +47,7 @@ def texts():
     return [*rows, *rows[:20], (None, "en"), ("", None), ("ab,ab;ab ab", "fr"), (("ab c " * 30 + ". ") * 300, "en")]
 
 
-@pytest.mark.parametrize("shards, field_bits", [(2, 20), (3, 6), (1, 20)])
+@pytest.mark.parametrize("shards, field_bits", [(2, 20), (3, 8), (4, 5), (1, 20)])
 def test_collocations_equal_plain_counts(spark, texts, shards, field_bits):
     docs = spark.createDataFrame([(*row, 1, "x") for row in texts], "text string, lang string, n long, phrase string")
     found = phrase_mining.collocations(docs.repartition(3), least=12, top=40, shards=shards, field_bits=field_bits)

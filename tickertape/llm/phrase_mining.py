@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,14 +107,13 @@ def marked(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def scan_shard(shard: DataFrame, frequent: np.ndarray, finished: np.ndarray | None, parts: int) -> DataFrame:
+def scan_shard(shard: DataFrame, frequent: Broadcast, finished: Broadcast | None, parts: int) -> DataFrame:
     """Count the phrases of a shard (text, lang) that are due, by hash.
 
-    Due are phrases that are not frequent yet, extend two frequent ones, and didn't do so one cycle ago
+    Due are phrases that are not frequent yet, that extend two frequent ones, and that didn't one cycle ago
     (`finished`, the field of that time; null in the first cycle, in which words are due as well). Returns
     rows of sorted hashes with their counts, up to 255, for each of `parts` ranges of hashes.
     """
-    fields = shard.sparkSession.sparkContext.broadcast((frequent, finished))
 
     def pack(found: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -126,7 +126,7 @@ def scan_shard(shard: DataFrame, frequent: np.ndarray, finished: np.ndarray | No
                                 "counts": [counts[r].tobytes() for r in ranges]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = fields.value
+        now, before = frequent.value, finished and finished.value
         found, held = [], 0
         for words in words_of(batches):
             at, hashes = np.arange(len(words.hash)), words.hash
@@ -136,10 +136,10 @@ def scan_shard(shard: DataFrame, frequent: np.ndarray, finished: np.ndarray | No
                 found.append(hashes[~known & ~over])
                 held += len(found[-1])
                 if length < LONGEST:
-                    shorter = hashes[known]
-                    at, hashes, first = words.longer(at[known], shorter, length)
-                    over = np.zeros(len(at), bool) if before is None else (
-                        marked(before, shorter[first]) & marked(before, shorter[first + 1]))
+                    # What longer phrases could extend one cycle ago, they have been counted with.
+                    then = over[known] if before is None else over[known] & marked(before, hashes[known])
+                    at, hashes, first = words.longer(at[known], hashes[known], length)
+                    over = then[first] & then[first + 1]
             if held > 4_000_000:
                 yield pack(found)
                 found, held = [], 0
@@ -169,22 +169,33 @@ def newly_frequent(counts: DataFrame, least: int, parts: int, field_bytes: int)
     return field.ravel()
 
 
-def frequent_phrases(docs: DataFrame, least: int, shards: int, field_bits: int) -> np.ndarray:
-    """A field that marks at least the phrases (1 to 4 words) that occur `least` times in a language."""
+def frequent_phrases(docs: DataFrame, least: int, shards: int, field_bits: int | None) -> np.ndarray:
+    """A field that marks at least the phrases (1 to 4 words) that occur `least` times in a language.
+
+    It has a bit for every 32 bytes of text, unless `field_bits` sets the power of two, but 128 MB at most.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 2 ** min(field_bits - 3, max(0, int(size // 32_000_000).bit_length()))
-    fields, counts, changed, step = [np.zeros(2 ** (field_bits - 3), np.uint8)], [], 0, 0
+    field_bits = field_bits or min(30, max(10, int(size // 32).bit_length()))
+    parts = 2 ** min(field_bits - 3, int(size // 32_000_000).bit_length())
+    context = docs.sparkSession.sparkContext
+    field, counts, changed, step = np.zeros(2 ** (field_bits - 3), np.uint8), [], 0, 0
+    fields = [context.broadcast(field)]
     while step < min(changed + shards, LONGEST * shards):
         shard = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        finished = fields[step - shards] if step >= shards else None
-        counts.append(stored(scan_shard(shard, fields[step], finished, parts), "phrase-counts"))
+        finished = fields.pop(0) if step >= shards else None
+        counts.append(stored(scan_shard(shard, fields[-1], finished, parts), "phrase-counts"))
+        if finished:
+            finished.destroy()
         # No phrase is counted for longer than a cycle.
         recent = reduce(DataFrame.union, counts[-shards:])
-        fields.append(fields[step] | newly_frequent(recent, least, parts, len(fields[0])))
+        more = field | newly_frequent(recent, least, parts, len(field))
         step += 1
-        if (fields[step] != fields[step - 1]).any():
-            changed = step
-    return fields[-1]
+        changed = step if (more != field).any() else changed
+        field = more
+        fields.append(context.broadcast(field))
+    for old in fields:
+        old.destroy()
+    return field
 
 
 def exact_counts(docs: DataFrame, field: np.ndarray) -> DataFrame:
@@ -240,7 +251,7 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     return weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
-def collocations(docs: DataFrame, least: int = 30, top: int = 2_000, shards: int = 2, field_bits: int = 27) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 30, top: int = 2_000, shards: int = 2, field_bits: int | None = None) -> DataFrame:
     """The `top` collocations of each language in `docs` (text, lang), best first.
 
     Texts are lower-cased (A to Z) and end a piece at punctuation and line breaks; phrases are 2 to 4
