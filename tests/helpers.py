@@ -71,9 +71,9 @@ def same_rows(a, b):
 
 
 def duck(base_dir):
-    """A DuckDB connection with the three tables of ``base_dir`` as views."""
+    """A DuckDB connection with the tables of ``base_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("quotes", "companies", "company_updates", "quote_lines"):
+    for t in ("quotes", "companies", "company_updates", "quote_lines", "vendor_history"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base_dir}/{t}.parquet'")
     return con

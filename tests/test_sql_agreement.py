@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 from helpers import duck, same_rows
 from tickertape.plans import (
-    cleaning, deliveries, market, pipeline, quality, resize, streams, trends, yearly,
+    cleaning, deliveries, history, market, pipeline, quality, resize, streams, trends, yearly,
 )
 
 CASES = [
@@ -70,6 +70,13 @@ CASES = [
     (market.sector_year_report, market.SECTOR_YEAR_REPORT_SQL),
     (deliveries.csv_analysis_run, deliveries.CSV_ANALYSIS_RUN_SQL),
     (deliveries.backfill_quotes, deliveries.BACKFILL_QUOTES_SQL),
+    (history.split_adjustments, history.SPLIT_ADJUSTMENTS_SQL),
+    (history.quotes_as_of, history.QUOTES_AS_OF_SQL),
+    (history.price_history_run, history.PRICE_HISTORY_RUN_SQL),
+    (market.exchange_year_report, market.EXCHANGE_YEAR_REPORT_SQL),
+    (market.max_drawdown, market.MAX_DRAWDOWN_SQL),
+    (market.momentum_backtest, market.MOMENTUM_BACKTEST_SQL),
+    (streams.stream_silent_tickers, streams.STREAM_SILENT_TICKERS_SQL),
     (pipeline.stock_analysis_run, pipeline.STOCK_ANALYSIS_RUN_SQL),
 ]
 

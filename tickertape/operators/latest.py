@@ -9,15 +9,13 @@ table as one pass, and merging the same rows again changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertape.session import path_exists, work_dir
-from tickertape.sources.sinks import delete_folder, read_stored
+from tickertape.session import path_exists
+from tickertape.sources.sinks import finish_replacement, read_stored, replace_partitions
 from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
 LATEST_ORDER = ["received_at", "close", "volume", "open", "adj_close", "low", "high"]
@@ -41,23 +39,20 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     (a few values), so the stored table is read, merged and rewritten in
     those partitions only. Month folders suit a stream of small batches (a
     batch of recent bars and a few late ones rewrites a few months); year
-    folders suit large batch loads. The merged periods are first written to a
-    staging folder of this run, since a table cannot be read and overwritten
-    by one job; the staging folder is removed afterwards.
+    folders suit large batch loads. A merge that a stop has cut short is
+    finished first, so no stored row is lost.
     """
     fresh = latest_per_day(updates.select(*QUOTE_COLUMNS))
     if not path_exists(spark, table_path):
         _write_by_period(fresh, table_path, granularity)
         return read_latest(spark, table_path)
+    finish_replacement(spark, table_path, _SCHEMA, "period")
     fresh = fresh.withColumn("period", _period(granularity))
     fresh.persist(StorageLevel.DISK_ONLY)
     touched = [row.period for row in fresh.select("period").distinct().collect()]
     current = read_stored(spark, table_path, _SCHEMA).where(F.col("period").isin(touched))
     merged = latest_per_day(current.select(*QUOTE_COLUMNS).unionByName(fresh.select(*QUOTE_COLUMNS)))
-    staging = work_dir(spark, "staging", f"merge-{uuid.uuid4().hex[:12]}")
-    _write_by_period(merged, staging, granularity)
-    _write_by_period(read_latest(spark, staging), table_path, granularity)
-    delete_folder(spark, staging)
+    replace_partitions(spark, merged.withColumn("period", _period(granularity)), table_path, "period")
     fresh.unpersist()
     return read_latest(spark, table_path)
 
@@ -69,7 +64,7 @@ def _period(granularity: str) -> Column:
 
 
 def _write_by_period(df: DataFrame, path: str, granularity: str) -> None:
-    """Replace the folders of the periods in ``df``, one folder per period.
+    """Write a new table with one folder per period.
 
     Rows are rebalanced by period before writing, so each task writes few
     folders; adaptive execution splits a period that is too large for one

@@ -46,19 +46,23 @@ def restated_days(clean_quotes: DataFrame) -> DataFrame:
         "first_received", "last_received", "latest_close")
 
 
-def range_violations(quotes: DataFrame) -> DataFrame:
-    """Rows whose low exceeds high, or whose close or open lies outside [low, high]."""
+def range_violation() -> Column:
+    """What is wrong with a bar whose low exceeds high, or whose close or open lies outside [low, high]; else null."""
     low, high = F.col("low"), F.col("high")
     bounds = is_valid_number("low") & is_valid_number("high")
 
     def outside(c: str) -> Column:
         return is_valid_number(c) & ((F.col(c) < low) | (F.col(c) > high))
 
-    violation = (F.when(~bounds, None)
-                 .when(low > high, "low_above_high")
-                 .when(outside("close"), "close_outside")
-                 .when(outside("open"), "open_outside"))
-    tagged = quotes.select(*QUOTE_COLUMNS, violation.alias("violation"))
+    return (F.when(~bounds, None)
+            .when(low > high, "low_above_high")
+            .when(outside("close"), "close_outside")
+            .when(outside("open"), "open_outside"))
+
+
+def range_violations(quotes: DataFrame) -> DataFrame:
+    """Rows whose values contradict their own range, with the violation."""
+    tagged = quotes.select(*QUOTE_COLUMNS, range_violation().alias("violation"))
     return tagged.where(F.col("violation").isNotNull())
 
 

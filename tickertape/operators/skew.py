@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.session import work_dir
-from tickertape.sources.sinks import materialize
+from tickertape.sources.sinks import staged
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_rows: int = 500_000,
@@ -20,8 +17,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_r
     that, each lookup row is repeated ``salts`` times, and the rows of a key
     are dealt over as many tasks.
     """
-    spark = rows.sparkSession
-    lookup = materialize(spark, lookup, work_dir(spark, "staging", f"lookup-{uuid.uuid4().hex[:12]}"))
+    lookup = staged(lookup, "lookup")
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), keys)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))

@@ -125,11 +125,13 @@ nm AS (SELECT DISTINCT ticker, name FROM cc)
 {YEARLY_STATS_BODY}
 """
 
+# Delivered bars that pass the price cleaning with the feed's moments of close (`s`).
+DELIVERED_BARS_SQL = f"""SELECT p.* FROM ({_PARSED_SELECT}) p, s
+      WHERE {_USABLE} AND sd_close > 0 AND abs((close - mean_close) / sd_close) < 3 AND {_IN_RANGE}"""
+
 BACKFILL_QUOTES_SQL = f"""
 WITH {CLEANED_CTES}, {CLASSIFIED_LINES_CTES}, s AS ({CLOSE_MOMENTS_SQL}),
-v AS (SELECT p.* FROM ({_PARSED_SELECT}) p, s
-      WHERE {_USABLE} AND sd_close > 0 AND abs((close - mean_close) / sd_close) < 3 AND {_IN_RANGE}
-        AND NOT EXISTS (SELECT 1 FROM cq WHERE cq.ticker = p.ticker AND cq.date = p.date))
+v AS ({DELIVERED_BARS_SQL} AND NOT EXISTS (SELECT 1 FROM cq WHERE cq.ticker = p.ticker AND cq.date = p.date))
 SELECT ticker, date, open, close, adj_close, low, high, volume, file_name, line_no FROM v
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY file_name DESC, line_no DESC) = 1
 """

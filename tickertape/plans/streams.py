@@ -22,6 +22,7 @@ from tickertape.plans.yearly import ROLLUP_CTES, YEARLY_STATS_BODY
 from tickertape.session import job_dir
 from tickertape.sources.sinks import materialize, read_stored
 from tickertape.sources.tables import QUOTE_COLUMNS, read_companies
+from tickertape.streaming.silence import SILENCE_SCHEMA, report_silences
 from tickertape.streaming.feed import (
     CLEAN_SCHEMA, append_new_rows, clean_stream, finish_state, quote_stream, run_until_caught_up, table_stream, upsert_by_key,
     yearly_state,
@@ -72,6 +73,14 @@ SELECT ticker, date, received_at, close, period_start, period_closed_at,
 FROM t WHERE epoch_us(received_at) >= epoch_us(period_closed_at)
 """
 
+# A row of a ticker's feed is followed by another within 30 days, unless the ticker falls silent.
+STREAM_SILENT_TICKERS_SQL = """
+WITH r AS (SELECT DISTINCT ticker, received_at AS r FROM quotes),
+n AS (SELECT ticker, r, lead(r) OVER (PARTITION BY ticker ORDER BY r) AS following, max(r) OVER () AS feed_end FROM r)
+SELECT ticker, r AS last_received_at, r + INTERVAL 30 DAY AS silent_at FROM n
+WHERE coalesce(following, feed_end) > r + INTERVAL 30 DAY
+"""
+
 STREAM_TREND_GROUPS_SQL = (
     f"WITH {_STREAM_CLEANED_CTES}, {CALENDAR_RUNS_CTES} {GROUPS_OF_RUNS_SELECT}")
 
@@ -235,3 +244,16 @@ def stream_late_rows(spark: SparkSession, base_dir: str, root: str | None = None
     run_until_caught_up(live_monthly_state(clean, grace_days).writeStream.outputMode("update")
                         .foreachBatch(update_live), f"{out}/live_checkpoint")
     return read_stored(spark, f"{out}/corrections", f"{LATE_SCHEMA}, batch_id bigint").drop("batch_id")
+
+
+def stream_silent_tickers(spark: SparkSession, base_dir: str, root: str | None = None,
+                          file_glob: str = FEED_GLOB, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Report tickers that stop sending rows, batch by batch; the raw feed streams in its order of arrival."""
+    out = f"{_root(spark, base_dir, root)}/stream_silent_tickers"
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        report_silences(batch.sparkSession, batch.select("ticker", "received_at"), batch_id, out)
+
+    feed = quote_stream(spark, base_dir, file_glob, max_files_per_trigger)
+    run_until_caught_up(feed.writeStream.foreachBatch(report), f"{out}/checkpoint")
+    return read_stored(spark, f"{out}/silences", SILENCE_SCHEMA).drop("batch_id")

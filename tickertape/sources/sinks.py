@@ -7,11 +7,13 @@ used on aggregated results, never on the raw feed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertape.session import path_exists
+from tickertape.session import path_exists, work_dir
 
 
 def _norm(path: str) -> str:
@@ -47,6 +49,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new staging folder and read back, for results that a job uses several times."""
+    spark = df.sparkSession
+    path = work_dir(spark, "staging", f"{name}-{uuid.uuid4().hex[:12]}")
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A stored table with its declared schema; no rows if nothing was written yet.
 
@@ -65,6 +75,37 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _pending(table_path: str) -> str:
+    return f"{table_path}-pending"
+
+
+def _apply(spark: SparkSession, staging: str, table_path: str, schema: T.StructType, partition_col: str) -> None:
+    rows = spark.read.schema(schema).parquet(staging)
+    (rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table_path))
+    spark.createDataFrame([("",)], "value string").write.mode("overwrite").text(_pending(table_path))
+
+
+def finish_replacement(spark: SparkSession, table_path: str, schema: T.StructType, partition_col: str) -> None:
+    """Repeat a replacement of partitions that an earlier run began but may not have ended."""
+    if path_exists(spark, _pending(table_path)):
+        for row in spark.read.schema("value string").text(_pending(table_path)).where("value != ''").collect():
+            _apply(spark, row.value, table_path, schema, partition_col)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table_path: str, partition_col: str) -> None:
+    """Replace the partitions of a table that ``rows`` fall into; ``rows`` may be read from that table.
+
+    Spark deletes a partition before it moves the new one in. So the rows are first stored in a staging
+    folder, whose name is noted beside the table. After a stop, `finish_replacement` goes on from there.
+    """
+    staging = work_dir(spark, "staging", f"replace-{uuid.uuid4().hex[:12]}")
+    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staging)
+    spark.createDataFrame([(staging,)], "value string").write.mode("overwrite").text(_pending(table_path))
+    _apply(spark, staging, table_path, rows.schema, partition_col)
+    delete_folder(spark, staging)
+
+
 def write_csv_report(df: DataFrame, path: str, header: bool = True, sep: str = ",",
                      order_by: list[str] | None = None) -> None:
     """One CSV file with a header; quotes doubled inside quoted fields."""

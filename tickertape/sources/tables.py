@@ -1,4 +1,4 @@
-"""Typed readers for the three input tables.
+"""Typed readers for the input tables.
 
 Schemas are declared rather than inferred, so a scan never runs an extra
 inference pass and every job sees the same types whatever the files hold.
@@ -45,11 +45,20 @@ QUOTE_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+VENDOR_HISTORY_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("issuer", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("adj_close", T.DoubleType()),
+])
+
 _SCHEMAS = {
     "quotes": QUOTES_SCHEMA,
     "companies": COMPANIES_SCHEMA,
     "company_updates": COMPANIES_SCHEMA,
     "quote_lines": QUOTE_LINES_SCHEMA,
+    "vendor_history": VENDOR_HISTORY_SCHEMA,
 }
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertape.functions.numeric import exact_sum
 from tickertape.operators.cleaning import complete_row, in_date_range, positive
-from tickertape.session import path_exists, work_dir
-from tickertape.sources.sinks import delete_folder, read_stored
+from tickertape.session import path_exists
+from tickertape.sources.sinks import finish_replacement, read_stored, replace_partitions
 from tickertape.sources.tables import QUOTE_COLUMNS, QUOTES_SCHEMA
 
 # The cleaned table has one folder per year of arrival.
 CLEAN_SCHEMA = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("received_year", T.IntegerType())])
 
 
+# Files land with any timestamp, such as restored or copied ones. By default, Spark would skip
+# those that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
+
 def quote_stream(spark: SparkSession, base_dir: str, pattern: str = "quotes*.parquet",
                  max_files_per_trigger: int = 1000) -> DataFrame:
     """The price feed as a stream of the Parquet files that match ``pattern`` in ``base_dir``.
@@ -28,12 +31,14 @@ def quote_stream(spark: SparkSession, base_dir: str, pattern: str = "quotes*.par
     micro-batches of at most ``max_files_per_trigger`` files.
     """
     return (spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", _ANY_AGE)
             .parquet(f"{base_dir.rstrip('/')}/{pattern}"))
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The cleaned table as a stream of its new files, in bounded micro-batches."""
     return (spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", _ANY_AGE)
             .parquet(path).select(*QUOTE_COLUMNS))
 
 
@@ -83,22 +88,18 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, table_path: str, keys: l
 
     The table is partitioned by ``partition_col`` (a function of the key).
     The partitions that the rows touch are found first (a few values), so
-    only those are read and rewritten, through a staging folder of this call
-    that is removed afterwards. Re-applying the same rows leaves the table
-    unchanged.
+    only those are read and rewritten; what a stop has cut short is finished
+    first. Re-applying the same rows leaves the table unchanged.
     """
     if not path_exists(spark, table_path):
         rows.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
         return
+    finish_replacement(spark, table_path, rows.schema, partition_col)
     rows = rows.persist(StorageLevel.DISK_ONLY)
     touched = [row[0] for row in rows.select(partition_col).distinct().collect()]
     stored = read_stored(spark, table_path, rows.schema).where(F.col(partition_col).isin(touched))
     merged = stored.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
-    staging = work_dir(spark, "staging", f"upsert-{uuid.uuid4().hex[:12]}")
-    merged.write.partitionBy(partition_col).parquet(staging)
-    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    delete_folder(spark, staging)
+    replace_partitions(spark, merged, table_path, partition_col)
     rows.unpersist()
 
 
