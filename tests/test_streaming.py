@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
+import shutil
+import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from helpers import rows_of
+from helpers import bar, duck, quotes, rows_of, same_rows
 from tickertape.operators.cleaning import (
     clean_companies, complete_row, in_date_range, positive,
 )
-from tickertape.operators.latest import latest_per_day
+from tickertape.operators.latest import latest_per_day, merge_latest, read_latest
 from tickertape.operators.trends import trend_groups
 from tickertape.operators.yearly import yearly_stats
 from tickertape.plans import streams
+from tickertape.sources import sinks
 from tickertape.sources.tables import QUOTE_COLUMNS, read_companies, read_quotes
+from tickertape.streaming.feed import upsert_by_key
 
 GLOB = "part-*.parquet"
 
@@ -77,3 +82,51 @@ def test_yearly_stream_updates_old_years_across_batches(spark, scratch):
     final = streams.stream_yearly_stats(spark, feed, root, GLOB)
     assert rows_of(final) == rows_of(yearly_stats(expected_stream_clean(raw), companies))
     assert seen == sorted(seen)
+
+
+def test_silences_are_told_once_across_restarts(spark, scratch):
+    root, told = os.path.join(scratch, "out"), []
+    for feed, raw in land_in_batches(spark, scratch, n_batches=5):
+        told.append(streams.stream_silent_tickers(spark, feed, root, GLOB).count())
+    again = streams.stream_silent_tickers(spark, feed, root, GLOB).collect()
+    want = duck(os.path.join(data_root(), "sf0.001")).sql(streams.STREAM_SILENT_TICKERS_SQL).fetchall()
+    assert same_rows(again, want)
+    assert 0 < told[1] < told[-1] == len(want)
+
+
+def test_files_with_old_timestamps_are_read(spark, scratch):
+    """Restored files may be dated long before those that have been read."""
+    for name, days, ticker in (("quotes-1.parquet", 0, "AAA"), ("quotes-2.parquet", 900, "BBB")):
+        part = os.path.join(scratch, "part", name)
+        quotes(spark, [bar(ticker, 1, "2001-01-02")]).coalesce(1).write.parquet(part)
+        source = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        os.makedirs(os.path.join(scratch, "feed"), exist_ok=True)
+        target = shutil.copy(os.path.join(part, source), os.path.join(scratch, "feed", name))
+        os.utime(target, (time.time() - days * 86_400,) * 2)
+        found = streams.stream_latest_quotes(spark, os.path.join(scratch, "feed"), os.path.join(scratch, "out"))
+    assert {r.ticker for r in found.collect()} == {"AAA", "BBB"}
+
+
+@pytest.mark.parametrize("deleted", [True, False])
+def test_a_merge_that_stopped_is_finished(spark, scratch, monkeypatch, deleted):
+    """A stop comes right after Spark has deleted the partition that it replaces, or before."""
+    table, keyed = os.path.join(scratch, "latest"), os.path.join(scratch, "keyed")
+    old, new = quotes(spark, [bar("OLD", 1, "2001-01-02")]), quotes(spark, [bar("NEW", 2, "2001-01-03")])
+    merge_latest(spark, old, table)
+    upsert_by_key(spark, old.withColumn("year", F.year("date")), keyed, ["ticker"])
+
+    def stop(spark, staging, path, *args):
+        if deleted:
+            shutil.rmtree(next(os.path.join(path, f) for f in os.listdir(path) if "=" in f))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_apply", stop)
+        with pytest.raises(RuntimeError):
+            merge_latest(spark, new, table)
+        with pytest.raises(RuntimeError):
+            upsert_by_key(spark, new.withColumn("year", F.year("date")), keyed, ["ticker"])
+    merge_latest(spark, new, table)
+    upsert_by_key(spark, new.withColumn("year", F.year("date")), keyed, ["ticker"])
+    assert {r.ticker for r in read_latest(spark, table).collect()} == {"OLD", "NEW"}
+    assert {r.ticker for r in spark.read.parquet(keyed).collect()} == {"OLD", "NEW"}
