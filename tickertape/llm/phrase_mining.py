@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.storage import stored
-from tickertape.operators.skew import join_lookup
 from tickertape.sources.tables import read_table
 
 LONGEST = 4
@@ -107,6 +106,15 @@ def marked(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """The highest five bytes of each hash; phrases that these confuse are told apart by the last scan."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpacked_hashes(packed: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(packed, np.uint8).reshape(-1, 5), ((0, 0), (3, 0))).view("<u8").ravel()
+
+
 def scan_shard(shard: DataFrame, frequent: Broadcast, finished: Broadcast | None, parts: int) -> DataFrame:
     """Count the phrases of a shard (text, lang) that are due, by hash.
 
@@ -122,7 +130,7 @@ def scan_shard(shard: DataFrame, frequent: Broadcast, finished: Broadcast | None
         cuts = [0, *np.searchsorted(hashes, bounds), len(hashes)]
         ranges = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
         return pa.record_batch({"part": pa.array(range(parts), pa.int32()),
-                                "hashes": [hashes[r].tobytes() for r in ranges],
+                                "hashes": [packed_hashes(hashes[r]) for r in ranges],
                                 "counts": [counts[r].tobytes() for r in ranges]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +161,7 @@ def newly_frequent(counts: DataFrame, least: int, parts: int, field_bytes: int)
     """A field of the phrases whose counts add up to `least`; each range of hashes gives its share of it."""
 
     def mark(part: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(part["hashes"]), np.uint64)
+        hashes = unpacked_hashes(b"".join(part["hashes"]))
         counts = np.frombuffer(b"".join(part["counts"]), np.uint8)
         order = np.argsort(hashes)
         hashes, counts = hashes[order], counts[order].astype(np.int64)
@@ -242,7 +250,8 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     sides = cuts.select("lang", "phrase", "a", "k", F.posexplode(F.array(
         F.array_join(F.slice(words, F.lit(1), F.col("k")), " "),
         F.array_join(F.slice(words, F.col("k") + 1, F.col("length") - F.col("k")), " "))).alias("side", "part"))
-    found = join_lookup(sides, counts.where("length > 0").select("lang", F.col("phrase").alias("part"), "n"), ["lang", "part"])
+    # A frequent word ends many phrases; adaptive execution splits its share of the join.
+    found = sides.join(counts.where("length > 0").select("lang", F.col("phrase").alias("part"), "n"), ["lang", "part"])
     judged = found.groupBy("lang", "phrase", "a", "k").agg(
         F.max(F.when(F.col("side") == 0, F.col("n"))).alias("l"), F.max(F.when(F.col("side") == 1, F.col("n"))).alias("r"))
     score = F.expr("2000000 * cast(a as decimal(20, 0)) div (l + r)")
