@@ -27,10 +27,10 @@ def test_languages_of_odd_rows(spark):
     rows = [("kala mika tola " * n, "xx") for n in range(1, 9)] + [("brost grunf stirk " * n, "yy") for n in range(1, 9)]
     model = language_id.fit_language_model(spark.createDataFrame([*rows, (None, "xx"), ("abc", None)], "text string, lang string"))
     odd = spark.createDataFrame([("MIKA, kala!", "a"), ("12 %% ", "b"), (None, "c"), ("", "d"), ("grunf " * 50_000, "e"),
-                                 ("MIKA, kala!", "a")], "text string, score string")
+                                 ("MIKA, kala!", "a")], "text string, score string").withColumn("_language", F.lit(1)).withColumn("row", F.lit(2))
     found = language_id.identify_languages(odd, model).collect()
     assert [r.lang_pred for r in found] == ["xx", "und", "und", "und", "yy", "xx"]
-    assert all(0 <= r.score <= 1 for r in found)
+    assert all(0 <= r.score <= 1 and (r["_language"], r["row"]) == (1, 2) for r in found)
     none = spark.createDataFrame([], "text string, lang string")
     assert language_id.identify_languages(odd, language_id.fit_language_model(none)).first().lang_pred == "und"
     assert language_id.identify_languages(none, model).count() == 0

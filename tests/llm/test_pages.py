@@ -42,6 +42,7 @@ def test_rules_and_aliases(spark):
     aliases = spark.createDataFrame([
         ("http://a.org/x", "https://example.com/en/1"), ("http://a.org/x", "http://b.org/y?z"),
         ("http://c.org/", "http://www.example.com/en/"), ("http://c.org/", "http://d.net/es/"),
+        ("http://f.org", "http://example.com/en/2"), ("http://g.org/", "http://example.com/en/3"),
         (None, "http://a.org/x"), ("no url", "http://e.org/")], "source string, target string")
     cases = [
         ("http://A.org/x#q", "a.org", "/x", None, "block"), ("http://b.org/y", "b.org", "/y", None, "block"),
@@ -50,6 +51,7 @@ def test_rules_and_aliases(spark):
         ("HTTP://M.Example.com/en/?a", "m.example.com", "/en/", "example.com/en/", "block"),
         ("https://www.example.com/en/2", "www.example.com", "/en/2", "www.example.com/en/", "allow"),
         ("https://notexample.com/en/2", "notexample.com", "/en/2", "com/", "allow"),
+        ("https://f.org/", "f.org", "/", None, "block"), ("https://g.org", "g.org", "", None, "block"),
         ("https://a.net/fr", "a.net", "/fr", None, "allow"), ("x://n://a/b", "n:", "//a/b", None, "allow"),
     ]
     pages = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(cases)], "page_id long, url string, host string")

@@ -64,6 +64,18 @@ def test_token_files_hold_all_documents_in_order(spark, docs, expected):
         start += len(ids)
 
 
+def test_parts_of_token_files(spark, docs, expected):
+    path = new_folder(spark, "test-tokens")
+    token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), block_tokens=50)
+    blocks = token_files.read_token_files(spark, path)
+    whole = [i for doc_id in sorted(expected) for i in [*expected[doc_id], 0]]
+    for start, stop in ((0, 1), (3, 61), (45, 900), (len(whole) - 2, None), (7, 7)):
+        rows = token_files.read_tokens(blocks, start, stop).orderBy("start").collect()
+        assert [i for row in rows for i in row.ids] == whole[start:stop]
+    rows = token_files.read_tokens(blocks, doc_ids=[10, 3, 999]).collect()
+    assert {row.doc_id: row.ids for row in rows} == {i: [*expected[i], 0] for i in (10, 3)}
+
+
 def test_pieces_cover_documents_and_fill_sequences(docs, expected):
     rows = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), capacity=256).toPandas()
     for doc_id, part in rows.sort_values("start").groupby("doc_id"):

@@ -170,9 +170,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_language", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"),
-                              "score": F.col("_language.score")}).drop("_language")
+    found = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")], "found.*")
 
 
 def held_out() -> Column:

@@ -121,6 +121,42 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("start", F.col("file_start") + F.col("position")).drop("file_start"))
 
 
+def unpack_part(payload: bytes, bits: int, first: int, last: int) -> np.ndarray:
+    """The ids of a block from place `first` up to `last`, without unpacking those before them."""
+    whole = first - first % 8  # eight ids fill whole bytes
+    part = payload[whole * bits // 8 : -(-last * bits // 8)]
+    return unpack_ids(part, bits, last - whole)[first - whole :]
+
+
+def read_tokens(blocks: DataFrame, start: int = 0, stop: int | None = None, doc_ids: list[int] | None = None) -> DataFrame:
+    """doc_id, start and ids of the documents, or parts of them, between two places of all ids.
+
+    With `doc_ids`, only those documents. Blocks that hold none of them are skipped, and of the others
+    only the ids asked for are unpacked.
+    """
+    stop = 2**62 if stop is None else stop
+    wanted = None if doc_ids is None else set(doc_ids)
+    if wanted is not None:
+        blocks = blocks.where(F.arrays_overlap("doc_ids", F.lit(list(wanted)).cast("array<long>")))
+    blocks = blocks.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for block in batch.to_pylist():
+                at = block["start"]
+                for doc_id, n in zip(block["doc_ids"], block["doc_tokens"], strict=True):
+                    first, last = max(at, start), min(at + n, stop)
+                    if first < last and (wanted is None or doc_id in wanted):
+                        ids = unpack_part(block["payload"], block["bits"], first - block["start"], last - block["start"])
+                        rows.append({"doc_id": doc_id, "start": first, "ids": ids.tolist()})
+                    at += n
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int64())}))
+
+    return blocks.select("start", "bits", "doc_ids", "doc_tokens", "payload").mapInArrow(
+        parts, "doc_id long, start long, ids array<long>")
+
+
 def document_checksums(blocks: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and the crc32 of the ids of every document in the blocks."""
 

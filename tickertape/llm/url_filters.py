@@ -75,7 +75,7 @@ def filter_urls(pages: DataFrame, aliases: DataFrame,
     """The rule and the verdict for every row of `pages` (page_id, url; others are ignored).
 
     `aliases` (source, target) holds redirects and canonical links between urls. Urls with the same
-    host and path count as one. A url that no rule fits is blocked if a rule blocks one of its aliases
+    host and path count as one, and so do an empty path and `/`. A url that no rule fits is blocked if a rule blocks one of its aliases
     and none allows one; otherwise it is allowed. Returns page_id, host, path, rule (null if none
     fits) and verdict. A null url, or one without `://`, has an empty host and path. Repeated rows
     and page_ids stay.
@@ -83,16 +83,18 @@ def filter_urls(pages: DataFrame, aliases: DataFrame,
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
 
-    address = lambda url: F.struct(url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    # A url without a path names the same page as one that ends in a slash.
+    page = lambda path: F.when(path == "", "/").otherwise(path).alias("page")
+    address = lambda url: F.struct(url_host(F.col(url)).alias("host"), page(url_path(F.col(url))))
     known = reduce(lambda a, b: a & b, [F.col(url).contains("://") for url in ("source", "target")])
     nodes = connected_components(aliases.where(known).select(address("source"), address("target")))
-    nodes = nodes.withColumn("verdict", fitting_rule(F.col("node.host"), F.col("node.path"), rules)["verdict"])
+    nodes = nodes.withColumn("verdict", fitting_rule(F.col("node.host"), F.col("node.page"), rules)["verdict"])
     blocked = (nodes.groupBy("component")
                .agg(F.max(F.col("verdict") == "block").alias("block"), F.max(F.col("verdict") == "allow").alias("allow"))
                .where("block and not coalesce(allow, false)").select("component"))
     blocked = stored(nodes.join(blocked, "component").where("verdict is null")
-                     .select("node.host", "node.path", F.lit("block").alias("by_alias")), "blocked-aliases")
-    return (judged.join(blocked, ["host", "path"], "left")
+                     .select("node.host", "node.page", F.lit("block").alias("by_alias")), "blocked-aliases")
+    return (judged.withColumn("page", page(F.col("path"))).join(blocked, ["host", "page"], "left")
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", "by_alias", F.lit("allow")).alias("verdict")))
 
