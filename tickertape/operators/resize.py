@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertape.sources.sinks import staged
 from tickertape.sources.tables import PRICE_COLUMNS, QUOTE_COLUMNS
 
 _MASK53 = (1 << 53) - 1
@@ -48,11 +49,11 @@ def _cut(df: DataFrame, order: list[str | Column], weight: str | None, wanted: i
     The total adds up ``weight``, or counts rows, until it reaches ``wanted``.
     Returns that partition's rows and how much of it is still needed. When
     counting rows, the partitions before it come along, marked ``_before``.
-    The sorted rows are checkpointed, so all that read them see the same
+    The sorted rows are stored, so all that read them see the same
     partitions; only one total per partition reaches the driver.
     """
     # The id holds the partition's number above 33 bits that hold the row's place in it.
-    placed = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = staged(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "placed")
     placed = placed.select("*", F.shiftrightunsigned("_id", 33).alias("_part"),
                            F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
     totals = placed.groupBy("_part").agg(F.sum(weight or F.lit(1)).alias("total")).collect()

@@ -16,6 +16,7 @@ from tickertape.functions.numeric import pct_change, round_whole_even, round_who
 from tickertape.operators.yearly import (
     UNKNOWN, attach_names, company_names, one_name_per_ticker, with_year, yearly_rollup,
 )
+from tickertape.sources.sinks import staged
 
 def since(prices: DataFrame, first_date: str) -> DataFrame:
     """Rows dated on or after ``first_date``; compared on the date column so
@@ -255,18 +256,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each round every node takes the least label among itself and its
     neighbours, and then that label's own label, so labels travel ever
-    longer steps along a chain. Labels are checkpointed every round to keep
+    longer steps along a chain. Labels are stored every round to keep
     the plan short.
     """
-    labels = nodes.select("name", F.col("name").alias("component")).checkpoint()
+    labels = staged(nodes.select("name", F.col("name").alias("component")), "labels")
     settled = False
     while not settled:
         offered = (edges.join(labels, edges.src == labels.name)
                    .select(F.col("dst").alias("name"), "component"))
         nearer = (labels.unionByName(offered).groupBy("name")
                   .agg(F.min("component").alias("near")))
-        updated = (nearer.join(labels.toDF("near", "component"), "near")
-                   .select("name", "component")).checkpoint()
+        updated = staged(nearer.join(labels.toDF("near", "component"), "near")
+                         .select("name", "component"), "labels")
         settled = (updated.alias("u").join(labels.alias("l"), "name")
                    .where(F.col("u.component") != F.col("l.component")).isEmpty())
         labels = updated

@@ -9,6 +9,7 @@ from tickertape.operators.latest import merge_latest
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.plans.yearly import CLEANED_CTES
 from tickertape.session import job_dir
+from tickertape.sources.sinks import staged
 from tickertape.sources.tables import read_quotes
 
 _Q = "ticker, open, close, adj_close, low, high, volume, date, received_at"
@@ -156,7 +157,7 @@ def quote_lateness_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def per_ticker_close_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned rows far from their own ticker's mean close."""
-    return ops.per_ticker_outliers(cleaned_quotes(spark, base_dir))
+    return ops.per_ticker_outliers(staged(cleaned_quotes(spark, base_dir), "cleaned"))
 
 
 def approx_heavy_tickers(spark: SparkSession, base_dir: str) -> DataFrame:

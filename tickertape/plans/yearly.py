@@ -8,7 +8,7 @@ from tickertape.operators import yearly as ops
 from tickertape.plans.cleaning import CLEAN_COMPANIES_SQL, CLEAN_QUOTES_SQL
 from tickertape.plans.common import cleaned_companies, cleaned_quotes
 from tickertape.session import job_dir
-from tickertape.sources.sinks import materialize, write_csv_report, write_tsv_report
+from tickertape.sources.sinks import materialize, staged, write_csv_report, write_tsv_report
 
 # The cleaned tables as common table expressions for the SQL below.
 CLEANED_CTES = f"cq AS ({CLEAN_QUOTES_SQL}), cc AS ({CLEAN_COMPANIES_SQL})"
@@ -185,7 +185,7 @@ def yearly_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def year_to_date_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cleaned row's close against its ticker's first close of the year."""
-    return ops.year_to_date_change(cleaned_quotes(spark, base_dir))
+    return ops.year_to_date_change(staged(cleaned_quotes(spark, base_dir), "cleaned"))
 
 
 def yearly_change_lags(spark: SparkSession, base_dir: str) -> DataFrame:
