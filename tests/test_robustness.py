@@ -104,8 +104,8 @@ def test_upserts_read_only_touched_partitions(spark, scratch, monkeypatch):
     kept = os.stat(next(e for e in os.scandir(table) if e.name == "period=1990-01-01")).st_mtime_ns
     plans = []
     from tickertape.operators import latest
-    whole = latest._write_by_period
-    monkeypatch.setattr(latest, "_write_by_period", lambda df, *a: (plans.append(plan_of(df)), whole(df, *a)))
+    whole = latest.replace_partitions
+    monkeypatch.setattr(latest, "replace_partitions", lambda spark, df, *a: (plans.append(plan_of(df)), whole(spark, df, *a)))
     merge_latest(spark, quotes(spark, [bar("AAA", 5, "2005-01-05", dt.datetime(2030, 1, 1))]), table)
     assert any("PartitionFilters: [isnotnull(period" in p or "PartitionFilters: [(period" in p for p in plans)
     assert kept == os.stat(f"{table}/period=1990-01-01").st_mtime_ns
