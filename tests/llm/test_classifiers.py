@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,37 @@ def test_one_edit_is_found_anywhere():
     assert [trie.find(w) for w in words] == ["idiot"] * 5 + ["stupid", "trash", "trash", None, None] + ["idiot"] * 5 + [None]
 
 
+def test_quotations_equal_a_search_around_every_use():
+    closing = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
+
+    def quoted(text: str, word: str, reach: int) -> bool:
+        for use in re.finditer(rf"(?<![a-z]){word}(?![a-z])", text):
+            before, after = text[max(0, use.start() - reach) : use.start()], text[use.end() :][:reach]
+            at, mark = max((before.rfind(mark), mark) for mark in closing)
+            if at < 0 or closing[mark] in before[at + 1 :] or closing[mark] not in after:
+                return False
+            if mark == '"' and text.count('"', 0, use.start()) % 2 == 0:
+                return False
+        return True
+
+    draw = random.Random(2)
+    found = 0
+    for _ in range(5_000):
+        text = "".join(draw.choices(["aa", "bb", "cc", " ", " ", ", ", "7", *'""“”„«»‘’'], k=draw.randint(1, 25)))
+        words = {word for word in ("aa", "bb", "cc") if re.search(rf"(?<![a-z]){word}(?![a-z])", text)}
+        expected = {word for word in words if quoted(text, word, 8)}
+        assert toxicity.quoted_words(text, words, 8) == expected, text
+        found += len(expected)
+    assert found > 500
+
+
+def test_time_grows_with_the_text_alone():
+    model = toxicity.ToxicityModel({"blorgen": (500, 0)}, 1_000, 1_000)
+    started = time.process_time()
+    assert model.findings('"blorgen" ' * 1_000_000)[1] == model.findings('"blorgen"')[1] < model.findings("blorgen")[1]
+    assert time.process_time() - started < 30
+
+
 def test_misspelled_and_quoted_terms(spark):
     # Made-up texts that differ in one made-up insult.
     rows = [(i, f"some {'blorgen' * (i % 4 == 0)} text about item{i} and more") for i in range(400)]

@@ -27,6 +27,41 @@ _WORD = re.compile(r"[^\W_]+")
 _STEMS = range(4, 9)
 # Quotation marks by what closes them.
 _QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
+_MARKS = re.compile(f"[{''.join({*_QUOTES, *_QUOTES.values()})}]")
+
+
+def quoted_words(text: str, words: set[str], reach: int) -> set[str]:
+    """Those of `words` that the text only uses in quotations.
+
+    The mark last before a use must open a quotation, at most `reach` characters away, and its closing mark must
+    follow within as many. The text is read twice, whatever the number of words and of their uses.
+    """
+    if not words:
+        return words
+    marks = [(mark.start(), mark.group()) for mark in _MARKS.finditer(text)]
+    if not marks:
+        return set()
+    openings: list[tuple[int, int]] = []  # places of opening marks and of what closes them, in reverse
+    next_at = dict.fromkeys(_QUOTES.values(), len(text) + reach)
+    straight = sum(mark == '"' for _, mark in marks)
+    for at, mark in reversed(marks):
+        if mark in _QUOTES:
+            straight -= mark == '"'
+            closes = mark == '"' and straight % 2 == 1
+            openings.append((at, -1 if closes else next_at[_QUOTES[mark]]))
+        if mark in next_at:
+            next_at[mark] = at
+    free: set[str] = set()
+    opened, closed = -reach - 1, -1
+    for token in _WORD.finditer(text):
+        while openings and openings[-1][0] < token.start():
+            opened, closed = openings.pop()
+        parts = [token] if token.group().isalpha() else [token, *_LETTERS.finditer(text, *token.span())]
+        for use in parts:
+            if use.group() in words and not (
+                    use.start() - opened <= reach and use.end() <= closed < use.end() + reach):
+                free.add(use.group())
+    return words - free
 
 
 class FuzzyTrie:
@@ -134,18 +169,6 @@ class ToxicityModel:
             self._known[word] = (tuple(exact), fuzzy) if exact or fuzzy else ()
         return self._known[word]
 
-    def _quoted(self, text: str, word: str) -> bool:
-        """Whether every use of the word stands in a quotation of at most `quote_chars` each way."""
-        for use in re.finditer(rf"(?<![^\W\d_]){re.escape(word)}(?![^\W\d_])", text):
-            before, after = text[max(0, use.start() - self.quote_chars) : use.start()], text[use.end() :]
-            opened = max(((before.rfind(mark), mark) for mark in _QUOTES), default=(-1, ""))
-            closing = _QUOTES[opened[1]]
-            if opened[0] < 0 or closing in before[opened[0] + 1 :] or closing not in after[: self.quote_chars]:
-                return False
-            if opened[1] == closing and text.count(closing, 0, use.start()) % 2 == 0:
-                return False
-        return True
-
     def findings(self, text: str | None, label: int | None = None) -> np.ndarray:
         """A constant, the weights of the three strongest words, and that of the strongest misspelling.
 
@@ -153,7 +176,7 @@ class ToxicityModel:
         """
         text = (text or "").lower()
         own = {} if label is None else {"toxic": int(label), "clean": 1 - int(label)}
-        exact, fuzzy = [0.0, 0.0, 0.0], 0.0
+        weights: dict[str, tuple[float, float]] = {}
         words = set(_WORD.findall(text))
         for word in [word for word in words if not word.isalpha()]:  # digits may stand for letters or beside a word
             words.update(_LETTERS.findall(word))
@@ -162,10 +185,13 @@ class ToxicityModel:
             if not found:
                 continue
             terms, near = found
-            weight = max((self.weight(term, **own) for term in terms), default=0.0)
-            guess = self.weight(near, **own) if near else 0.0
-            if max(weight, guess) >= 2 and self._quoted(text, word):
-                weight, guess = weight * self.quoted_share, guess * self.quoted_share
+            weights[word] = (max((self.weight(term, **own) for term in terms), default=0.0),
+                             self.weight(near, **own) if near else 0.0)
+        telling = {word for word, found in weights.items() if max(found) >= 2}
+        exact, fuzzy = [0.0, 0.0, 0.0], 0.0
+        for word in quoted_words(text, telling, self.quote_chars):
+            weights[word] = tuple(weight * self.quoted_share for weight in weights[word])
+        for weight, guess in weights.values():
             exact.append(weight)
             fuzzy = max(fuzzy, guess)
         return np.array([1.0, *sorted(exact, reverse=True)[:3], fuzzy])
