@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import time
+
+import numpy as np
 import pytest
 
+from tickertape.llm import html_text
 from tickertape.llm.html_text import extract_pages, main_text
 from tickertape.llm.url_filters import filter_urls, page_aliases
 
@@ -32,6 +37,41 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_density_leaves_out_what_no_name_tells(monkeypatch):
+    notice, foot = "<div>Opening hours changed</div>", "<div>Acme Ltd, all rights reserved.</div>"
+    pages = {
+        f"<div>Acme daily</div><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>{foot}": f"{LONG} Short. {LONG}",
+        f"{notice}<h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>The end.</p>{foot}": f"Title {LONG} {LONG} The end.",
+        f"<div><h1>Title</h1></div><div>{LONG}</div><div>{LONG}</div>{notice}{foot}": f"Title {LONG} {LONG}",
+    }
+    assert {html: main_text(html) for html in pages} == pages
+    monkeypatch.setattr(html_text, "content_lines", lambda ratios: np.ones(len(ratios), dtype=bool))
+    assert all("Acme" in main_text(html) for html in pages)
+
+
+def test_planted_articles_are_found():
+    """Random articles amid random menus, notices and footers, with and without telling names and end tags."""
+    draw = random.Random(4)
+    words = lambda low, high: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(draw.randint(low, high)))
+    for _ in range(300):
+        paragraphs = [words(15, 90) for _ in range(draw.randint(3, 12))]
+        paragraphs.insert(draw.randint(1, len(paragraphs)), words(1, 4))
+        title, end = words(3, 8), draw.choice(["</p>", ""])
+        menu = "<ul>" + "".join(f"<li><a href=/>{words(1, 2)}</a></li>" for _ in range(draw.randint(2, 9))) + "</ul>"
+        body = f"<h1>{title}</h1>" + "".join(f"<p>{text}{end}" for text in paragraphs)
+        body = draw.choice(["<article>{}</article>", "<div>{}</div>", "<section><div>{}</div></section>"]).format(body)
+        foot = draw.choice(["<footer>{}</footer>", "<div>{}</div>", "<div class=notice>{}</div>"]).format(words(2, 5))
+        html = f"<html><body>{draw.choice(['', '<nav>'])}{menu}</nav>{body}{foot}</body></html>"
+        assert main_text(html) == " ".join([title, *paragraphs]), html
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div>a", "<div class=nav>b", "<article>c", "<li>d", "<b></i>", "<p>e</p>"])
+def test_time_grows_with_the_page_alone(piece):
+    started = time.process_time()
+    main_text(piece * 100_000)
+    assert time.process_time() - started < 30
+
+
 def test_pages_keep_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, f"<p>{LONG}", "old"), (1, None, "old")], "page_id long, html string, text string")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_pages(pages).collect()] == [(1, LONG, len(LONG)), (1, "", 0)]
