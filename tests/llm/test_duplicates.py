@@ -10,6 +10,7 @@ import pytest
 from tickertape.llm import ngram_join, topk_search, vector_dedup
 from tickertape.llm.components import connected_components
 from tickertape.llm.shingles import band_hashes, bands_for, shingle_set
+from tickertape.llm.storage import stored
 
 
 def groups_of(ids, pairs) -> dict:
@@ -85,6 +86,25 @@ def test_ngram_join_keeps_repeated_rows_and_empty_tables(spark):
     assert ngram_join.ngram_jaccard_join(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_doc_id_or_have_none_keep_their_links(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(1, one), (1, other), (2, one + " x"), (3, other + " x"), (4, other + " y"), (None, one + " y"), (None, "z")]
+    found = ngram_join.ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_links, r.group_id if r.n_links else 0) for r in found) == [
+        (0, 0, 0), (0, 2, 1), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 2, 1)]
+
+
+def test_gatherings_stay_small_where_texts_share_common_passages(spark, monkeypatch):
+    """Texts that share a third of their n-grams hardly meet, though chains of bands lead to nearly all."""
+    draw = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, passage + " " + " ".join(f"w{draw.randrange(10**9)}" for _ in range(60))) for i in range(600)]
+    tables = {}
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    assert ngram_join.ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).where("n_links > 0").count() == 0
+    assert max(r["count"] for r in tables["gatherings"].groupBy("gathering").count().collect()) < 150
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Rows of (vec_id, embedding, label): tight groups, copies, and vectors that take no part."""
