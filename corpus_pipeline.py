@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.llm.language_id import UNKNOWN, fit_language_model, held_out, identify_languages
-from tickertape.llm.ngram_join import ngram_jaccard_join
+from tickertape.llm.ngram_join import document_number, ngram_jaccard_join
 from tickertape.llm.packing import pack_documents
 from tickertape.llm.storage import stored, tokenizer_path
 from tickertape.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are predicted to be toxic."""
+    """Drop documents that are predicted to be toxic. Null and empty texts stay."""
     model = fit_toxicity_model(docs, read_table(spark, base_dir, "labels").where(~held_out()))
     found = score_toxicity(docs.select(F.struct("*").alias("document"), "text"), model)
     return found.where("predicted = 0").select("document.*")
@@ -38,15 +38,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, once.
 
-    Documents without a doc_id stay, but for exact copies of each other.
+    Documents without a doc_id go before those with one. Null and empty texts stay.
     """
-    kept = ngram_jaccard_join(docs).where("kept").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-            .dropDuplicates(["doc_id", "text"]))
+    numbered = docs.select(F.struct("*").alias("document"), document_number().alias("doc_id"), "text")
+    kept = ngram_jaccard_join(numbered).where("kept").select("doc_id")
+    return numbered.join(kept, "doc_id", "left_semi").select("document.*").dropDuplicates(["doc_id", "text"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 token ids."""
+    """Pack the documents into sequences of 2048 token ids. A null or empty text is its end id alone."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
