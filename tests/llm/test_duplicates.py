@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickertape.llm import ngram_join, topk_search, vector_dedup
 from tickertape.llm.components import connected_components
@@ -140,6 +141,32 @@ def test_vector_links_equal_brute_force(spark, vectors, monkeypatch, shard_rows)
         assert row.component_id == group[row.vec_id] and row.kept == (row.vec_id == row.component_id)
 
 
+def test_links_are_exact_if_the_audit_stays_low(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 40)
+    monkeypatch.setattr(vector_dedup, "CENTRES", 8)
+    monkeypatch.setattr(vector_dedup, "audited_recall", lambda *_: 0.5)
+    monkeypatch.setattr(vector_dedup, "graph_links", lambda shards, *_: shards.select("id", F.col("id").alias("root"), F.lit(0).alias("links")).limit(0))
+    draws = np.random.default_rng(3)
+    centres = draws.normal(size=(20, 16))
+    rows = [(i, (centres[i % 20] + draws.normal(size=16) * 0.2).tolist(), i % 2) for i in range(160)]
+    unit = np.array([np.float32(v) for _, v, _ in rows], dtype=float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (np.arange(160)[:, None] % 2 == np.arange(160) % 2)
+    group = groups_of(range(160), [(a, b) for a, b in np.argwhere(near).tolist() if a != b])
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: (near[i].sum() - 1, group[i]) for i in range(160)}
+
+
+def test_copies_grow_by_a_fixed_number_with_each_split(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 50)
+    monkeypatch.setattr(vector_dedup, "CENTRES", 8)
+    vectors = np.random.default_rng(6).normal(size=(3_000, 16))
+    classes = spark.createDataFrame([(i, "1", 1, v.tolist()) for i, v in enumerate(vectors)],
+                                    "id long, space string, copies long, vector array<float>")
+    shards = vector_dedup.overlapping_shards(classes, 2, 0.93)
+    assert shards.where("home").count() == 3_000 and shards.count() <= 3_000 * (1 + 2 * 6)
+
+
 def test_a_group_larger_than_a_shard_keeps_all_links(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 40)
     draws = np.random.default_rng(7)

@@ -6,6 +6,7 @@ of all shards are united. Each vector then searches its home shard: greedily fro
 surroundings, and from there over all neighbours in range. Pairs are verified in double precision. A group that
 is too large to lie in one shard is counted again, block by block, so that none of its links is lost. An audit
 compares a sample with a full scan; if too many links were missed, the search is repeated with more overlap.
+If even the widest search misses too many, all vectors of a label are compared block by block.
 """
 
 from __future__ import annotations
@@ -73,6 +74,16 @@ def robust_prune(rows: np.ndarray, degree: int = 20, pool: int = 64, alpha: floa
     return out
 
 
+def medoids(rows: np.ndarray, count: int = 24) -> np.ndarray:
+    """The most central rows of up to `count` clusters, as row numbers."""
+    seeds = np.unique(np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int))
+    cluster = (rows @ rows[seeds].T).argmax(axis=1)
+    middle = np.zeros((len(seeds), rows.shape[1]))
+    np.add.at(middle, cluster, rows)
+    order = np.lexsort((-np.einsum("ij,ij->i", rows, middle[cluster]), cluster))
+    return order[np.unique(cluster[order], return_index=True)[1]]
+
+
 def range_search(rows: np.ndarray, edges: np.ndarray, queries: np.ndarray, least: float, beam: int,
                  slack: float = 0.05) -> np.ndarray:
     """For each query (a row number), which rows the graph search finds with at least this similarity.
@@ -94,8 +105,8 @@ def range_search(rows: np.ndarray, edges: np.ndarray, queries: np.ndarray, least
         wide[query, row] = similar >= least - slack
         return similar
 
-    medoids = np.unique(np.linspace(0, count - 1, min(count, 24)).astype(int))
-    start = medoids[(asked @ rows[medoids].T).argmax(axis=1)]
+    central = medoids(rows)
+    start = central[(asked @ rows[central].T).argmax(axis=1)]
     best = np.full((len(queries), beam), -1)
     score = np.full((len(queries), beam), -np.inf)
     open_ = np.zeros((len(queries), beam), dtype=bool)
@@ -164,7 +175,8 @@ def overlapping_shards(classes: DataFrame, overlap: int, least: float) -> DataFr
     """`classes` (id, space, copies, vector) with shard and home, one row per shard that a vector joins.
 
     Shards start as whole spaces. One of more than SHARD_ROWS rows is split among up to CENTRES vectors of
-    a sample. A vector's home is with the nearest centre, and it joins the next `overlap`. A shard that this
+    a sample. A vector's home is with the nearest centre, and it joins the next `overlap`. Its copies from earlier
+    splits only follow their nearest centre, so each split adds a fixed number of copies. A shard that this
     hardly made smaller is divided in one of two other ways:
 
     - If many of its vectors share one direction, which no centre divides, these are dealt in a ring. All of
@@ -205,17 +217,18 @@ def overlapping_shards(classes: DataFrame, overlap: int, least: float) -> DataFr
                 if way == "centres":
                     order = np.argsort(-(rows @ middle.T), axis=1, kind="stable")[:, : overlap + 1]
                     for place in range(order.shape[1]):
-                        yield part.assign(centre=order[:, place], home=part["home"] & (place == 0))
+                        joins = part["home"] | (place == 0)
+                        yield part.assign(centre=order[:, place], home=part["home"] & (place == 0))[joins]
                 elif way == "halves":
                     at = rows @ middle[0]
                     for half, joins, home in ((0, at <= bounds[2], at <= bounds[1]), (1, at >= bounds[0], at > bounds[1])):
-                        yield part.assign(centre=half, home=part["home"] & home)[joins]
+                        yield part.assign(centre=half, home=part["home"] & home)[home | joins & part["home"]]
                 else:
                     near, parts = rows @ middle[0] >= tight, -(-3 * size // SHARD_ROWS)
                     place = (draw * parts).astype(int)
                     for step in (0, 1):
                         yield part.assign(centre=1 + (place + step) % parts, home=part["home"] & (step == 0),
-                                          parent=None)[near]
+                                          parent=None)[near & (part["home"] | (step == 0))]
                     some = draw * parts % 1 < SHARD_ROWS / 10 / size
                     yield part.assign(centre=0, home=part["home"] & ~near)[~near | some]
 
@@ -249,8 +262,11 @@ def graph_links(shards: DataFrame, least: float, beam: int) -> DataFrame:
     return stored(found, "vector-links")
 
 
-def _count_pair(blocks: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For each vector of two blocks, or of one with itself, the copies of those linked to it in the other."""
+def _count_pair(blocks: pd.DataFrame, least: float, rooted: bool = False) -> pd.DataFrame:
+    """For each vector of two blocks, or of one with itself, the copies of those linked to it in the other.
+
+    If `rooted`, also the first of the vectors that links within these blocks lead to.
+    """
     ids, copies, first = blocks["id"].to_numpy(), blocks["copies"].to_numpy(), blocks["first"].to_numpy()
     rows, links = unit_rows(blocks["vector"]), np.zeros(len(blocks), dtype=np.int64)
     one = np.flatnonzero(first)
@@ -259,7 +275,31 @@ def _count_pair(blocks: pd.DataFrame, least: float) -> pd.DataFrame:
     links[one] = near @ copies[other]
     if other is not one:
         links[other] = copies[one] @ near
-    return pd.DataFrame({"id": ids, "links": links})
+    if not rooted:
+        return pd.DataFrame({"id": ids, "links": links})
+    root = np.arange(len(ids))
+    for row in np.flatnonzero(near.any(axis=1)):
+        joined = np.unique(root[np.append(other[near[row]], one[row])])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """`members` (id, copies, vector, team, blocks), each once for every pair of its team's blocks that it is in."""
+    return (members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("id", "copies", "vector", "team", F.least("block", "partner").alias("low"),
+                    F.greatest("block", "partner").alias("high"), (F.col("block") <= F.col("partner")).alias("first")))
+
+
+def exact_links(classes: DataFrame, least: float) -> DataFrame:
+    """id, root and links of every linked vector, from comparing all vectors of a space block by block."""
+    sizes = classes.groupBy("space").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("blocks"))
+    members = classes.join(sizes, "space").withColumnRenamed("space", "team")
+    found = _block_pairs(members).groupBy("team", "low", "high").applyInPandas(
+        lambda blocks: _count_pair(blocks, least, rooted=True), "id long, links long, root long")
+    return stored(found.where("links > 0"), "exact-links")
 
 
 def link_counts(classes: DataFrame, links: DataFrame, groups: DataFrame, least: float) -> DataFrame:
@@ -273,12 +313,9 @@ def link_counts(classes: DataFrame, links: DataFrame, groups: DataFrame, least:
              .where(F.col("rows") > SHARD_ROWS // 4)
              .select("component_id", F.ceil(F.col("rows") / SHARD_ROWS).alias("blocks")))
     members = stored(groups.join(large, "component_id"), "large-groups")
-    dealt = (classes.select("id", "copies", "vector").join(members, "id")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("id", "copies", "vector", "component_id", F.least("block", "partner").alias("low"),
-                     F.greatest("block", "partner").alias("high"), (F.col("block") <= F.col("partner")).alias("first")))
-    exact = dealt.groupBy("component_id", "low", "high").applyInPandas(
+    dealt = _block_pairs(classes.select("id", "copies", "vector").join(members, "id")
+                         .withColumnRenamed("component_id", "team"))
+    exact = dealt.groupBy("team", "low", "high").applyInPandas(
         lambda blocks: _count_pair(blocks, least), "id long, links long")
     found = links.select("id", "links").join(members, "id", "left_anti").withColumn("exact", F.lit(False))
     return stored(found.union(exact.withColumn("exact", F.lit(True))).groupBy("id").agg(
@@ -321,8 +358,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98)
     Returns one row per vector: vec_id, n_links (linked vectors, copies included), component_id (the
     smallest vec_id that links lead to) and kept (whether it is that one). A vector links with nothing if it
     or its label is null, if all its components are zero, or if one is null or not finite. Vectors of different lengths
-    never link. Repeated rows stay and count as copies; other columns are ignored. The search is widened until
-    the audit finds at least `recall` of the sample's links.
+    never link. Repeated rows and rows that repeat a vec_id stay and count as copies; other columns are ignored. The
+    search is widened until the audit finds at least `recall` of the sample's links, and is exact if that fails.
     """
     links_at_all = (is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
                     & F.col("label").isNotNull())
@@ -339,7 +376,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98)
         links = graph_links(overlapping_shards(classes, overlap, least), least, beam)
         groups = stored(connected_components(links.select("id", "root")).toDF("id", "component_id"), "vector-groups")
         counts = link_counts(classes, links, groups, least)
-        if audited_recall(classes, counts, least) >= recall or overlap >= CENTRES // 4:
+        if audited_recall(classes, counts, least) >= recall:
+            break
+        if overlap >= CENTRES // 4:
+            links = exact_links(classes, least)
+            groups = stored(connected_components(links.select("id", "root")).toDF("id", "component_id"), "vector-groups")
+            counts = links.groupBy("id").agg(F.sum("links").alias("links"))
             break
         overlap, beam = 2 * overlap, 2 * beam
 
