@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -21,7 +22,7 @@ from tickertape.operators.yearly import yearly_stats
 from tickertape.plans import streams
 from tickertape.sources import sinks
 from tickertape.sources.tables import QUOTE_COLUMNS, read_companies, read_quotes
-from tickertape.streaming.feed import upsert_by_key
+from tickertape.streaming.feed import quote_stream, rows_not_stored, run_until_caught_up, table_stream, upsert_by_key
 
 GLOB = "part-*.parquet"
 
@@ -130,3 +131,31 @@ def test_a_merge_that_stopped_is_finished(spark, scratch, monkeypatch, deleted):
     upsert_by_key(spark, new.withColumn("year", F.year("date")), keyed, ["ticker"])
     assert {r.ticker for r in read_latest(spark, table).collect()} == {"OLD", "NEW"}
     assert {r.ticker for r in spark.read.parquet(keyed).collect()} == {"OLD", "NEW"}
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_new_rows_are_found_in_one_shuffle(spark):
+    at = dt.datetime(2001, 1, 2, 22)
+    stored = bar("AAA", 1, "2001-01-02", at)
+    restated, other = bar("AAA", 2, "2001-01-02", at), bar("BBB", 1, "2001-01-02", at)
+    fresh = rows_not_stored(quotes(spark, [stored, restated, restated, other]), quotes(spark, [stored]))
+    assert shuffles(fresh) == 1
+    assert rows_of(fresh) == rows_of(quotes(spark, [restated, other]))
+
+
+@pytest.mark.parametrize("stream", [table_stream, lambda spark, path: quote_stream(spark, path, "*/part*.parquet")])
+def test_a_backlog_of_many_files_is_one_batch(spark, scratch, stream):
+    """Every further batch would rewrite the periods that late rows touch."""
+    year = os.path.join(scratch, "table", "received_year=2001")
+    quotes(spark, [bar("AAA", 1, "2001-01-02")]).coalesce(1).write.parquet(year)
+    first = next(os.path.join(year, f) for f in os.listdir(year) if f.startswith("part"))
+    for i in range(1000):
+        shutil.copy(first, os.path.join(year, f"part-{i}.parquet"))
+    counts = []
+    rows = stream(spark, os.path.join(scratch, "table"))
+    run_until_caught_up(rows.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count())),
+                        os.path.join(scratch, "checkpoint"))
+    assert counts == [1001]

@@ -24,21 +24,25 @@ _ANY_AGE = "36500d"
 
 
 def quote_stream(spark: SparkSession, base_dir: str, pattern: str = "quotes*.parquet",
-                 max_files_per_trigger: int = 1000) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The price feed as a stream of the Parquet files that match ``pattern`` in ``base_dir``.
 
-    A match may be a file or a folder of part files. A backlog is cut into
-    micro-batches of at most ``max_files_per_trigger`` files.
+    A match may be a file or a folder of part files. A backlog is one batch,
+    or micro-batches of at most ``max_files_per_trigger`` files.
     """
-    return (spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("maxFileAge", _ANY_AGE)
-            .parquet(f"{base_dir.rstrip('/')}/{pattern}"))
+    reader = spark.readStream.schema(QUOTES_SCHEMA).option("maxFileAge", _ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{pattern}")
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """The cleaned table as a stream of its new files, in bounded micro-batches."""
-    return (spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("maxFileAge", _ANY_AGE)
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned table as a stream of its new files.
+
+    A backlog is one batch. Late rows touch most periods of a keyed table, so
+    every further batch would rewrite much of it again.
+    """
+    return (spark.readStream.schema(CLEAN_SCHEMA).option("maxFileAge", _ANY_AGE)
             .parquet(path).select(*QUOTE_COLUMNS))
 
 
@@ -52,6 +56,19 @@ def clean_stream(stream: DataFrame) -> DataFrame:
         complete_row() & positive("close") & positive("volume") & in_date_range("date"))
 
 
+def rows_not_stored(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that ``known`` doesn't hold, each once.
+
+    Copies share all their values, so dealing out both inputs by ranges of received_at brings copies
+    together. The same ranges keep a year of arrival in few tasks, so the result can be written by year
+    as it is; rows received at one instant are spread by ticker and date.
+    """
+    both = rows.select(*QUOTE_COLUMNS, F.lit(False).alias("stored")).unionByName(
+        known.select(*QUOTE_COLUMNS, F.lit(True).alias("stored")))
+    return (both.repartitionByRange("received_at", "ticker", "date").groupBy(*QUOTE_COLUMNS)
+            .agg(F.max("stored").alias("stored")).where(~F.col("stored")).drop("stored"))
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
     """Append the rows that the cleaned table doesn't hold yet, each once.
 
@@ -60,18 +77,18 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> No
     row groups that overlap it. A row is kept however late it comes, and a
     batch that is replayed after a stop adds nothing twice.
     """
-    fresh = rows.distinct().withColumn("received_year", F.year("received_at"))
-    fresh.persist(StorageLevel.DISK_ONLY)
-    first, last, first_year, last_year = fresh.agg(
-        F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at")),
-        F.min("received_year"), F.max("received_year")).first()
-    if first is not None:
-        known = read_stored(spark, table_path, CLEAN_SCHEMA).where(
+    known = read_stored(spark, table_path, CLEAN_SCHEMA)
+    if path_exists(spark, table_path):
+        first, last, first_year, last_year = rows.agg(
+            F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at")),
+            F.min(F.year("received_at")), F.max(F.year("received_at"))).first()
+        if first is None:
+            return
+        known = known.where(
             F.col("received_year").between(first_year, last_year)
             & F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-        (fresh.join(known.select(*QUOTE_COLUMNS), QUOTE_COLUMNS, "left_anti")
-         .hint("rebalance", "received_year").write.mode("append").partitionBy("received_year").parquet(table_path))
-    fresh.unpersist()
+    (rows_not_stored(rows, known).withColumn("received_year", F.year("received_at"))
+     .write.mode("append").partitionBy("received_year").parquet(table_path))
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
