@@ -16,7 +16,7 @@ from helpers import bar, duck, quotes, rows_of, same_rows
 from tickertape.operators.cleaning import (
     clean_companies, complete_row, in_date_range, positive,
 )
-from tickertape.operators.latest import latest_per_day, merge_latest, read_latest
+from tickertape.operators.latest import latest_by_date, latest_per_day, merge_latest, read_latest
 from tickertape.operators.trends import trend_groups
 from tickertape.operators.yearly import yearly_stats
 from tickertape.plans import streams
@@ -159,3 +159,11 @@ def test_a_backlog_of_many_files_is_one_batch(spark, scratch, stream):
     run_until_caught_up(rows.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count())),
                         os.path.join(scratch, "checkpoint"))
     assert counts == [1001]
+
+
+def test_current_bars_are_dealt_out_once(spark):
+    rows = quotes(spark, [bar("AAA", c, f"2001-0{m}-02") for m in (1, 2, 3) for c in (1, 3, 2)] + [bar("BBB", 5, None)])
+    current = latest_by_date(rows)
+    assert shuffles(current) == 1 and "max_by" not in current._jdf.queryExecution().executedPlan().toString()
+    assert {(r.ticker, str(r.date), r.close) for r in current.collect()} == {
+        ("AAA", "2001-01-02", 2.0), ("AAA", "2001-02-02", 2.0), ("AAA", "2001-03-02", 2.0), ("BBB", "None", 5.0)}

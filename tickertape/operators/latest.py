@@ -25,9 +25,16 @@ _SCHEMA = T.StructType([*QUOTES_SCHEMA.fields, T.StructField("period", T.DateTyp
 
 def latest_per_day(rows: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest received, by the order above."""
-    best = rows.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*QUOTE_COLUMNS), F.struct(*LATEST_ORDER)).alias("r"))
-    return best.select(*[F.col(f"r.{c}").alias(c) for c in QUOTE_COLUMNS])
+    best = rows.groupBy("ticker", "date").agg(F.max(F.struct(*LATEST_ORDER)).alias("r"))
+    return best.select(*[F.col(f"r.{c}").alias(c) if c in LATEST_ORDER else c for c in QUOTE_COLUMNS])
+
+
+def latest_by_date(rows: DataFrame) -> DataFrame:
+    """`latest_per_day`, dealt out by ranges of date.
+
+    Each task holds few periods, so the result can be written by period as it is.
+    """
+    return latest_per_day(rows.repartitionByRange("date", "ticker"))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
@@ -42,12 +49,12 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     folders suit large batch loads. A merge that a stop has cut short is
     finished first, so no stored row is lost.
     """
-    fresh = latest_per_day(updates.select(*QUOTE_COLUMNS))
+    fresh = latest_by_date(updates.select(*QUOTE_COLUMNS)).withColumn("period", _period(granularity))
     if not path_exists(spark, table_path):
-        _write_by_period(fresh, table_path, granularity)
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period").parquet(table_path))
         return read_latest(spark, table_path)
     finish_replacement(spark, table_path, _SCHEMA, "period")
-    fresh = fresh.withColumn("period", _period(granularity))
     fresh.persist(StorageLevel.DISK_ONLY)
     touched = [row.period for row in fresh.select("period").distinct().collect()]
     current = read_stored(spark, table_path, _SCHEMA).where(F.col("period").isin(touched))
@@ -63,18 +70,6 @@ def _period(granularity: str) -> Column:
     return F.trunc("date", granularity)
 
 
-def _write_by_period(df: DataFrame, path: str, granularity: str) -> None:
-    """Write a new table with one folder per period.
-
-    Rows are rebalanced by period before writing, so each task writes few
-    folders; adaptive execution splits a period that is too large for one
-    task (a hot year) instead of letting one task write it all.
-    """
-    by_period = df.withColumn("period", _period(granularity))
-    (by_period.hint("rebalance", "period").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
-
-
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored current-bar table, columns in their usual order and types."""
     return read_stored(spark, table_path, _SCHEMA).select(*QUOTE_COLUMNS)
